@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import reduce
 from itertools import chain, islice
+from math import ceil
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ from sheetmart.sources.filesystem import FileSystem
 # Frames of a few short columns are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 1_000_000
 _ROWS_PER_BATCH = 4096
+_SMALL_SPLIT_BYTES, _SPLIT_BYTES, _MAX_TASKS = 8 * 2**20, 128 * 2**20, 1_000_000
+# Estimates this high are Spark's way of saying that it has none.
+_UNKNOWN_SIZE = 2**55
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -86,15 +90,19 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is followed by costly work per row.
+def spread(rows: DataFrame, growth: float = 1) -> DataFrame:
+    """Share out a scan that is followed by costly work per row.
 
-    Input with enough splits of its own, as any large input has, is not shuffled.
+    A small input is dealt to all cores. A large one has enough splits and isn't shuffled, unless
+    the next step multiplies it by a ``growth`` that would make those tasks far too long.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= _UNKNOWN_SIZE or (size > cores * _SMALL_SPLIT_BYTES and growth <= 2):
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(max(cores, min(ceil(size * growth / _SPLIT_BYTES), _MAX_TASKS)))
 
 
 def map_batches(

@@ -43,6 +43,12 @@ def mean_of_means(mean: Column | str) -> Column:
     return F.when(F.abs(average) <= CANCELLATION * F.avg(F.abs(mean)), 0.0).otherwise(average)
 
 
+def array_median(values: Column) -> Column:
+    """The median of a short array without nulls; null if it is empty."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
 def percent_change(current: Column, previous: Column) -> Column:
     """The change in percent; 0 if either side is null or ``previous`` is zero."""
     return F.coalesce(F.try_divide((current - previous) * 100, previous) + 0.0, F.lit(0.0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,155 +13,156 @@ from sheetmart.functions.bitsets import id_bits, id_word
 from sheetmart.schema import DIMENSIONS, FACTS, GRAIN, Dimension, Star, Table
 
 
-def pending_star(pending_facts: DataFrame, pending_members: DataFrame) -> Star:
-    """The offered rows, sorted into the tables they are meant for."""
+class Rule(NamedTuple):
+    """A constraint on single rows. ``is_broken`` and ``detail`` are SQL expressions."""
 
-    def offered(table: Table) -> DataFrame:
-        if table is FACTS:
-            return pending_facts
-        return pending_members.where(F.col("dim_name") == table.name)
+    column: str
+    violation: str
+    is_broken: str
+    detail: str = "NULL"
+
+    @property
+    def name(self) -> str:
+        return f"{self.column} {self.violation}"
 
-    return Star(offered)
 
+# These apply to facts that went through ``_with_members``. A null id breaks none of them.
+_FOREIGN_KEY_RULES = [
+    Rule(name, "unknown", f"{name} IS NOT NULL AND member_{name} IS NULL", name) for name in GRAIN
+]
 
-def column_faults(table: Table) -> list[Column]:
-    """Per required column, a struct that says how a row breaks its rules; null if it doesn't."""
-    faults = []
+
+def _column_rules(table: Table) -> list[Rule]:
+    rules = []
     for field in table.fields:
         if field.required:
-            fault = F.when(F.isnull(field.name), _fault(field.name, "missing"))
-            if field.max_length:
-                length = F.length(field.name)
-                too_long = _fault(field.name, "too_long", length)
-                fault = fault.when(length > field.max_length, too_long)
-            faults.append(fault)
-    return faults
-
-
-def _fault(column: str, violation: str, length: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(column).alias("column_name"),
-        F.lit(violation).alias("violation"),
-        F.lit(length).cast("int").alias("text_length"),
-    )
+            rules.append(Rule(field.name, "missing", f"{field.name} IS NULL"))
+        if field.max_length:
+            length = f"length({field.name})"
+            rules.append(Rule(field.name, "too_long", f"{length} > {field.max_length}", length))
+    return rules
 
 
-def column_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows once per column that is null though required, or longer than allowed."""
-    faults = column_faults(table)
-    return rows.where(F.coalesce(*faults).isNotNull()).select(
-        "*", F.inline(F.array_compact(F.array(*faults)))
+def _with_members(facts: DataFrame, star: Star) -> DataFrame:
+    for dimension in DIMENSIONS:
+        members = star[dimension].selectExpr(f"{dimension.id} AS member_{dimension.id}")
+        facts = facts.join(members, F.expr(f"{dimension.id} = member_{dimension.id}"), "left")
+    return facts
+
+
+def _per_broken_rule(rows: DataFrame, rules: Sequence[Rule], detail: str) -> DataFrame:
+    """The rows once per rule that they break, with ``column_name``, ``violation`` and detail."""
+    findings = ", ".join(
+        f"{rule.is_broken}, '{rule.column}', '{rule.violation}', bigint({rule.detail})"
+        for rule in rules
+    )
+    return (
+        rows.where(" OR ".join(rule.is_broken for rule in rules))
+        .selectExpr(
+            "*", f"stack({len(rules)}, {findings}) AS (is_broken, column_name, violation, {detail})"
+        )
+        .where("is_broken")
     )
 
 
-def _with_dangling_ids(facts: DataFrame, star: Star) -> DataFrame:
-    """Add ``dangling_<id>`` per dimension: the fact's id if no member has it, else null."""
-    for dimension in DIMENSIONS:
-        members = star[dimension].select(F.col(dimension.id).alias(f"dangling_{dimension.id}"))
-        facts = facts.join(members, F.expr(f"{dimension.id} = dangling_{dimension.id}"), "left")
-    return facts.withColumns(
-        {f"dangling_{name}": F.when(F.isnull(f"dangling_{name}"), F.col(name)) for name in GRAIN}
+def pending_star(pending_facts: DataFrame, pending_members: DataFrame) -> Star:
+    """The offered rows, sorted into the tables they are meant for."""
+
+    def offered(table: Table) -> DataFrame:
+        if table is FACTS:
+            return pending_facts
+        return pending_members.where(F.col("dim_name") == table.name)
+
+    return Star(offered)
+
+
+def column_violations(rows: DataFrame, table: Table, identity: Sequence[str]) -> DataFrame:
+    """The ``identity`` of rows once per column that is null though required, or too long."""
+    return _per_broken_rule(rows, _column_rules(table), "text_length").select(
+        F.lit(table.name).alias("table_name"),
+        *identity,
+        "column_name",
+        "violation",
+        F.col("text_length").cast("int"),
     )
 
 
 def foreign_key_violations(facts: DataFrame, star: Star, identity: Sequence[str]) -> DataFrame:
-    """The ``identity`` of facts once per dimension id that no member has. Nulls pass."""
-    dangling = _with_dangling_ids(facts, star).select(
-        *identity, *(F.col(f"dangling_{name}").alias(name) for name in GRAIN)
-    )
-    checked = dangling.unpivot(list(identity), GRAIN, "column_name", "missing_id")
-    return checked.where(F.isnotnull("missing_id"))
+    """The ``identity`` of facts once per dimension id that no member has."""
+    violations = _per_broken_rule(_with_members(facts, star), _FOREIGN_KEY_RULES, "missing_id")
+    return violations.select(*identity, "column_name", "missing_id")
 
 
 def key_clashes(stored: Star, pending: Star) -> DataFrame:
     """The ids and natural keys that occur more than once in stored and pending rows together."""
 
-    def pooled(table: Table) -> DataFrame:
-        return union_all(
-            star[table].select(*table.columns, F.lit(star is stored).alias("is_stored"))
+    def key_values(table: Table) -> DataFrame:
+        unique = [table.id, table.key] if isinstance(table, Dimension) else [table.id]
+        pool = union_all(
+            star[table].selectExpr(*unique, f"{star is stored} AS is_stored")
             for star in (stored, pending)
         )
+        values = ", ".join(f"'{name}', string({name})" for name in unique)
+        return (_near_repeated_ids(pool) if table is FACTS else pool).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"stack({len(unique)}, {values}) AS (column_name, key_value)",
+            "is_stored",
+        )
 
-    suspects = _near_repeated_ids(pooled(FACTS), FACTS.id)
-    keys = [_keys(suspects, FACTS), *(_keys(pooled(table), table) for table in DIMENSIONS)]
     return (
-        union_all(keys)
+        union_all(map(key_values, (*DIMENSIONS, FACTS)))
+        .where("key_value IS NOT NULL")
         .groupBy("table_name", "column_name", "key_value")
         .agg(
             F.count_if("is_stored").alias("stored_rows"),
             F.count_if(~F.col("is_stored")).alias("pending_rows"),
         )
-        .where(F.col("stored_rows") + F.col("pending_rows") > 1)
-    )
-
-
-def _keys(rows: DataFrame, table: Table) -> DataFrame:
-    """The non-null values of a table's unique columns, as text, in place of its own columns."""
-    unique = [table.id, table.key] if isinstance(table, Dimension) else [table.id]
-    others = [name for name in rows.columns if name not in table.columns]
-    return (
-        rows.withColumn(table.id, F.col(table.id).cast("string"))
-        .unpivot(others, unique, "column_name", "key_value")
-        .withColumn("table_name", F.lit(table.name))
-        .where(F.isnotnull("key_value"))
+        .where("stored_rows + pending_rows > 1")
     )
 
 
-def _words_with_repeats(rows: DataFrame, id_column: str) -> DataFrame:
-    """The blocks of 64 ids that have more rows than distinct ids, and by how many."""
-    surplus = F.count(id_column) - F.bit_count(id_bits(id_column))
-    words = rows.groupBy(id_word(id_column).alias("word")).agg(surplus.alias("surplus"))
-    return words.where(F.col("surplus") > 0)
+def _surplus_ids() -> Column:
+    """Aggregate over a block of 64 fact ids: how many more rows than distinct ids it has."""
+    return (F.count(FACTS.id) - F.bit_count(id_bits(FACTS.id))).alias("surplus")
 
 
-def _near_repeated_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    """The rows in blocks that hold a repeated id. Only these need to be counted id by id."""
-    suspects = materialize(_words_with_repeats(rows, id_column))
-    return rows.join(suspects, id_word(id_column) == suspects["word"], "left_semi")
+def _near_repeated_ids(facts: DataFrame) -> DataFrame:
+    """The facts in blocks that hold a repeated id. Only these need to be counted id by id."""
+    words = facts.groupBy(id_word(FACTS.id).alias("word")).agg(_surplus_ids())
+    suspects = materialize(words.where("surplus > 0"))
+    return facts.join(suspects, id_word(FACTS.id) == suspects["word"], "left_semi")
 
 
 def with_fact_faults(pending: DataFrame, star: Star) -> DataFrame:
     """Add ``faults`` to offered facts: every reason why the mart can't take the row, if any."""
     ids = pending.select(FACTS.id).unionByName(star[FACTS].select(FACTS.id))
-    taken = (
-        _near_repeated_ids(ids, FACTS.id)
-        .groupBy(FACTS.id)
-        .agg((F.count("*") > 1).alias("is_taken"))
-        .where("is_taken")
+    taken = _near_repeated_ids(ids).groupBy(FACTS.id).agg(F.count("*").alias("id_uses"))
+    checked = _with_members(pending, star).join(
+        materialize(taken.where("id_uses > 1")), FACTS.id, "left"
     )
-    checked = _with_dangling_ids(pending, star).join(materialize(taken), FACTS.id, "left")
-    faults = [*_row_faults(FACTS), F.when(F.col("is_taken"), f"{FACTS.id} duplicate")]
-    return checked.select(*pending.columns, F.array_compact(F.array(*faults)).alias("faults"))
-
-
-def _row_faults(table: Table) -> list[Column]:
-    """A description per rule that a single row can break; null where it doesn't."""
-    faults = [
-        F.concat(fault["column_name"], F.lit(" "), fault["violation"])
-        for fault in column_faults(table)
-    ]
-    if table is FACTS:
-        faults += [F.when(F.isnotnull(f"dangling_{name}"), f"{name} unknown") for name in GRAIN]
-    return faults
-
-
-def count_violations(star: Star, table: Table) -> DataFrame:
-    """How often one table breaks each constraint: ``fault`` and ``rows``. Empty if it is sound."""
-    rows = star[table]
-    if table is FACTS:
-        repeats = _words_with_repeats(rows, table.id).withColumn("column_name", F.lit(table.id))
-        rows = _with_dangling_ids(rows, star)
+    rules = [*_column_rules(FACTS), *_FOREIGN_KEY_RULES, Rule(FACTS.id, "duplicate", "id_uses > 1")]
+    faults = ", ".join(f"if({rule.is_broken}, '{rule.name}', NULL)" for rule in rules)
+    return checked.select(*pending.columns, F.expr(f"array_compact(array({faults})) AS faults"))
+
+
+def count_violations(star: Star, table: Table) -> dict[str, int]:
+    """The constraints that one table breaks, each with its number of rows. It takes one scan."""
+    rules = _column_rules(table) + (_FOREIGN_KEY_RULES if table is FACTS else [])
+    counts = {rule.name: f"count_if({rule.is_broken})" for rule in rules}
+    if isinstance(table, Dimension):
+        for name in (table.id, table.key):
+            counts[f"{name} duplicate"] = f"count({name}) - count(DISTINCT {name})"
+        totals = star[table].selectExpr(*(f"{sql} AS `{name}`" for name, sql in counts.items()))
     else:
-        surplus = (F.count("*") - 1).alias("surplus")
-        repeats = _keys(rows, table).groupBy("column_name", "key_value").agg(surplus)
-    duplicates = repeats.where(F.col("surplus") > 0).select(
-        F.concat("column_name", F.lit(" duplicate")).alias("fault"), F.col("surplus").alias("rows")
-    )
-    faults = _row_faults(table)
-    faulty = rows.where(F.coalesce(*faults).isNotNull()).select(
-        F.explode(F.array_compact(F.array(*faults))).alias("fault"), F.lit(1).alias("rows")
-    )
-    return duplicates.unionByName(faulty).groupBy("fault").agg(F.sum("rows").alias("rows"))
+        per_word = (
+            _with_members(star[table], star)
+            .groupBy(id_word(table.id))
+            .agg(_surplus_ids(), *(F.expr(f"{sql} AS `{name}`") for name, sql in counts.items()))
+        )
+        totals = per_word.selectExpr(
+            f"sum(surplus) AS `{table.id} duplicate`", *(f"sum(`{n}`) AS `{n}`" for n in counts)
+        )
+    return {name: rows for name, rows in totals.first().asDict().items() if rows}
 
 
 def grain_violations(facts: DataFrame) -> DataFrame:

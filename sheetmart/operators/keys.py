@@ -7,8 +7,10 @@ files are small; beyond that it shuffles, and adaptive execution splits a hot me
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.execution import broadcast_if_small, materialize
@@ -34,7 +36,7 @@ def with_labels(
 
 
 def _key_map(star: Star, dimension: Dimension) -> DataFrame:
-    return star[dimension].select(dimension.id, F.col(dimension.key).alias(dimension.label))
+    return star[dimension].selectExpr(dimension.id, f"{dimension.key} AS {dimension.label}")
 
 
 def with_obstacle(observations: DataFrame, star: Star, settings: Settings = DEFAULTS) -> DataFrame:
@@ -66,14 +68,13 @@ def with_serial_ids(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFra
     files before. That takes no shuffle, so equal rows can't pile up in one task, and a task that
     is retried gives every row the same id again. Sorted input is numbered in its order.
     """
-    placed = materialize(rows).withColumns(
-        {"_file": F.col("_metadata.file_name"), "_position": F.col("_metadata.row_index")}
+    placed = materialize(rows).selectExpr(
+        "*", "_metadata.file_name AS _file", "_metadata.row_index AS _position"
     )
-    files = placed.groupBy("_file").agg(F.count("*").alias("rows"))
-    file_count, row_count = files.agg(F.count("*"), F.zeroifnull(F.sum("rows"))).first()
-    rows_before = F.sum("rows").over(Window.orderBy("_file")) - F.col("rows")
-    first_ids = files.select("_file", (rows_before + after + 1).alias("_first_id"))
-    numbered = placed.join(broadcast_if_small(first_ids, file_count), "_file").select(
-        (F.col("_first_id") + F.col("_position")).alias(name), *rows.columns
-    )
-    return numbered, row_count
+    # One number per file: less than Spark's own listing of those files holds.
+    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
+    *first_ids, next_id = accumulate(sizes.values(), initial=after + 1)
+    files = pa.table({"_file": pa.array(sizes, pa.string()), "_first": pa.array(first_ids, "int64")})
+    starts = broadcast_if_small(rows.sparkSession.createDataFrame(files), len(sizes))
+    numbered = placed.join(starts, "_file").withColumn(name, F.expr("_first + _position"))
+    return numbered.select(name, *rows.columns), next_id - after - 1

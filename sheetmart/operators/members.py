@@ -44,12 +44,12 @@ def incoming_members(observations: DataFrame, settings: Settings = DEFAULTS) ->
 
 def stored_members(star: Star) -> DataFrame:
     """Every stored member with its ``member_id``, and ``ano``, ``mes`` or ``service_name``."""
-    attributes = {MONTHS: ["ano", "mes"], SERVICES: [F.col("nome").alias("service_name")]}
+    attributes = {MONTHS: ["ano", "mes"], SERVICES: ["nome AS service_name"]}
     return union_all(
-        star[dimension].select(
-            F.lit(dimension.name).alias("dim_name"),
-            F.col(dimension.key).alias("natural_key"),
-            F.col(dimension.id).alias("member_id"),
+        star[dimension].selectExpr(
+            f"'{dimension.name}' AS dim_name",
+            f"{dimension.key} AS natural_key",
+            f"{dimension.id} AS member_id",
             *attributes.get(dimension, []),
         )
         for dimension in DIMENSIONS

@@ -24,6 +24,7 @@ from sheetmart.settings import DEFAULTS, Settings
 log = logging.getLogger(__name__)
 
 GROUP_POSITION, METRIC_POSITION, FIRST_VALUE_POSITION = 0, 1, 2
+_USUAL_MONTHS_PER_FILE = 12
 
 
 def group_cell() -> Column:
@@ -154,22 +155,25 @@ def transform(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
     with a null value where its own file lacks the header. Use ``unpivot`` to do without.
     """
     layouts = materialize(service_layouts(sheet_rows, settings))
-    is_skipped = dict(layouts.select("service", is_skipped_service()).collect())
-    skipped = sorted(service for service in is_skipped if is_skipped[service])
-    delivered = sorted(is_skipped.keys() - skipped)
+    months_per_row = F.when(is_skipped_service(), 0).otherwise(F.size("month_headers"))
+    widths = dict(layouts.select("service", months_per_row).collect())
+    skipped = sorted(service for service, width in widths.items() if not width)
+    delivered = sorted(widths.keys() - skipped)
     if skipped:
         log.warning("skipping services without data rows or month headers: %s", skipped)
 
     usable = layouts.where(~is_skipped_service())
-    rows = clean_rows(spread(sheet_rows), settings).join(usable, "service")
-    members = _members(rows, usable, settings)
-    return Delivery(_padded(rows), members if delivered else members.limit(0), delivered, skipped)
+    growth = max(widths.values(), default=0) / _USUAL_MONTHS_PER_FILE
+    observations = _padded(clean_rows(spread(sheet_rows, growth), settings), usable)
+    members = _members(clean_rows(sheet_rows, settings), usable, settings)
+    return Delivery(observations, members if delivered else members.limit(0), delivered, skipped)
 
 
-def _padded(rows: DataFrame) -> DataFrame:
+def _padded(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     cell = F.get("cells", F.array_position("months", F.col("month_header")).cast("int") - 1)
     return (
-        rows.withColumn("month_header", F.explode("month_headers"))
+        rows.join(layouts, "service")
+        .withColumn("month_header", F.explode("month_headers"))
         .withColumns({"ano_mes": header_month("month_header"), "cell": cell})
         .select(
             year_of("ano_mes").alias("ano"),
@@ -182,7 +186,7 @@ def _padded(rows: DataFrame) -> DataFrame:
 
 def _members(rows: DataFrame, layouts: DataFrame, settings: Settings) -> DataFrame:
     """The members of the padded observations, counted from the wide rows without unpivoting."""
-    labels = rows.select(
+    labels = rows.join(layouts, "service").select(
         stack_members({dim: F.col(dim.label) for dim in (GROUPS, SERVICES, METRICS)}),
         F.size("month_headers").alias("observations"),
     )

@@ -6,3 +6,37 @@ load or export something do so in a new work folder and return what they read ba
 Beside each module, ``<module>_sql`` states the same results as plain DuckDB SQL. The tests hold
 the queries to those statements.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (
+    "intake",
+    "sheets",
+    "loads",
+    "integrity",
+    "revisions",
+    "publishing",
+    "variation",
+    "indicators",
+    "insights",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the modules in ``AREAS``, by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sheetmart.operators.keys import with_labels
 from sheetmart.plans.trials import trial_mart, trial_store
 from sheetmart.schema import FACTS, LABELS
 from sheetmart.streaming import ingest, mart_load, views
@@ -29,11 +29,9 @@ def stream_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that a continuous load appends to the mart, one per distinct observation."""
     observations = replay_table(spark, data_dir, "staged_observations")
     mart = trial_mart(spark, data_dir)
-    last_stored_id = mart.last_fact_id()
     mart_load.start_mart_load(observations, mart).awaitTermination()
-    appended = mart.labelled_facts().where(F.col(FACTS.id) > last_stored_id)
-    traced = appended.join(mart_load.fact_sources(mart), FACTS.id)
-    return traced.select("obs_id", FACTS.id, *LABELS, "valor")
+    appended = with_labels(mart_load.streamed_facts(mart), mart.star())
+    return appended.select("obs_id", FACTS.id, *LABELS, "valor")
 
 
 def stream_current_values(spark: SparkSession, data_dir: str) -> DataFrame:

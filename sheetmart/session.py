@@ -15,6 +15,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs a few dozen small plans, and a stream repeats them with every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.buffer.pageSize": "4m",
 }
 
 

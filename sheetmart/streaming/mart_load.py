@@ -15,7 +15,7 @@ from sheetmart.sources.store import Marks
 from sheetmart.sources.tables import SCHEMAS
 from sheetmart.streaming.batches import first_deliveries, start_job
 
-FACT_SOURCES = "fact_sources"
+STREAMED_FACTS = "streamed_facts"
 QUARANTINE = "quarantined_observations"
 
 
@@ -33,21 +33,19 @@ def start_mart_load(
         changes, _ = stage_members(mart, incoming_members(usable, mart.settings))
         last_id = mart.last_fact_id()
         facts, count = numbered_facts(keyed(usable, mart.star(changes)), last_id, "obs_id")
-        additions = {
-            FACTS.name: facts.select(*FACTS.columns),
-            FACT_SOURCES: facts.select(FACTS.id, "obs_id"),
-            QUARANTINE: judged.where(F.isnotnull("obstacle")),
-        }
-        changes |= mart.stage_appends(additions)
+        rejected = judged.where(F.isnotnull("obstacle"))
+        changes |= mart.stage_appends({FACTS.name: facts, QUARANTINE: rejected})
+        # The new files also hold obs_id, which readers of the fact table don't see.
+        changes[STREAMED_FACTS] = [*mart.folders(STREAMED_FACTS), changes[FACTS.name][-1]]
         mart.check(changes)
         mart.publish(changes, {**marks, LAST_FACT_ID: last_id + count})
 
     return start_job(first_deliveries(observations), mart, "mart_load", apply, interval)
 
 
-def fact_sources(mart: Mart) -> DataFrame:
-    """The observation behind each fact that the stream appended."""
-    return mart.read(FACT_SOURCES, f"{FACTS.id} bigint, obs_id bigint")
+def streamed_facts(mart: Mart) -> DataFrame:
+    """The facts that the stream has appended, each with the ``obs_id`` that it came from."""
+    return mart.read(STREAMED_FACTS, f"{FACTS.ddl}, obs_id bigint")
 
 
 def quarantined_observations(mart: Mart) -> DataFrame:
