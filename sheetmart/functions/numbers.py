@@ -9,8 +9,8 @@ from sheetmart.schema import VALUE_TYPE
 
 # A mean of doubles this much smaller than its terms is what is left of terms that cancel.
 CANCELLATION = 1e-13
-# The report's figures are exact to at least this many decimals before they are rounded.
-EXACT_DECIMALS = 9
+# A double that falls this little short of a half, in hundredths, stands for the half.
+HALF_TOLERANCE = 5e-8
 
 _MANTISSA = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
@@ -54,9 +54,10 @@ def percent_change(current: Column, previous: Column) -> Column:
     return F.coalesce(F.try_divide((current - previous) * 100, previous) + 0.0, F.lit(0.0))
 
 
-def round_figure(figure: Column | str) -> Column:
+def round_figure(figure: Column) -> Column:
     """Two decimals, halves away from zero, also for halves that doubles narrowly miss."""
-    return F.round(F.round(figure, EXACT_DECIMALS), 2)
+    # Adding zero turns a negative zero into a plain one.
+    return F.rint(figure * 100 + F.signum(figure) * HALF_TOLERANCE) / 100 + 0.0
 
 
 def mean_in_hundredths(total: Column, count: Column) -> Column:

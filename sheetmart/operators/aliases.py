@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.execution import materialize
+from sheetmart.execution import materialize, spread
 from sheetmart.functions.labels import fold_name
 from sheetmart.operators.components import connected_components
 
+_USUAL_PATTERNS_PER_NAME = 40
+
 
 def alias_clusters(groups: DataFrame, min_length: int = 8) -> DataFrame:
     """Add ``cluster_id``, the lowest ``id_grupo`` of a member's cluster, and ``cluster_size``.
@@ -45,7 +47,7 @@ def _one_edit_links(spellings: DataFrame, min_length: int) -> DataFrame:
         F.concat(F.left(name, kept), F.lit("?"), F.substr(name, kept + resume)) for resume in (1, 2)
     )
     return (
-        spellings.where(F.length(name) >= min_length)
+        spread(spellings.where(F.length(name) >= min_length), growth=_USUAL_PATTERNS_PER_NAME)
         .withColumn("kept", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("pattern", F.explode(F.array(between, over)))
         .groupBy("pattern")

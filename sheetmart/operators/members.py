@@ -20,11 +20,8 @@ MEMBER = ["dim_name", "natural_key"]
 
 def stack_members(values: Mapping[Dimension, Column], name: str = "natural_key") -> Column:
     """Generator: a row of ``dim_name`` and ``name`` for each of the given dimensions."""
-    members = (
-        F.struct(F.lit(dimension.name).alias("dim_name"), value.alias(name))
-        for dimension, value in values.items()
-    )
-    return F.inline(F.array(*members))
+    pairs = (column for dim, value in values.items() for column in (F.lit(dim.name), value))
+    return F.stack(F.lit(len(values)), *pairs).alias("dim_name", name)
 
 
 def configured_services(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetmart.execution import materialize, union_all
 from sheetmart.functions.months import is_overdue
 from sheetmart.functions.numbers import exact_mean
-from sheetmart.schema import LABELS
+from sheetmart.operators.keys import with_ids, with_labels
+from sheetmart.schema import FACTS, GRAIN, LABELS, MONTHS, Star
 
 FIGURE = ["site", *LABELS]
 
@@ -42,9 +44,10 @@ def value_history(observations: DataFrame, max_reports: int = MAX_REPORTS_PER_TA
     sizes = dict(observations.groupBy(bucket).count().collect())
     limit = max(max_reports, 4 * sum(sizes.values()) // _HASH_BUCKETS)
     hot = [number for number, size in sizes.items() if size > limit]
+    # The other figures are known to be small, so one shuffle serves their grouping and windows.
+    ordinary = _versions(observations.where(~bucket.isin(hot)).repartition(*FIGURE), by_minute=False)
     if not hot:
-        return _versions(observations, by_minute=False)
-    ordinary = _versions(observations.where(~bucket.isin(hot)), by_minute=False)
+        return ordinary
     return ordinary.unionByName(_versions(observations.where(bucket.isin(hot)), by_minute=True))
 
 
@@ -103,26 +106,42 @@ def baseline_revisions(observations: DataFrame) -> DataFrame:
     )
 
 
-def compare_figures(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The label combinations whose stored and staged values differ as multisets."""
+def refresh_changes(star: Star, staged: DataFrame) -> DataFrame:
+    """The label combinations whose stored and staged values differ as multisets.
+
+    Rows are shuffled under their ids where they have them, and only the months that both sides
+    have are compared value by value.
+    """
+    staged = with_ids(staged, star).withColumn("is_stored", F.lit(False))
+    stored = star[FACTS].withColumn("is_stored", F.lit(True))
+    months = materialize(staged.select(MONTHS.id).distinct())
     is_stored = F.col("is_stored")
-    rows = stored.select(*LABELS, "valor", F.lit(True).alias("is_stored")).unionByName(
-        staged.select(*LABELS, "valor", F.lit(False).alias("is_stored"))
-    )
-    values = rows.groupBy(*LABELS, "valor").agg(
-        F.count_if(is_stored).alias("stored_rows"),
-        F.count_if(~is_stored).alias("staged_rows"),
-        F.sum(F.when(is_stored, F.col("valor"))).alias("stored_sum"),
-        F.sum(F.when(~is_stored, F.col("valor"))).alias("staged_sum"),
-    )
-    measures = ["stored_rows", "staged_rows", "stored_sum", "staged_sum"]
-    figures = values.groupBy(*LABELS).agg(
-        F.bool_or(F.col("stored_rows") != F.col("staged_rows")).alias("differs"),
-        *(F.sum(name).alias(name) for name in measures),
+    totals = {
+        "stored_rows": F.count_if(is_stored),
+        "staged_rows": F.count_if(~is_stored),
+        "stored_sum": F.sum(F.when(is_stored, F.col("valor"))),
+        "staged_sum": F.sum(F.when(~is_stored, F.col("valor"))),
+    }
+
+    def totalled(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+
+    contested = union_all([stored.join(months, MONTHS.id, "semi"), staged.where("NOT is_orphan")])
+    compared = (
+        totalled(contested, *GRAIN, "valor")
+        .groupBy(*GRAIN)
+        .agg(
+            F.bool_or(F.col("stored_rows") != F.col("staged_rows")).alias("differs"),
+            *(F.sum(name).alias(name) for name in totals),
+        )
+        .where("differs")
     )
+    undelivered = totalled(stored.join(months, MONTHS.id, "anti"), *GRAIN)
+    unknown = totalled(staged.where("is_orphan"), *LABELS)
     outcome = (
         F.when(F.col("stored_rows") == 0, "added")
         .when(F.col("staged_rows") == 0, "removed")
         .otherwise("changed")
     )
-    return figures.where("differs").select(*LABELS, outcome.alias("outcome"), *measures)
+    changes = union_all([with_labels(union_all([compared, undelivered]), star), unknown])
+    return changes.select(*LABELS, outcome.alias("outcome"), *totals)

@@ -146,7 +146,7 @@ def extreme_gaps(gaps: DataFrame, places: int = 10) -> DataFrame:
         F.abs("gap").desc(), "grupo_economico"
     )
     return (
-        gaps.withColumn("gap", round_figure("gap"))
+        gaps.withColumn("gap", round_figure(F.col("gap")))
         .where(F.col("gap") != 0)
         .withColumn("direction", F.when(F.col("gap") > 0, "up").otherwise("down"))
         .withColumn("place", F.row_number().over(order))
@@ -157,7 +157,7 @@ def extreme_gaps(gaps: DataFrame, places: int = 10) -> DataFrame:
 
 def streaks_behind(gaps: DataFrame, min_months: int = 3) -> DataFrame:
     """The runs of consecutive calendar months in which a group's rounded gap is negative."""
-    behind = gaps.withColumn("gap", round_figure("gap")).where(F.col("gap") < 0)
+    behind = gaps.withColumn("gap", round_figure(F.col("gap"))).where(F.col("gap") < 0)
     rank = F.row_number().over(Window.partitionBy("id_grupo").orderBy("ano_mes"))
     return (
         behind.withColumn("streak", month_number("ano_mes") - rank)

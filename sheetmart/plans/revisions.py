@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.operators import restatements
-from sheetmart.operators.keys import loadable, with_labels
-from sheetmart.schema import FACTS
+from sheetmart.operators.keys import loadable
 from sheetmart.settings import DEFAULTS
 from sheetmart.sources.tables import read_star, read_table
 
@@ -16,7 +15,7 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a full load of the staged observations would add, change or erase."""
     star = read_star(spark, data_dir)
     staged = loadable(read_table(spark, data_dir, "staged_observations"), star)
-    return restatements.compare_figures(with_labels(star[FACTS], star), staged)
+    return restatements.refresh_changes(star, staged)
 
 
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def stream_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every figure, kept while corrections and late rows arrive."""
     observations, store = replay_table(spark, data_dir, "staged_observations"), trial_store(spark)
     views.start_current_values(observations, store).awaitTermination()
-    return views.current_values(store)
+    return views.CURRENT_VALUES.read(store)
 
 
 def stream_variation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and service, how much was reported and how much was null, overdue or repeated."""
     observations, store = replay_table(spark, data_dir, "staged_observations"), trial_store(spark)
     views.start_delivery_monitor(observations, store).awaitTermination()
-    return views.daily_deliveries(store)
+    return views.DAILY_DELIVERIES.read(store)

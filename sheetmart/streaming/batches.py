@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,20 +50,41 @@ def start_job(
     )
 
 
-def stage_upsert(
-    store: TableStore,
-    table: str,
-    rows: DataFrame,
-    partition: Column,
-    merge: Callable[[DataFrame], DataFrame],
-) -> Changes:
-    """Rewrite the partitions that ``rows`` touch as ``merge`` of their stored and new rows."""
-    touched = rows.agg(F.collect_set(partition.cast("string"))).first()[0]
-    if not touched:
-        return {table: store.folders(table)}
-    affected, untouched = store.split_folders(table, set(touched))
-    merged = merge(store.read_folders(affected, rows.schema).unionByName(rows))
-    return {table: untouched + store.stage_partitions(table, merged, partition)}
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key that batches are upserted into.
+
+    Rewriting the whole table for every batch would make a stream slower the longer it runs. An
+    upsert writes its rows merged with those of only the latest upserts: every second one takes in
+    the previous folder, every fourth the previous two, and so on. A row is thus rewritten a
+    logarithmic number of times, and reading merges as few folders.
+
+    Attributes:
+        merge: Reduces rows to one per key. The order and grouping of its uses must not matter.
+    """
+
+    name: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def read(self, store: TableStore, changes: Changes | None = None) -> DataFrame:
+        """The published table, or what it would be with these changes."""
+        folders = changes[self.name] if changes else store.folders(self.name)
+        rows = store.read_folders(folders, self.schema)
+        return self.merge(rows) if len(folders) > 1 else rows
+
+    def stage_upsert(self, store: TableStore, rows: DataFrame) -> tuple[Changes, Marks]:
+        upserts = (store.mark(f"{self.name}_upserts") or 0) + 1
+        folders = store.folders(self.name)
+        # There is a folder for each 1 in the binary form of the number of upserts.
+        kept = upserts.bit_count() - 1
+        recent = store.read_folders(folders[kept:], self.schema)
+        folder = store.stage(self.name, self.merge(recent.unionByName(rows.select(recent.columns))))
+        return {self.name: [*folders[:kept], folder]}, {f"{self.name}_upserts": upserts}
+
+    def upsert(self, store: TableStore, rows: DataFrame, marks: Marks) -> None:
+        changes, own_marks = self.stage_upsert(store, rows)
+        store.publish(changes, {**marks, **own_marks})
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

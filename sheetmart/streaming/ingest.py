@@ -12,21 +12,15 @@ from sheetmart.settings import DEFAULTS, Settings
 from sheetmart.sources import workbooks
 from sheetmart.sources.portal import extract_resources
 from sheetmart.sources.store import Marks, TableStore
-from sheetmart.streaming.batches import stage_upsert, start_job
+from sheetmart.streaming.batches import KeyedTable, start_job
 
 OBSERVATIONS = "observations"
 QUARANTINED_FILES = "quarantined_files"
-LINK_REGISTER = "link_register"
 
 _OBSERVATIONS_SCHEMA = (
     "file_id bigint, row_index int, col_index int, ano_mes string, grupo_economico string, "
     f"servico_sigla string, metrica_nome string, valor {VALUE_TYPE}"
 )
-_LINK_REGISTER_SCHEMA = (
-    "site string, href string, earliest struct<fetched_at: timestamp_ntz, page_id: bigint, "
-    "item_index: int, title: string>, last_seen timestamp_ntz, page_count bigint"
-)
-_SITE_BUCKETS = 16
 
 
 def start_workbook_ingest(
@@ -55,27 +49,34 @@ def quarantined_files(store: TableStore) -> DataFrame:
     return store.read(QUARANTINED_FILES, workbooks.SKIPPED_FILES_SCHEMA)
 
 
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("site", "href").agg(
+        F.min("earliest").alias("earliest"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("page_count").alias("page_count"),
+    )
+
+
+LINK_REGISTER = KeyedTable(
+    "link_register",
+    "site string, href string, earliest struct<fetched_at: timestamp_ntz, page_id: bigint, "
+    "item_index: int, title: string>, last_seen timestamp_ntz, page_count bigint",
+    _merge_sightings,
+)
+
+
 def start_link_register(
     pages: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a row per site and download link, whatever the order in which pages arrive."""
 
-    def merge(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("site", "href").agg(
-            F.min("earliest").alias("earliest"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("page_count").alias("page_count"),
-        )
-
     def apply(resources: DataFrame, marks: Marks) -> None:
         sightings = resources.groupBy("site", "href", "page_id").agg(
             F.min(F.struct("fetched_at", "page_id", "item_index", "title")).alias("earliest"),
             F.max("fetched_at").alias("last_seen"),
             F.lit(1).cast("long").alias("page_count"),
         )
-        bucket = F.pmod(F.xxhash64("site"), F.lit(_SITE_BUCKETS))
-        changes = stage_upsert(store, LINK_REGISTER, sightings.drop("page_id"), bucket, merge)
-        store.publish(changes, marks)
+        LINK_REGISTER.upsert(store, sightings, marks)
 
     resource_stream = extract_resources(pages.select("page_id", "site", "fetched_at", "html"))
     return start_job(resource_stream, store, "link_register", apply, interval)
@@ -83,7 +84,7 @@ def start_link_register(
 
 def link_register(store: TableStore) -> DataFrame:
     """Every link seen so far: its first title, when it was first and last seen, and how often."""
-    return store.read(LINK_REGISTER, _LINK_REGISTER_SCHEMA).select(
+    return LINK_REGISTER.read(store).select(
         "site",
         "href",
         "earliest.title",

@@ -32,13 +32,12 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     A batch is a number of files, so a table with too few is first cut into more.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        count = max(rows.count(), 1)
-        rows_per_file = ceil(count / (batches * spark.sparkContext.defaultParallelism))
-        folder, files = f"{work_folder(spark, 'replay')}/{table}", ceil(count / rows_per_file)
+    if len(rows.inputFiles()) < batches:
+        rows_per_file = rows.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+        folder = f"{work_folder(spark, 'replay')}/{table}"
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return watch_folder(spark, folder, table, ceil(files / batches))
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return watch_folder(spark, folder, table, ceil(len(rows.inputFiles()) / batches))
 
 
 def _streaming_session(spark: SparkSession) -> SparkSession:

@@ -5,6 +5,8 @@ There are no watermarks: a row counts where it belongs, however late it arrives.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,44 +19,42 @@ from sheetmart.operators.variation import REPORT_COLUMNS, wide_report
 from sheetmart.schema import GROUPS, VALUE_TYPE
 from sheetmart.settings import DEFAULTS, Settings
 from sheetmart.sources.store import Marks, TableStore
-from sheetmart.streaming.batches import first_deliveries, stage_upsert, start_job
+from sheetmart.streaming.batches import KeyedTable, first_deliveries, start_job
 
-CURRENT_VALUES = "current_values"
-MONTHLY_TOTALS = "monthly_totals"
-LIVE_REPORT = "live_report"
-DAILY_DELIVERIES = "daily_deliveries"
 
-_CURRENT_VALUES_SCHEMA = (
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sum every other column per key."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
+
+
+CURRENT_VALUES = KeyedTable(
+    "current_values",
     "site string, ano_mes string, grupo_economico string, servico_sigla string, "
-    f"metrica_nome string, obs_id bigint, reported_at timestamp_ntz, valor {VALUE_TYPE}"
+    f"metrica_nome string, obs_id bigint, reported_at timestamp_ntz, valor {VALUE_TYPE}",
+    current_reports,
+)
+MONTHLY_TOTALS = KeyedTable(
+    "monthly_totals",
+    "ano_mes string, grupo_economico string, total decimal(38,12), valued bigint",
+    lambda rows: _add_up(rows, "ano_mes", "grupo_economico"),
 )
-_DAILY_DELIVERIES_SCHEMA = (
+DAILY_DELIVERIES = KeyedTable(
+    "daily_deliveries",
     "report_day date, servico_sigla string, deliveries bigint, observations bigint, "
-    "null_values bigint, overdue bigint"
+    "null_values bigint, overdue bigint",
+    lambda rows: _add_up(rows, "report_day", "servico_sigla"),
 )
-
-
-def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sum every other column per key."""
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
+LIVE_REPORT = "live_report"
 
 
 def start_current_values(
     observations: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the current report of every figure. A batch rewrites only the months it reports on."""
-
-    def apply(batch: DataFrame, marks: Marks) -> None:
-        changes = stage_upsert(store, CURRENT_VALUES, batch, F.col("ano_mes"), current_reports)
-        store.publish(changes, marks)
-
+    """Keep the current report of every figure. An older one that arrives later changes nothing."""
+    apply = partial(CURRENT_VALUES.upsert, store)
     return start_job(observations, store, "current_values", apply, interval)
 
 
-def current_values(store: TableStore) -> DataFrame:
-    return store.read(CURRENT_VALUES, _CURRENT_VALUES_SCHEMA)
-
-
 def start_live_report(
     observations: DataFrame,
     store: TableStore,
@@ -71,18 +71,17 @@ def start_live_report(
         & F.col("servico_sigla").isin(settings.service_codes)
         & (F.length(GROUPS.label) <= GROUPS.max_key_length)
     ).select("obs_id", "ano_mes", GROUPS.label, "valor")
-    cell = ["ano_mes", GROUPS.label]
     columns = {group: group.lower() for group in settings.report_groups}
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        totals = batch.groupBy(*cell).agg(F.sum("valor").alias("total"), F.count("valor").alias("n"))
-        changes = stage_upsert(
-            store, MONTHLY_TOTALS, totals, F.col("ano_mes"), lambda rows: _add_up(rows, *cell)
+        totals = batch.groupBy("ano_mes", GROUPS.label).agg(
+            F.sum("valor").alias("total"), F.count("valor").alias("valued")
         )
-        panel = store.read_folders(changes[MONTHLY_TOTALS], totals.schema)
-        means = panel.withColumn("group_mean", mean_from(F.col("total"), F.col("n")))
-        report = store.stage(LIVE_REPORT, wide_report(means, GROUPS.label, columns))
-        store.publish(changes | {LIVE_REPORT: [report]}, marks)
+        changes, upsert_marks = MONTHLY_TOTALS.stage_upsert(store, totals)
+        panel = MONTHLY_TOTALS.read(store, changes)
+        means = panel.withColumn("group_mean", mean_from(F.col("total"), F.col("valued")))
+        changes[LIVE_REPORT] = [store.stage(LIVE_REPORT, wide_report(means, GROUPS.label, columns))]
+        store.publish(changes, {**marks, **upsert_marks})
 
     return start_job(first_deliveries(relevant), store, "live_report", apply, interval)
 
@@ -106,24 +105,16 @@ def start_delivery_monitor(
     )
     every_row = rows.withColumn("is_distinct", F.lit(False))
     distinct_rows = first_deliveries(rows).withColumn("is_distinct", F.lit(True))
-    day = ["report_day", "servico_sigla"]
 
     def apply(batch: DataFrame, marks: Marks) -> None:
         is_distinct = F.col("is_distinct")
-        counts = batch.groupBy(*day).agg(
+        counts = batch.groupBy("report_day", "servico_sigla").agg(
             F.count_if(~is_distinct).alias("deliveries"),
             F.count_if(is_distinct).alias("observations"),
             F.count_if(is_distinct & F.col("is_null")).alias("null_values"),
             F.count_if(is_distinct & F.col("is_overdue")).alias("overdue"),
         )
-        changes = stage_upsert(
-            store, DAILY_DELIVERIES, counts, F.year("report_day"), lambda rows: _add_up(rows, *day)
-        )
-        store.publish(changes, marks)
+        DAILY_DELIVERIES.upsert(store, counts, marks)
 
     stream = every_row.unionByName(distinct_rows)
     return start_job(stream, store, "delivery_monitor", apply, interval)
-
-
-def daily_deliveries(store: TableStore) -> DataFrame:
-    return store.read(DAILY_DELIVERIES, _DAILY_DELIVERIES_SCHEMA)
