@@ -150,7 +150,8 @@ def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run a few independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor() as pool:
+    items = list(items)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items

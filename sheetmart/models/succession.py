@@ -223,8 +223,12 @@ def _best_matches(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(shared.alias("shared_series"), evidence.alias("evidence"))
         .where("shared_series >= 2 AND evidence > 0")
     )
-    for own, other in (("predecessor_id", "successor_id"), ("successor_id", "predecessor_id")):
-        best_first = Window.partitionBy(*_SEARCH, own).orderBy(F.desc("evidence"), other)
+    # A group can take over several others in the course of time, but has only one former name.
+    takeover = F.when(F.col("kind") == "merged", F.col("handover"))
+    for rivalry in (["predecessor_id"], ["successor_id", takeover]):
+        best_first = Window.partitionBy("is_decoy", *rivalry).orderBy(
+            F.desc("evidence"), "predecessor_id", "successor_id"
+        )
         scored = scored.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
     return scored.drop("left_size", "size", "rivals", "rank")
 

@@ -84,7 +84,8 @@ def as_dimension(members: DataFrame, dimension: Dimension) -> DataFrame:
 def unused_members(star: Star) -> DataFrame:
     """The stored members that no fact points to."""
     ids = {dimension: F.col(dimension.id) for dimension in DIMENSIONS}
-    used = star[FACTS].select(stack_members(ids, "member_id")).distinct()
+    # Left lazy, the join would be pushed into the union and scan the facts once per dimension.
+    used = materialize(star[FACTS].select(stack_members(ids, "member_id")).distinct())
     return stored_members(star).join(used, ["dim_name", "member_id"], "left_anti")
 
 

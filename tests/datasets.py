@@ -10,7 +10,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from sheetmart.schema import Star
 from sheetmart.settings import DEFAULTS
 from sheetmart.sources.tables import SCHEMAS, table_path
 from tests import workbooks as ods
@@ -70,6 +72,33 @@ def star_tables(facts: Sequence[tuple]) -> dict[str, list[tuple]]:
     }
 
 
+def frame(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def star_of(spark: SparkSession, facts: Sequence[tuple]) -> Star:
+    tables = star_tables(facts)
+    return Star(lambda table: frame(spark, table.name, tables[table.name]))
+
+
+def observation(
+    obs_id: int,
+    group: str,
+    value: object,
+    month: str = "2019-01",
+    service: str = "SCM",
+    site: str = "north",
+    day: int = 1,
+) -> tuple:
+    """A staged row of the report's metric, reported on a day of February 2019."""
+    return obs_id, site, datetime(2019, 2, day), month, group, service, RATE, number(value)
+
+
+def month_label(index: int) -> str:
+    """The month that lies ``index`` months after January 2015."""
+    return f"{2015 + index // 12}-{index % 12 + 1:02d}"
+
+
 def item(title: str, href: str) -> str:
     """A portal's markup for one download."""
     link = f'<a class="btn btn-primary" href="{href}">Acessar o recurso</a>'

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Mapping
 from datetime import date
+from pathlib import Path
 from xml.sax.saxutils import escape
 
 _NAMESPACES = " ".join(
@@ -63,3 +65,9 @@ def archive(content: str, member: str = "content.xml") -> bytes:
 def workbook(*rows: str, preamble: int = 8) -> bytes:
     """A workbook of one sheet whose first given row is its header."""
     return archive(document(sheet(*rows, preamble=preamble)))
+
+
+def write_files(root: Path, contents: Mapping[str, bytes]) -> None:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
