@@ -145,6 +145,12 @@ def _compact(args: Namespace) -> None:
     _stored_mart(args).compact()
 
 
+def _leftovers(args: Namespace) -> None:
+    """list the folders that no published table uses any more"""
+    for folder in _stored_mart(args).leftovers():
+        print(folder)
+
+
 def _query(args: Namespace) -> None:
     """run a ready-made query over a folder of input tables"""
     _deliver(all_queries()[args.name](_spark(args), args.data), args)
@@ -191,8 +197,8 @@ def _parser() -> ArgumentParser:
     source.add_argument("--sites", help="root of <site>/download and <site>/manual folders")
     source.add_argument("--folders", nargs=2, metavar=("DOWNLOAD", "MANUAL"), help="a single site")
     source.add_argument("--file-table", help="Parquet table of files and their bytes")
-    sub.add_argument("--failed-site", action="append", default=[], help="its fetch failed (--sites)")
-    sub.add_argument("--fetch-failed", action="store_true", help="the fetch failed (--folders)")
+    sub.add_argument("--failed-site", action="append", default=[], help="for --sites")
+    sub.add_argument("--fetch-failed", action="store_true", help="for --folders")
 
     sub = command(_load, on_mart)
     sub.add_argument("observations", help="Parquet table of observations")
@@ -220,6 +226,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--connections", type=int, default=8)
 
     command(_compact, on_mart)
+    command(_leftovers, on_mart)
 
     sub = command(_query, with_result)
     sub.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")

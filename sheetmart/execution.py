@@ -23,8 +23,7 @@ from pyspark.sql.types import StructType
 
 from sheetmart.sources.filesystem import FileSystem
 
-# Frames of a few short columns are broadcast up to this many rows.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 _ROWS_PER_BATCH = 4096
 _SMALL_SPLIT_BYTES, _SPLIT_BYTES, _MAX_TASKS = 8 * 2**20, 128 * 2**20, 1_000_000
 # Estimates this high are Spark's way of saying that it has none.
@@ -85,9 +84,17 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a narrow frame of known length; a longer one is left to a shuffle join."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which for a stored table is the size of its files. It runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast a stored or local table while it is small; a larger one is left to a shuffle join.
+
+    Use it where the join key has few values, so that a shuffle would fill only a few tasks.
+    """
+    return F.broadcast(rows) if _estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
 def spread(rows: DataFrame, growth: float = 1) -> DataFrame:
@@ -99,7 +106,7 @@ def spread(rows: DataFrame, growth: float = 1) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = _estimated_bytes(rows)
     if size >= _UNKNOWN_SIZE or (size > cores * _SMALL_SPLIT_BYTES and growth <= 2):
         return rows
     return rows.repartition(max(cores, min(ceil(size * growth / _SPLIT_BYTES), _MAX_TASKS)))

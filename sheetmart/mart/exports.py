@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.execution import materialize, spread
-from sheetmart.operators.keys import with_labels
+from sheetmart.operators.keys import lookup_table, with_labels
 from sheetmart.operators.panel import group_means, monthly_means, with_months
 from sheetmart.operators.variation import wide_report
 from sheetmart.schema import FACTS, GROUPS, METRICS, SERVICES, Star
@@ -27,9 +27,9 @@ _SERVICE_AND_YEAR = ["servico_sigla", "ano"]
 
 def export_flat(star: Star, target: TableStore) -> DataFrame:
     """Every fact with all its labels, in a folder per service and year."""
-    service_names = star[SERVICES].select(SERVICES.id, F.col("nome").alias("servico_nome"))
-    labelled = with_labels(spread(star[FACTS]), star, [GROUPS, SERVICES, METRICS])
-    flat = with_months(labelled.join(service_names, SERVICES.id), star).select(
+    services = lookup_table(star, SERVICES).toDF(SERVICES.id, "servico_sigla", "servico_nome")
+    labelled = with_labels(spread(star[FACTS]), star, [GROUPS, METRICS])
+    flat = with_months(labelled.join(services, SERVICES.id), star).select(
         FACTS.id,
         "ano",
         "mes",

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from sheetmart.execution import materialize, scratch_scope
+from sheetmart.execution import scratch_scope
 from sheetmart.mart.loading import LoadResult, full_load
 from sheetmart.mart.tables import Mart
 from sheetmart.operators.files import in_chosen_folders
@@ -15,30 +15,19 @@ from sheetmart.sources import workbooks
 
 log = logging.getLogger(__name__)
 
-SKIPPED_FILES = "skipped_files"
-
 
 def refresh(mart: Mart, files: DataFrame) -> LoadResult:
     """Extract, transform and load the workbooks in each site's chosen folder.
 
-    ``files`` is a stored file table or real folders listed by ``sheetmart.sources.folders``. Every
-    workbook is decoded once. Files that give nothing are recorded, see ``skipped_files``, and
-    don't stop the others. If a stage yields nothing, the mart's five tables stay as they are.
+    ``files`` is a stored file table or real folders listed by ``sheetmart.sources.folders``. Files
+    that give nothing don't stop the others; ``workbooks.recorded_skips(mart)`` lists them. If a
+    stage yields nothing, the mart's five tables stay as they are.
     """
     settings = mart.settings
     with scratch_scope(mart.spark):
-        decoded = materialize(workbooks.decode_workbooks(in_chosen_folders(files), settings))
-        mart.publish({SKIPPED_FILES: [mart.stage(SKIPPED_FILES, workbooks.skipped_files(decoded))]})
-        if skipped := skipped_files(mart).count():
-            log.warning("skipped %d files; the table %s says why", skipped, SKIPPED_FILES)
-
+        decoded = workbooks.extract(in_chosen_folders(files), mart, settings)
         delivery = transform(workbooks.sheet_rows(decoded, settings), settings)
         if not delivery.services:
             log.warning("the workbooks hold no observations; the mart stays as it is")
             return LoadResult()
         return full_load(mart, delivery.observations, delivery.members)
-
-
-def skipped_files(mart: Mart) -> DataFrame:
-    """The files that the last refresh passed over or couldn't read, with the reason."""
-    return mart.read(SKIPPED_FILES, workbooks.SKIPPED_FILES_SCHEMA)

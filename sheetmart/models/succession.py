@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmart.execution import materialize, union_all
@@ -89,6 +89,10 @@ def _series_ends(adjusted: DataFrame) -> DataFrame:
     in_time = F.sort_array(F.collect_list(F.struct("month_no", "level")))["level"]
     backwards = F.reverse("levels")
     group = Window.partitionBy("id_grupo")
+
+    def level(levels: Column, skip: int = 0) -> Column:
+        return F.asinh(array_median(F.slice(levels, skip + 1, _LEVEL_MONTHS)))
+
     return (
         adjusted.groupBy(*SERIES)
         .agg(
@@ -98,9 +102,9 @@ def _series_ends(adjusted: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "opening": F.asinh(array_median(F.slice("levels", 1, _LEVEL_MONTHS))),
-                "closing": F.asinh(array_median(F.slice(backwards, 1, _LEVEL_MONTHS))),
-                "prior": F.asinh(array_median(F.slice(backwards, _LEVEL_MONTHS + 1, _LEVEL_MONTHS))),
+                "opening": level(F.col("levels")),
+                "closing": level(backwards),
+                "prior": level(backwards, skip=_LEVEL_MONTHS),
             }
         )
         .drop("levels")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.execution import materialize, union_all
 from sheetmart.functions.bitsets import id_bits, id_word
+from sheetmart.operators.keys import lookup_table
 from sheetmart.schema import DIMENSIONS, FACTS, GRAIN, Dimension, Star, Table
 
 
@@ -45,8 +46,9 @@ def _column_rules(table: Table) -> list[Rule]:
 
 def _with_members(facts: DataFrame, star: Star) -> DataFrame:
     for dimension in DIMENSIONS:
-        members = star[dimension].selectExpr(f"{dimension.id} AS member_{dimension.id}")
-        facts = facts.join(members, F.expr(f"{dimension.id} = member_{dimension.id}"), "left")
+        name = dimension.id
+        members = lookup_table(star, dimension).selectExpr(f"{name} AS member_{name}")
+        facts = facts.join(members, F.expr(f"{name} = member_{name}"), "left")
     return facts
 
 

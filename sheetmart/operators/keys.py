@@ -1,8 +1,4 @@
-"""Between natural keys and surrogate ids.
-
-Lookups are plain equi-joins against stored dimensions. Spark broadcasts a dimension while its
-files are small; beyond that it shuffles, and adaptive execution splits a hot member's rows.
-"""
+"""Between natural keys and surrogate ids."""
 
 from __future__ import annotations
 
@@ -18,6 +14,15 @@ from sheetmart.schema import DIMENSIONS, GRAIN, GROUPS, METRICS, SERVICES, Dimen
 from sheetmart.settings import DEFAULTS, Settings
 
 
+def lookup_table(star: Star, dimension: Dimension) -> DataFrame:
+    """A dimension as the small side of a join with facts or observations.
+
+    Only the groups grow with the data. Spark broadcasts them while their files are small; beyond
+    that it shuffles, and adaptive execution splits a hot group's rows.
+    """
+    return star[dimension] if dimension is GROUPS else broadcast_if_small(star[dimension])
+
+
 def with_ids(observations: DataFrame, star: Star) -> DataFrame:
     """Add the four dimension ids, null for a label without a member, and ``is_orphan``."""
     for dimension in DIMENSIONS:
@@ -36,7 +41,8 @@ def with_labels(
 
 
 def _key_map(star: Star, dimension: Dimension) -> DataFrame:
-    return star[dimension].selectExpr(dimension.id, f"{dimension.key} AS {dimension.label}")
+    members = lookup_table(star, dimension)
+    return members.selectExpr(dimension.id, f"{dimension.key} AS {dimension.label}")
 
 
 def with_obstacle(observations: DataFrame, star: Star, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,7 +50,7 @@ def with_obstacle(observations: DataFrame, star: Star, settings: Settings = DEFA
 
     Months, groups and metrics become members as they arrive, if they fit. Services never do.
     """
-    stored = star[SERVICES].select(F.col(SERVICES.key).alias("stored_service"))
+    stored = lookup_table(star, SERVICES).select(F.col(SERVICES.key).alias("stored_service"))
     service = F.col(SERVICES.label)
     is_known = service.isin(settings.service_codes) | F.isnotnull("stored_service")
     obstacle = (
@@ -74,7 +80,7 @@ def with_serial_ids(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFra
     # One number per file: less than Spark's own listing of those files holds.
     sizes = dict(sorted(placed.groupBy("_file").count().collect()))
     *first_ids, next_id = accumulate(sizes.values(), initial=after + 1)
-    files = pa.table({"_file": pa.array(sizes, pa.string()), "_first": pa.array(first_ids, "int64")})
-    starts = broadcast_if_small(rows.sparkSession.createDataFrame(files), len(sizes))
+    files = pa.table([pa.array(sizes, "string"), pa.array(first_ids, "int64")], ["_file", "_first"])
+    starts = broadcast_if_small(rows.sparkSession.createDataFrame(files))
     numbered = placed.join(starts, "_file").withColumn(name, F.expr("_first + _position"))
     return numbered.select(name, *rows.columns), next_id - after - 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.functions.months import month_number
 from sheetmart.functions.numbers import exact_mean
+from sheetmart.operators.keys import lookup_table
 from sheetmart.schema import FACTS, METRICS, MONTHS, Star
 
 
@@ -25,7 +26,7 @@ def metric_facts(star: Star, metric: str) -> DataFrame:
 
 def with_months(rows: DataFrame, star: Star) -> DataFrame:
     """Replace ``id_tempo`` by ``ano``, ``mes``, ``ano_mes`` and the running ``month_no``."""
-    calendar = star[MONTHS].withColumn("month_no", month_number("ano_mes"))
+    calendar = lookup_table(star, MONTHS).withColumn("month_no", month_number("ano_mes"))
     return rows.join(calendar, MONTHS.id).drop(MONTHS.id)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmart.execution import materialize, union_all
+from sheetmart.execution import broadcast_if_small, materialize, union_all
 from sheetmart.functions.months import is_overdue
 from sheetmart.functions.numbers import exact_mean
 from sheetmart.operators.keys import with_ids, with_labels
@@ -44,11 +44,12 @@ def value_history(observations: DataFrame, max_reports: int = MAX_REPORTS_PER_TA
     sizes = dict(observations.groupBy(bucket).count().collect())
     limit = max(max_reports, 4 * sum(sizes.values()) // _HASH_BUCKETS)
     hot = [number for number, size in sizes.items() if size > limit]
+    is_hot = bucket.isin(hot)
     # The other figures are known to be small, so one shuffle serves their grouping and windows.
-    ordinary = _versions(observations.where(~bucket.isin(hot)).repartition(*FIGURE), by_minute=False)
+    ordinary = _versions(observations.where(~is_hot).repartition(*FIGURE), by_minute=False)
     if not hot:
         return ordinary
-    return ordinary.unionByName(_versions(observations.where(bucket.isin(hot)), by_minute=True))
+    return ordinary.unionByName(_versions(observations.where(is_hot), by_minute=True))
 
 
 def _versions(observations: DataFrame, by_minute: bool) -> DataFrame:
@@ -114,7 +115,7 @@ def refresh_changes(star: Star, staged: DataFrame) -> DataFrame:
     """
     staged = with_ids(staged, star).withColumn("is_stored", F.lit(False))
     stored = star[FACTS].withColumn("is_stored", F.lit(True))
-    months = materialize(staged.select(MONTHS.id).distinct())
+    months = broadcast_if_small(materialize(staged.select(MONTHS.id).distinct()))
     is_stored = F.col("is_stored")
     totals = {
         "stored_rows": F.count_if(is_stored),

@@ -116,8 +116,8 @@ def _file_summaries(sheet_rows: DataFrame, settings: Settings, *measures: Column
         F.count_if(sheets.is_kept(settings)).alias("rows_kept"),
         *measures,
     )
-    layouts = materialize(sheets.service_layouts(sheet_rows, settings))
-    return files.withColumn("own_months", F.size(sheets.month_headers())).join(layouts, "service")
+    files = files.withColumn("own_months", F.size(sheets.month_headers()))
+    return sheets.with_layout(files, sheets.service_layouts(sheet_rows, settings))
 
 
 def unparsed_cells(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -169,12 +169,10 @@ def padding_effect(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Data
         .agg(exact_mean("valor").alias("group_mean"))
     )
     service_months = F.array_distinct(F.transform("month_headers", header_month))
-    padding = (
-        sheets.clean_rows(of_metric, settings)
-        .select("service", "grupo_economico")
-        .distinct()
-        .join(materialize(sheets.service_layouts(sheet_rows, settings)), "service")
-        .select("grupo_economico", F.explode(service_months).alias("ano_mes"))
+    reporters = sheets.clean_rows(of_metric, settings).select("service", "grupo_economico")
+    layouts = sheets.service_layouts(sheet_rows, settings)
+    padding = sheets.with_layout(reporters.distinct(), layouts).select(
+        "grupo_economico", F.explode(service_months).alias("ano_mes")
     )
     panels = (
         union_all([observed, padding])

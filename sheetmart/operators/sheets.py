@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.execution import materialize, spread, union_all
+from sheetmart.execution import broadcast_if_small, materialize, spread, union_all
 from sheetmart.functions.labels import strip_label
 from sheetmart.functions.months import header_month, is_month_header, month_of_year, year_of
 from sheetmart.functions.numbers import parse_value
@@ -119,10 +119,16 @@ def service_layouts(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
     headers = layouts.select("*", F.posexplode_outer(month_headers()).alias("position", "text"))
     once_per_layout = F.zeroifnull("position") == 0
-    return headers.groupBy("service").agg(
+    services = headers.groupBy("service").agg(
         F.sum(F.when(once_per_layout, F.col("kept_rows"))).alias("kept_rows"),
         F.array_sort(F.collect_set("text")).alias("month_headers"),
     )
+    return materialize(services)
+
+
+def with_layout(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add the columns of ``service_layouts`` to rows that have a ``service``."""
+    return rows.join(broadcast_if_small(layouts), "service")
 
 
 def is_skipped_service() -> Column:
@@ -154,7 +160,7 @@ def transform(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
     Aligning pads: every data row gets an observation for each month header of its whole service,
     with a null value where its own file lacks the header. Use ``unpivot`` to do without.
     """
-    layouts = materialize(service_layouts(sheet_rows, settings))
+    layouts = service_layouts(sheet_rows, settings)
     months_per_row = F.when(is_skipped_service(), 0).otherwise(F.size("month_headers"))
     widths = dict(layouts.select("service", months_per_row).collect())
     skipped = sorted(service for service, width in widths.items() if not width)
@@ -172,7 +178,7 @@ def transform(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
 def _padded(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     cell = F.get("cells", F.array_position("months", F.col("month_header")).cast("int") - 1)
     return (
-        rows.join(layouts, "service")
+        with_layout(rows, layouts)
         .withColumn("month_header", F.explode("month_headers"))
         .withColumns({"ano_mes": header_month("month_header"), "cell": cell})
         .select(
@@ -186,7 +192,7 @@ def _padded(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def _members(rows: DataFrame, layouts: DataFrame, settings: Settings) -> DataFrame:
     """The members of the padded observations, counted from the wide rows without unpivoting."""
-    labels = rows.join(layouts, "service").select(
+    labels = with_layout(rows, layouts).select(
         stack_members({dim: F.col(dim.label) for dim in (GROUPS, SERVICES, METRICS)}),
         F.size("month_headers").alias("observations"),
     )

@@ -14,7 +14,7 @@ from sheetmart.mart.loading import add_members, full_load
 from sheetmart.mart.refresh import refresh
 from sheetmart.operators.keys import with_ids, with_labels
 from sheetmart.operators.members import MEMBER, incoming_members, stored_members
-from sheetmart.plans.trials import empty_mart, plain_report, trial_mart
+from sheetmart.plans.trials import empty_mart, in_catalog, plain_report, trial_mart
 from sheetmart.schema import FACTS, GRAIN, GROUPS, LABELS, MONTHS, SERVICES, Star
 from sheetmart.sources.tables import read_star, read_table
 
@@ -30,7 +30,7 @@ def workbooks_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first deployment: create an empty mart, load the workbooks and read the report view."""
-    mart = empty_mart(spark, in_catalog=True)
+    mart = in_catalog(empty_mart(spark))
     refresh(mart, read_table(spark, data_dir, "workbook_files"))
     return plain_report(mart)
 

@@ -16,18 +16,22 @@ def trial_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, work_folder(spark, "store"))
 
 
-def empty_mart(spark: SparkSession, in_catalog: bool = False) -> Mart:
-    database = f"sheetmart_trial_{uuid.uuid4().hex[:12]}" if in_catalog else None
-    return Mart(spark, work_folder(spark, "mart"), database=database)
+def empty_mart(spark: SparkSession) -> Mart:
+    return Mart(spark, work_folder(spark, "mart"))
 
 
-def trial_mart(spark: SparkSession, data_dir: str, in_catalog: bool = False) -> Mart:
+def trial_mart(spark: SparkSession, data_dir: str) -> Mart:
     """A mart that starts out as the stored one. Making it costs the same at any size."""
-    mart = empty_mart(spark, in_catalog)
+    mart = empty_mart(spark)
     mart.branch_from(data_dir)
     return mart
 
 
+def in_catalog(mart: Mart) -> Mart:
+    """The mart with its tables and its view declared in a database of their own."""
+    return Mart(mart.spark, mart.root, mart.settings, f"sheetmart_trial_{uuid.uuid4().hex[:12]}")
+
+
 def plain_report(mart: Mart) -> DataFrame:
     """The mart's report view, under plain lower-case column names."""
     groups = (group.lower() for group in mart.settings.report_groups)

@@ -8,6 +8,7 @@ table. A job that stops before that leaves nothing that readers can see, and not
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 
@@ -24,6 +25,7 @@ Changes = dict[str, list[str]]
 Marks = Mapping[str, int | None]
 
 _PARTITION = "part"
+_STAGED_NAME = re.compile(r"([0-9]+)-[0-9a-f]{8}")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -100,6 +102,24 @@ class TableStore:
             raise ConcurrentWriteError(f"{self.root} changed since it was opened") from error
         self.version, self._state = self.version + 1, state
 
+    def leftovers(self) -> list[str]:
+        """The folders of replaced versions and stopped jobs, for a retention job to delete.
+
+        Those of a job that may still be running, staged since the last publish, aren't listed.
+        """
+        in_use = {
+            folder.rpartition("/")[0] if partition_of(folder) else folder
+            for folders in self._state["tables"].values()
+            for folder in folders
+        }
+        staged = (
+            f"{self.root}/{table}/{name}"
+            for table in self._state["tables"]
+            for name in self._files.names(f"{self.root}/{table}")
+            if (match := _STAGED_NAME.fullmatch(name)) and int(match[1]) <= self.version
+        )
+        return [folder for folder in staged if folder not in in_use]
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 

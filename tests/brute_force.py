@@ -113,7 +113,7 @@ def value_at(grid: Grid, row: int, column: int | None) -> Decimal | None:
 def refreshed_facts(data_dir: str) -> list[tuple]:
     """Month, group, service, metric and value of every fact that the workbooks give."""
     entries = stored_rows(data_dir, "workbook_files")
-    fetched = {file["site"] for file in entries if file["folder"] == "download" and file["fetch_ok"]}
+    fetched = {row["site"] for row in entries if row["folder"] == "download" and row["fetch_ok"]}
     files = [
         file
         for file in readable_files(data_dir)

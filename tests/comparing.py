@@ -42,7 +42,7 @@ def assert_same_rows(actual: object, expected: object) -> None:
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for left, right in zip(actual_rows, expected_rows):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)}"
 
 
 def _same(left: object, right: object) -> bool:

@@ -149,7 +149,7 @@ def _awkward_observations(draw: random.Random) -> list[tuple]:
     rows = [
         (obs_id, *map(draw.choice, pools), number(draw.choice(_VALUES))) for obs_id in range(500)
     ]
-    rows.append((500, "east", datetime(2020, 6, 1), "2020-05", "UNKNOWN", "XYZ", "Unheard of", None))
+    rows.append((500, "east", datetime(2020, 6, 1), "2020-05", "UNKNOWN", "XYZ", "Unknown", None))
     rows += draw.choices(rows, k=80)
     draw.shuffle(rows)
     return rows
@@ -190,7 +190,8 @@ def _awkward_grid(draw: random.Random) -> tuple[list, list[list]]:
     headings += ["Total", "2019-03-15", date(2019, 3, 15), date(2019, 1, 1), "2019-05\n"]
     labels = ["Grupo", draw.choice(["Item", "Item", "2019-01"])]
     header = (labels + draw.choices(headings, k=6))[: draw.choice([1, 2, 8, 8, 8, 8])]
-    groups = ["CLARO", " CLARO\u00a0", "OI", "\tOI\u3000", " ", None, "x GRUPO ECONÔMICO", "g" * 256]
+    groups = ["CLARO", " CLARO\u00a0", "OI", "\tOI\u3000", " ", None]
+    groups += ["x GRUPO ECONÔMICO", "g" * 256]
     metrics = [RATE, RATE, f" {RATE}", "12", None]
     values = _CELLS + ["0", "80", "90.5", "0.0000000000005"] * 3
     rows = [
@@ -249,7 +250,7 @@ def _awkward_portals(draw: random.Random) -> dict[str, list[tuple]]:
         return draw.choice([None, "<p>Down", *[f"<ul>{''.join(items)}</ul>"] * 4])
 
     fetches = [datetime(2021, 1, 1) + timedelta(days=draw.randrange(3)) for _ in range(14)]
-    sites = ["north", "south", "nowhere"]
+    sites, codes = ["north", "south", "nowhere"], ["SCM", "SMP", "STFC", "A - B"]
     years = [[], ["2019"], ["2019", "2019", "2018", "2020"], ["20", "19", "", "20190"]]
     return {
         "catalog_pages": [
@@ -257,5 +258,5 @@ def _awkward_portals(draw: random.Random) -> dict[str, list[tuple]]:
             for page_id, fetched_at in enumerate(fetches)
         ],
         "download_targets": [("idle", "SCM", [])]
-        + [(s, code, draw.choice(years)) for s in sites for code in ("SCM", "SMP", "STFC", "A - B")],
+        + [(site, code, draw.choice(years)) for site in sites for code in codes],
     }

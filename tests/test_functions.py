@@ -31,7 +31,7 @@ def test_parse_value_takes_decimal_numbers_only(spark):
         **dict.fromkeys(["0e50", "1e-400", "1e-999999999", "1e-99999999999"], 0),
         **dict.fromkeys(["1e16", "9999999999999999.9999999999995", "1e2147483647", "1e30"]),
         **dict.fromkeys(["85,5", "85%", "-", "", " ", ".", "inf", "NaN", "1d", "0x1p3", "1_0"]),
-        **dict.fromkeys(["4 ", "1 0", "٣", "1e", "0d", None]),
+        **dict.fromkeys(["4\u00a0", "1 0", "٣", "1e", "0d", None]),
     }
     parsed = evaluate(spark, numbers.parse_value(F.col("text")), text=list(cases))
     assert dict(zip(cases, parsed)) == {text: number(value) for text, value in cases.items()}
@@ -58,7 +58,8 @@ def test_fold_name_equals_canonical_decomposition_for_every_character(spark):
 
 
 def test_month_headers_are_exact(spark):
-    texts = ["2019-01", "2019/12", "2019-13", "2019-00", "2019-3", " 2019-03", "2019-03\n", "٢٠١٩-01"]
+    texts = ["2019-01", "2019/12"]
+    texts += ["2019-13", "2019-00", "2019-3", " 2019-03", "2019-03\n", "٢٠١٩-01"]
     is_month = months.is_month_header(F.col("text"), F.lit(False))
     assert evaluate(spark, is_month, text=texts) == [True, True] + [False] * 6
 

@@ -41,13 +41,14 @@ def test_quantile_estimates_are_within_one_percent_of_their_rank(spark, data_dir
         values, n = sorted(groups.get_group(row[:3])), row.valued_facts
         assert len(values) == n
         for share, estimate in zip([0.05, 0.5, 0.95], row[4:]):
-            low, high = max(math.floor((share - 0.01) * n), 1), min(math.ceil((share + 0.01) * n), n)
-            assert values[low - 1] <= estimate <= values[high - 1]
+            low, high = math.floor((share - 0.01) * n), math.ceil((share + 0.01) * n)
+            assert values[max(low, 1) - 1] <= estimate <= values[min(high, n) - 1]
 
 
 def test_group_count_estimates_are_within_five_percent(spark, data_dir):
     facts = valued_facts(data_dir)
-    periods = pd.concat(facts.assign(label=p) for p in (facts.ano_mes, facts.ano.astype(str), "all"))
+    labels = (facts.ano_mes, facts.ano.astype(str), "all")
+    periods = pd.concat(facts.assign(label=label) for label in labels)
     exact = periods.groupby(["id_metrica", "label"]).id_grupo.agg(["size", "nunique"])
     estimates = indicators.approx_reporting_groups(spark, data_dir).collect()
     assert len(estimates) == len(exact)
@@ -158,7 +159,8 @@ def test_estimates_beat_the_monthly_mean_and_fill_every_null(spark, sample_dir):
     assert (rows.filled == rows.valor.astype(float).fillna(rows.estimate)).all()
     known = valued_facts(sample_dir).merge(rows[["id_fato", "estimate"]])
     monthly_mean = known.groupby("ano_mes").valor.transform("mean")
-    assert (known.estimate - known.valor).abs().sum() < 0.6 * (monthly_mean - known.valor).abs().sum()
+    error, mean_error = ((x - known.valor).abs().mean() for x in (known.estimate, monthly_mean))
+    assert error < 0.6 * mean_error
 
 
 def test_an_estimate_does_not_see_its_own_value(spark, awkward_dir):
@@ -226,7 +228,7 @@ def test_breaks_are_found_but_season_trend_slips_and_fraction_years_are_not(spar
 
     assert_same_rows(
         found.select("id_grupo", "ano_mes", F.col("shift") > 0),
-        [(g, month_label(n), step > 1) for g, steps in planted.items() for n, step in steps.items()],
+        [(g, month_label(n), step > 1) for g in planted for n, step in planted[g].items()],
     )
 
 
@@ -285,7 +287,9 @@ def test_planted_successions_are_linked_and_unrelated_exits_are_not(spark, tmp_p
     assert links.agg(F.min("confidence")).first()[0] > 0.8
 
 
-@pytest.mark.parametrize("query", [insights.series_break_detection, insights.group_succession_links])
+@pytest.mark.parametrize(
+    "query", [insights.series_break_detection, insights.group_succession_links]
+)
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_open_ended_models_cope_with_odd_and_empty_tables(spark, request, query, tables):
     result = query(spark, request.getfixturevalue(tables)).toPandas()

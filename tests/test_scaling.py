@@ -10,11 +10,12 @@ from fractions import Fraction
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart import execution
-from sheetmart.operators import components, files, keys, restatements
+from sheetmart.operators import components, files, keys, members, restatements
 from sheetmart.operators.order_statistics import exact_quantiles, places
 from sheetmart.plans import all_queries, revisions_sql
 from sheetmart.schema import FACTS, GROUPS
@@ -23,6 +24,8 @@ from sheetmart.sources.tables import read_star, read_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.datasets import RATE, number, observation, star_tables, write_tables
 
+FACT_SCAN = r"FileScan parquet.*fato_indicador\.parquet"
+
 
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was finally executed."""
@@ -32,8 +35,9 @@ def final_plan(result: DataFrame) -> str:
 
 
 @pytest.fixture
-def cramped(spark):
+def cramped(spark, monkeypatch):
     """A session to which the tests' tables are too large to broadcast and large enough to skew."""
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", -1)
     session = spark.newSession()
     for key, value in {
         "autoBroadcastJoinThreshold": "-1",
@@ -60,16 +64,27 @@ def cramped(spark):
         "indicator_rollup",
         "panel_completeness",
         "approx_dominant_groups",
-        "unused_dimension_members",
     ],
 )
 def test_reports_scan_the_facts_once_and_stay_in_the_jvm(spark, sample_dir, name):
     plan = final_plan(all_queries()[name](spark, sample_dir))
-    assert len(re.findall(r"FileScan parquet.*fato_indicador\.parquet", plan)) == 1
+    assert len(re.findall(FACT_SCAN, plan)) == 1
     assert "id_fato" not in plan
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_unused_members_of_all_dimensions_take_one_scan(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return execution.materialize(rows)
+
+    monkeypatch.setattr(members, "materialize", recording)
+    plans.append(final_plan(members.unused_members(read_star(spark, sample_dir))))
+    assert len(re.findall(FACT_SCAN, "\n".join(plans))) == 1
+
+
 def test_the_metric_filter_reaches_the_scan(spark, sample_dir):
     plan = final_plan(all_queries()["variation_report"](spark, sample_dir))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(id_metrica", plan)
@@ -86,7 +101,7 @@ def test_decisions_by_name_do_not_read_file_contents(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", ["target_coverage", "target_delivery_status", "refresh_diff"])
-def test_joins_are_by_equality_even_when_nothing_can_be_broadcast(spark, cramped, awkward_dir, name):
+def test_joins_are_by_equality_when_nothing_can_be_broadcast(spark, cramped, awkward_dir, name):
     query = all_queries()[name]
     shuffled = query(cramped, awkward_dir)
     assert not re.search("Broadcast|Cartesian", final_plan(shuffled))
@@ -122,11 +137,11 @@ def test_the_edges_of_a_hub_are_split(cramped):
     assert "skew=true" in final_plan(components._with_lowest(edges))
 
 
-@pytest.mark.parametrize("broadcast_limit", [execution.MAX_BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_limit", [execution.MAX_BROADCAST_BYTES, 0])
 def test_equal_rows_get_consecutive_ids_however_files_are_split(
     cramped, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", broadcast_limit)
     cramped.conf.set("parquet.block.size", "2048")
     cramped.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     rows = one_third_on_key_one(cramped, "value").drop("id")
@@ -136,11 +151,26 @@ def test_equal_rows_get_consecutive_ids_however_files_are_split(
     assert ("hashpartitioning" in final_plan(numbered)) == (broadcast_limit == 0)
 
 
+def test_ids_are_the_same_when_tasks_fail_half_way_and_are_retried(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    unordered = spark.range(5000, numPartitions=4).sortWithinPartitions(F.rand())
+    numbered, count = keys.with_serial_ids(unordered.mapInArrow(fail_at_first, "id long"), FACTS.id)
+    numbered.mapInArrow(fail_at_first, numbered.schema).write.parquet(f"{tmp_path}/facts")
+    written = spark.read.parquet(f"{tmp_path}/facts")
+    assert count == written.select("id").distinct().count() == 5000
+    assert_same_rows(written, numbered)
+
+
 def test_a_hot_figure_has_the_same_history_when_it_is_split(spark, tmp_path):
     draw = random.Random(5)
     rows = []
     for obs_id in range(1500):
-        values = observation(obs_id, f"G{draw.randrange(99) * (obs_id % 2)}", draw.choice([1, 1, None]))
+        group = f"G{draw.randrange(99)}" if obs_id % 2 else "HOT"
+        values = observation(obs_id, group, draw.choice([1, 1, None]))
         reported_at = datetime(2019, 2, 1) + timedelta(seconds=draw.randrange(0, 20_000, 20))
         rows.append((*values[:2], reported_at, *values[3:]))
     data_dir = write_tables(tmp_path, {"staged_observations": rows + rows[:99]})

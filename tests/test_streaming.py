@@ -21,7 +21,8 @@ from tests.workbooks import row, workbook, write_files
 
 
 def appended_facts(mart: Mart):
-    return with_labels(mart_load.streamed_facts(mart), mart.star()).select("obs_id", *LABELS, "valor")
+    facts = with_labels(mart_load.streamed_facts(mart), mart.star())
+    return facts.select("obs_id", *LABELS, "valor")
 
 
 # Per query: its input table, the function that starts its job and the one that reads its result.
@@ -136,7 +137,8 @@ def test_workbooks_are_ingested_from_real_folders_as_they_appear(spark, tmp_path
         files = read_site_folders(spark, f"{tmp_path}/sites", streaming=True)
         ingest.start_workbook_ingest(files, store).awaitTermination()
     assert_same_rows(ingest.ingested_observations(store).select("valor"), [(number(1.5),)])
-    assert_same_rows(ingest.quarantined_files(store).select("site", "reason"), [("b", "unreadable")])
+    quarantined = ingest.quarantined_files(store)
+    assert_same_rows(quarantined.select("site", "reason"), [("b", "unreadable")])
 
 
 def test_a_keyed_table_keeps_few_folders_and_loses_no_row(spark, tmp_path):

@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from sheetmart.mart.loading import full_load
-from sheetmart.mart.refresh import refresh, skipped_files
+from sheetmart.mart.refresh import refresh
 from sheetmart.mart.tables import Mart
 from sheetmart.operators import sheets, variation
 from sheetmart.operators.panel import group_means
@@ -17,6 +17,7 @@ from sheetmart.schema import GROUPS
 from sheetmart.settings import DEFAULTS
 from sheetmart.sources.folders import read_site_folders
 from sheetmart.sources.tables import read_star
+from sheetmart.sources.workbooks import recorded_skips
 from tests.comparing import assert_same_rows
 from tests.datasets import RATE, frame, number, observation, star_of, star_tables, write_tables
 from tests.workbooks import COVERED, markup, row, workbook, write_files
@@ -33,7 +34,7 @@ def test_a_dirty_sheet_in_a_real_folder_becomes_facts(spark, tmp_path):
         row("OI", RATE, "85,5", "-", 1, 9),
         row(COVERED, RATE, 5, 6, 1, 9),
         row(*header),
-        row("TIM ", RATE, percentage, None, 1, 9),
+        row("TIM\u00a0", RATE, percentage, None, 1, 9),
         row(" ", RATE, 1, 2, 1, 9),
         row("Footnote"),
     )
@@ -55,7 +56,7 @@ def test_a_dirty_sheet_in_a_real_folder_becomes_facts(spark, tmp_path):
     )
     assert (result.loaded, result.dropped) == (8, 0)
     assert_same_rows(
-        skipped_files(mart).select("file_name", "reason"),
+        recorded_skips(mart).select("file_name", "reason"),
         [("other.ods", "no_service"), ("SMP_broken.ods", "unreadable")],
     )
 
