@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sheetmart.functions.labels import strip_label
 from sheetmart.schema import VALUE_TYPE
 
 # A mean of doubles this much smaller than its terms is what is left of terms that cancel.
@@ -24,6 +25,17 @@ def parse_value(cell: Column) -> Column:
     return F.coalesce(F.when(castable, cell.try_cast(VALUE_TYPE)), F.when(vanishing, zero))
 
 
+def parse_local_value(cell: Column) -> Column:
+    """The number in text typed the Brazilian way, such as ``1.234,5``, ``1 234`` or ``85%``.
+
+    A percentage keeps its face value. Points only separate thousands before a decimal comma.
+    """
+    text = F.regexp_replace(strip_label(cell), r"\h?%\z", "")
+    is_grouped = text.rlike(r"\A[+-]?[0-9]{1,3}((\h[0-9]{3})+(,[0-9]+)?|(\.[0-9]{3})+,[0-9]+)\z")
+    digits = F.when(is_grouped, F.regexp_replace(text, r"[.\h]", "")).otherwise(text)
+    return parse_value(F.translate(digits, ",", "."))
+
+
 def mean_from(total: Column, count: Column) -> Column:
     """The mean as a double, from an exact decimal total; null if nothing was counted."""
     return F.try_divide(total.cast("double"), count)

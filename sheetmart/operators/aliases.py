@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetmart.execution import materialize, spread
 from sheetmart.functions.labels import fold_name
 from sheetmart.operators.components import connected_components
+from sheetmart.schema import FACTS, GROUPS, Star
 
 _USUAL_PATTERNS_PER_NAME = 40
 
@@ -35,6 +36,15 @@ def alias_clusters(groups: DataFrame, min_length: int = 8) -> DataFrame:
     )
 
 
+def with_aliases_merged(star: Star) -> Star:
+    """The star with every fact moved to the member that stands for its group's cluster."""
+    clusters = alias_clusters(star[GROUPS]).select("id_grupo", "cluster_id")
+    aliases = materialize(clusters.where("id_grupo <> cluster_id"))
+    moved = star[FACTS].join(aliases, "id_grupo", "left")
+    facts = moved.withColumn("id_grupo", F.coalesce("cluster_id", "id_grupo"))
+    return Star(lambda table: facts.select(*FACTS.columns) if table is FACTS else star[table])
+
+
 def _one_edit_links(spellings: DataFrame, min_length: int) -> DataFrame:
     """Edges that connect all spellings one edit apart, found without comparing any pair.
 

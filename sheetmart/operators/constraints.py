@@ -147,24 +147,27 @@ def with_fact_faults(pending: DataFrame, star: Star) -> DataFrame:
     return checked.select(*pending.columns, F.expr(f"array_compact(array({faults})) AS faults"))
 
 
-def count_violations(star: Star, table: Table) -> dict[str, int]:
-    """The constraints that one table breaks, each with its number of rows. It takes one scan."""
+def audit(star: Star, table: Table) -> DataFrame:
+    """A row per constraint of one table, with its number of ``violations``. It takes one scan."""
     rules = _column_rules(table) + (_FOREIGN_KEY_RULES if table is FACTS else [])
-    counts = {rule.name: f"count_if({rule.is_broken})" for rule in rules}
+    counts = {(rule.column, rule.violation): f"count_if({rule.is_broken})" for rule in rules}
+    rows = star[table]
     if isinstance(table, Dimension):
         for name in (table.id, table.key):
-            counts[f"{name} duplicate"] = f"count({name}) - count(DISTINCT {name})"
-        totals = star[table].selectExpr(*(f"{sql} AS `{name}`" for name, sql in counts.items()))
+            counts[name, "duplicate"] = f"count({name}) - count(DISTINCT {name})"
     else:
-        per_word = (
-            _with_members(star[table], star)
-            .groupBy(id_word(table.id))
-            .agg(_surplus_ids(), *(F.expr(f"{sql} AS `{name}`") for name, sql in counts.items()))
-        )
-        totals = per_word.selectExpr(
-            f"sum(surplus) AS `{table.id} duplicate`", *(f"sum(`{n}`) AS `{n}`" for n in counts)
-        )
-    return {name: rows for name, rows in totals.first().asDict().items() if rows}
+        per_word = [F.expr(f"{sql} AS count_{n}") for n, sql in enumerate(counts.values())]
+        rows = _with_members(rows, star).groupBy(id_word(table.id)).agg(_surplus_ids(), *per_word)
+        counts = {constraint: f"sum(count_{n})" for n, constraint in enumerate(counts)}
+        counts[table.id, "duplicate"] = "sum(surplus)"
+    findings = ", ".join(
+        f"'{column}', '{violation}', coalesce(counts[{n}], 0)"
+        for n, (column, violation) in enumerate(counts)
+    )
+    return rows.selectExpr(f"array({', '.join(counts.values())}) AS counts").selectExpr(
+        f"'{table.name}' AS table_name",
+        f"stack({len(counts)}, {findings}) AS (column_name, violation, violations)",
+    )
 
 
 def grain_violations(facts: DataFrame) -> DataFrame:

@@ -107,6 +107,23 @@ def baseline_revisions(observations: DataFrame) -> DataFrame:
     )
 
 
+def site_scores(observations: DataFrame) -> DataFrame:
+    """Per site: its deliveries and figures, and how many figures came late, changed or are null."""
+    first, current = F.min(_report()), F.max(_report())
+    figures = observations.groupBy(*FIGURE).agg(
+        F.count("*").alias("deliveries"),
+        is_overdue(first["reported_at"], "ano_mes").alias("overdue"),
+        (~first["valor"].eqNullSafe(current["valor"])).alias("restated"),
+        current["valor"].isNull().alias("null"),
+    )
+    return figures.groupBy("site").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("figures"),
+        *(F.count_if(flag).alias(f"{flag}_figures") for flag in ("overdue", "restated", "null")),
+        F.max("ano_mes").alias("latest_month"),
+    )
+
+
 def refresh_changes(star: Star, staged: DataFrame) -> DataFrame:
     """The label combinations whose stored and staged values differ as multisets.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetmart.execution import materialize, union_all
 from sheetmart.functions.labels import strip_label
 from sheetmart.functions.months import header_month, is_month_header, is_period_shaped
-from sheetmart.functions.numbers import exact_mean, parse_value
+from sheetmart.functions.numbers import exact_mean, parse_local_value, parse_value
 from sheetmart.operators import sheets
 from sheetmart.operators.sheets import FIRST_VALUE_POSITION, GROUP_POSITION, METRIC_POSITION
 from sheetmart.operators.variation import change_gaps
@@ -135,6 +135,13 @@ def unparsed_cells(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
+def recoverable_cells(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The observations that lose a number typed in local notation, with it as their ``valor``."""
+    lost = sheets.unpivot(sheet_rows, settings).where(F.isnotnull("raw_value") & F.isnull("valor"))
+    recovered = lost.withColumn("valor", parse_local_value(F.col("raw_value")))
+    return recovered.where(F.isnotnull("valor"))
+
+
 def stripped_labels(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw labels that stripping changes, with their rows and those of the label they join."""
     labels = (

@@ -1,6 +1,6 @@
 """The results of ``sheetmart.plans.insights`` in DuckDB SQL, without what a model has learned."""
 
-from sheetmart.plans.variation_sql import RATED
+from sheetmart.plans.variation_sql import CLUSTERS, RATED
 
 _MEANS = f"""
 WITH {RATED},
@@ -9,6 +9,12 @@ means AS (
   FROM rated WHERE valor IS NOT NULL GROUP BY ALL
 )"""
 
+GROUP_ALIAS_CLUSTERS = f"""
+WITH RECURSIVE {CLUSTERS}
+SELECT id_grupo, nome, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM dim_grupo_economico JOIN clusters USING (id_grupo)
+"""
+
 METRIC_CORRELATIONS = """
 WITH means AS (
   SELECT id_servico, id_grupo, id_tempo, id_metrica, avg(valor) AS mean

@@ -41,6 +41,35 @@ CHECK_FOREIGN_KEYS = " UNION ALL ".join(
     for dim in DIMENSIONS
 )
 
+_CONSTRAINTS = [
+    *(
+        (table, field.name, "missing", f"count(*) - count({field.name})")
+        for table in TABLES
+        for field in table.fields
+        if field.required
+    ),
+    *(
+        (dim, field.name, "too_long", f"count_if(length({field.name}) > {field.max_length})")
+        for dim in DIMENSIONS
+        for field in dim.fields
+        if field.max_length
+    ),
+    *((t, c, "duplicate", f"count({c}) - count(DISTINCT {c})") for t, c in _UNIQUE_COLUMNS),
+    *(
+        (FACTS, dim.id, "unknown", f"count_if({dim.id} NOT IN (SELECT {dim.id} FROM {dim.name}))")
+        for dim in DIMENSIONS
+    ),
+]
+
+CHECK_STORED_MART = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, '{column}' AS column_name, '{violation}' AS violation,
+           coalesce({count}, 0)::BIGINT AS violations
+    FROM {table.name}
+    """
+    for table, column, violation, count in _CONSTRAINTS
+)
+
 CHECK_FACT_GRAIN = """
 SELECT id_tempo, id_grupo, id_servico, id_metrica, count(*) AS facts,
        count(*) - count(valor) AS null_facts, count(DISTINCT valor) AS distinct_values,

@@ -28,3 +28,8 @@ def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = read_table(spark, data_dir, "staged_observations")
     of_metric = observations.where(F.col("metrica_nome") == DEFAULTS.report_metric)
     return restatements.baseline_revisions(of_metric)
+
+
+def site_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How punctual, stable and complete each site's figures are, to know whom to chase."""
+    return restatements.site_scores(read_table(spark, data_dir, "staged_observations"))

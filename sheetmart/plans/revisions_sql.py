@@ -66,3 +66,16 @@ SELECT ano_mes, count(mean) FILTER (is_first) AS groups_first,
        avg(mean) FILTER (NOT is_first) AS baseline_final
 FROM means GROUP BY ano_mes
 """
+
+SITE_SCORECARD = f"""
+WITH reports AS (
+  SELECT *, row_number() OVER w = 1 AS is_first, lead(obs_id) OVER w IS NULL AS is_last,
+         first_value(valor) OVER w AS first_valor
+  FROM staged_observations WINDOW w AS (PARTITION BY site, {LABELS} ORDER BY reported_at, obs_id)
+)
+SELECT site, count(*) AS deliveries, count(*) FILTER (is_first) AS figures,
+       count(*) FILTER (is_first AND {IS_OVERDUE}) AS overdue_figures,
+       count(*) FILTER (is_last AND valor IS DISTINCT FROM first_valor) AS restated_figures,
+       count(*) FILTER (is_last AND valor IS NULL) AS null_figures, max(ano_mes) AS latest_month
+FROM reports GROUP BY site
+"""

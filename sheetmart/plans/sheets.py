@@ -10,6 +10,8 @@ from sheetmart.operators.members import MEMBER, with_attributes
 from sheetmart.schema import LABELS
 from sheetmart.sources.tables import read_table
 
+_WITH_LINEAGE = ["file_name", "row_index", "col_index", *LABELS, "raw_value", "valor"]
+
 
 def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_rows")
@@ -28,8 +30,7 @@ def star_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpadded observations, each with the file, row, column and raw text that it came from."""
-    observations = sheets.unpivot(spread(_sheet_rows(spark, data_dir)))
-    return observations.select("file_name", "row_index", "col_index", *LABELS, "raw_value", "valor")
+    return sheets.unpivot(spread(_sheet_rows(spark, data_dir))).select(*_WITH_LINEAGE)
 
 
 def header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,12 @@ def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_audit.unparsed_cells(spread(_sheet_rows(spark, data_dir)))
 
 
+def recoverable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lost cells that are numbers with a decimal comma or percent sign, with their values."""
+    recovered = sheet_audit.recoverable_cells(spread(_sheet_rows(spark, data_dir)))
+    return recovered.select(*_WITH_LINEAGE)
+
+
 def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw labels that lose outer white space, and the member that each lands on."""
     return sheet_audit.stripped_labels(_sheet_rows(spark, data_dir))

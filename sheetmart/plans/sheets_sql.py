@@ -12,6 +12,11 @@ def _stripped(label: str) -> str:
     return f"regexp_replace({label}, '^{space}|{space}$', '', 'g')"
 
 
+def _number(text: str) -> str:
+    is_number = rf"regexp_full_match({text}, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')"
+    return f"if({is_number}, try_cast({text} AS DECIMAL(28, 12)), NULL)"
+
+
 _SHEETS = rf"""
 WITH judged AS (
   SELECT *, cells[1] IS NOT NULL AND cells[2] IS NOT NULL AS labelled,
@@ -50,9 +55,7 @@ roles AS (
 months AS (SELECT * FROM roles WHERE column_role = 'month'),
 service_months AS (SELECT DISTINCT service, header_text, is_date, ano_mes FROM months),
 unpadded AS (
-  SELECT *, cells[col_index + 1] AS raw_value,
-         CASE WHEN regexp_full_match(raw_value, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-              THEN try_cast(raw_value AS DECIMAL(28, 12)) END AS valor
+  SELECT *, cells[col_index + 1] AS raw_value, {_number("raw_value")} AS valor
   FROM kept JOIN months USING (file_name, service)
 ),
 padded AS (
@@ -118,6 +121,20 @@ SELECT service, raw_value, count(*) AS cell_count, count(DISTINCT file_name) AS
 FROM unpadded WHERE raw_value IS NOT NULL AND valor IS NULL GROUP BY ALL
 """
 
+RECOVERABLE_VALUES = rf"""{_SHEETS},
+typed AS (
+  SELECT *, regexp_replace(replace({_stripped("raw_value")}, chr(160), ' '), ' ?%$', '') AS bare,
+         if(regexp_full_match(bare, '[+-]?\d\d?\d?(( \d\d\d)+(,\d+)?|(\.\d\d\d)+,\d+)'),
+            translate(bare, ',. ', '.'), replace(bare, ',', '.')) AS plain
+  FROM unpadded WHERE valor IS NULL
+)
+SELECT * FROM (
+  SELECT file_name, row_index, col_index, ano_mes, grupo_economico, servico_sigla, metrica_nome,
+         raw_value, {_number("plain")} AS valor
+  FROM typed
+) WHERE valor IS NOT NULL
+"""
+
 LABEL_SPELLINGS = f"""{_SHEETS},
 spellings AS (
   SELECT 'group' AS label_kind, cells[1] AS raw_label, grupo_economico AS clean_label FROM kept

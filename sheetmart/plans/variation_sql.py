@@ -20,6 +20,28 @@ flat AS (
 # Common table expressions: ``flat``, and its rows of the report's metric as ``rated``.
 RATED = f"{FLAT}, rated AS (SELECT * FROM flat WHERE metrica_nome = {METRIC})"
 
+# Recursive common table expressions: every group with its ``cluster_id``, as ``clusters``.
+CLUSTERS = """
+folded AS (
+  SELECT id_grupo, regexp_replace(upper(strip_accents(nome)), '[^A-Z0-9]', '', 'g') AS name
+  FROM dim_grupo_economico
+),
+variants AS (
+  SELECT *, unnest([name[:n] || name[n + 2:] FOR n IN range(length(name) + 1)]) AS variant
+  FROM folded WHERE name <> ''
+),
+links AS (
+  SELECT DISTINCT a.id_grupo AS source, b.id_grupo AS target
+  FROM variants a JOIN variants b USING (variant)
+  WHERE levenshtein(a.name, b.name) <= if(least(length(a.name), length(b.name)) >= 8, 1, 0)
+),
+reached AS (
+  SELECT id_grupo, id_grupo AS other FROM folded
+  UNION
+  SELECT id_grupo, target FROM reached JOIN links ON source = other
+),
+clusters AS (SELECT id_grupo, min(other) AS cluster_id FROM reached GROUP BY id_grupo)"""
+
 
 def gaps_of(source: str, scope: str = "0", group: str = "grupo_economico") -> str:
     """Common table expressions ``means``, ``market`` and ``gaps`` over the rows of ``source``."""
@@ -82,6 +104,16 @@ SELECT ano_mes AS mes, column_no, grupo_economico,
 FROM cells LEFT JOIN gaps USING (ano_mes, grupo_economico)
 """
 
+VARIATION_REPORT_REPAIRED = f"""
+WITH {RATED},
+scaled AS (SELECT * REPLACE (valor * if(valor > 0 AND valor <= 1, 100, 1) AS valor) FROM rated),
+repaired AS (
+  SELECT *, quantile_disc(valor, 0.25) OVER peers AS q1, quantile_disc(valor, 0.75) OVER peers AS q3
+  FROM scaled WINDOW peers AS (PARTITION BY id_servico, id_tempo)
+  QUALIFY valor IS NULL OR valor BETWEEN q1 - 3 * (q3 - q1) AND q3 + 3 * (q3 - q1)
+), {report_of("repaired")}
+"""
+
 GROUP_MONTHLY_MEANS = f"""{_GAPS}
 SELECT ano_mes, grupo_economico, facts, valued_facts, group_mean FROM means
 """
@@ -94,6 +126,15 @@ GROUP_CHANGE_GAPS = f"""{_GAPS}
 SELECT ano_mes, grupo_economico, group_change, baseline_change, gap FROM gaps
 """
 
+COMPANY_CHANGE_GAPS = f"""
+WITH RECURSIVE {RATED}, {CLUSTERS},
+merged AS (
+  SELECT ano_mes, g.nome AS grupo_economico, valor
+  FROM rated JOIN clusters USING (id_grupo) JOIN dim_grupo_economico g ON g.id_grupo = cluster_id
+), {gaps_of("merged")}
+SELECT ano_mes, grupo_economico, group_change, baseline_change, gap FROM gaps
+"""
+
 VARIATION_YEAR_OVER_YEAR = f"""{_GAPS},
 paired AS (SELECT *, printf('%04d%s', ano_mes[1:4]::INT - 1, ano_mes[5:7]) AS year_ago FROM gaps)
 SELECT *, group_change - baseline_change AS gap FROM (

@@ -44,6 +44,13 @@ def test_parse_value_agrees_with_decimal_arithmetic(spark, texts):
     assert parsed == list(map(to_number, texts))
 
 
+def test_parse_local_value_reads_brazilian_notation(spark):
+    cases = {"85,5": 85.5, "-1.234.567,8": -1234567.8, "1 234": 1234, "85,5 %": 85.5, "4\u00a0": 4}
+    cases |= {"1.234": 1.234, "1,234.5": None, "12 34": None, "1.23,4": None, "%": None}
+    parsed = evaluate(spark, numbers.parse_local_value(F.col("text")), text=list(cases))
+    assert parsed == list(map(number, cases.values()))
+
+
 def test_strip_label_removes_exactly_what_python_does(spark):
     texts = [f"{edge}{edge}a{edge}b{edge}" for edge in map(chr, range(0x3100))] + ["", " \t", "a\n"]
     assert evaluate(spark, labels.strip_label("text"), text=texts) == [t.strip() for t in texts]

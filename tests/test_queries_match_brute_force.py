@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+from sheetmart.mart.refresh import refresh
+from sheetmart.mart.tables import Mart
 from sheetmart.plans import intake, loads, streams
 from sheetmart.plans.variation_sql import VARIATION_REPORT
+from sheetmart.sources.folders import read_site_folders
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql, stored_rows
 from tests.datasets import star_tables, write_tables
+from tests.workbooks import write_files
 
 
 def test_extract_workbooks(spark, data_dir):
@@ -38,6 +42,17 @@ def test_workbooks_to_mart(spark, data_dir):
     assert sorted(facts["id_fato"].to_pylist()) == list(range(1, len(facts) + 1))
 
 
+def test_real_folders_give_the_same_facts_as_their_file_table(spark, sample_dir, tmp_path):
+    entries = stored_rows(sample_dir, "workbook_files")
+    paths = {"sites/{site}/{folder}/{file_name}".format(**row): row["content"] for row in entries}
+    write_files(tmp_path, paths)
+    fetched = {row["site"] for row in entries if row["folder"] == "download" and row["fetch_ok"]}
+    failed = {row["site"] for row in entries} - fetched
+    mart = Mart(spark, f"{tmp_path}/mart")
+    refresh(mart, read_site_folders(spark, f"{tmp_path}/sites", failed))
+    assert_same_rows(mart.labelled_facts().drop("id_fato"), brute_force.refreshed_facts(sample_dir))
+
+
 def test_workbooks_to_report(spark, data_dir, tmp_path):
     loaded = write_tables(tmp_path, star_tables(brute_force.refreshed_facts(data_dir)))
     assert_same_rows(loads.workbooks_to_report(spark, data_dir), run_sql(VARIATION_REPORT, loaded))
