@@ -137,7 +137,8 @@ def _replicate(args: Namespace) -> None:
     mart = _stored_mart(args)
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     properties = {key: value for key, value in login.items() if value} | dict(args.option)
-    replicate(mart.star(), Database(mart.spark, args.url, properties, args.connections))
+    database = Database(mart.spark, args.url, properties, args.connections, dict(args.rename))
+    replicate(mart.star(), database)
 
 
 def _compact(args: Namespace) -> None:
@@ -223,6 +224,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("url", help="JDBC URL")
     sub.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
     sub.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+    sub.add_argument("--rename", nargs=2, action="append", default=[], metavar=("TABLE", "AS"))
     sub.add_argument("--connections", type=int, default=8)
 
     command(_compact, on_mart)

@@ -23,7 +23,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmart.execution import materialize, union_all
+from sheetmart.execution import broadcast_if_small, materialize, spread, union_all
 from sheetmart.functions.months import month_number, month_text
 from sheetmart.functions.numbers import array_median
 from sheetmart.models.breaks import SERIES, level_shifts, market_adjusted
@@ -59,7 +59,8 @@ def succession_links(star: Star) -> DataFrame:
     stopped = series.where(has_stopped)
 
     profiles = union_all([_departures(stopped), _gains(series, level_shifts(adjusted))])
-    profiles = materialize(profiles.join(_metric_scales(series), "id_metrica"))
+    scales = broadcast_if_small(materialize(_metric_scales(series)))
+    profiles = materialize(profiles.join(scales, "id_metrica"))
     by_levels = _with_confidence(materialize(_best_matches(_candidates(profiles), profiles)))
     links = union_all([_respellings(series, stopped, star[GROUPS]), by_levels])
 
@@ -178,7 +179,8 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     prefix = Window.partitionBy(*_PROFILE, "trial").orderBy(F.desc(priority * F.col("spread")))
     departs = F.col("kind") == "stopped"
     return (
-        profiles.withColumn("trial", F.explode(F.lit(list(range(_SIGNATURE_TRIALS)))))
+        spread(profiles, growth=_SIGNATURE_TRIALS)
+        .withColumn("trial", F.explode(F.lit(list(range(_SIGNATURE_TRIALS)))))
         .withColumn("signature", F.bit_xor(cell).over(prefix))
         .groupBy(*_SEARCH, "trial", "signature")
         .agg(

@@ -65,13 +65,15 @@ class TableStore:
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
 
-    def stage_appends(self, additions: Mapping[str, DataFrame]) -> Changes:
-        """Write further rows for several tables, side by side."""
-
-        def append(table: str) -> tuple[str, list[str]]:
-            return table, [*self.folders(table), self.stage(table, additions[table])]
+    def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Stage rows for several tables side by side, and return each one's new folder."""
+        folders = concurrently(self.spark, lambda table: self.stage(table, tables[table]), tables)
+        return dict(zip(tables, folders))
 
-        return dict(concurrently(self.spark, append, additions))
+    def stage_appends(self, additions: Mapping[str, DataFrame]) -> Changes:
+        """Stage further rows for several tables."""
+        staged = self.stage_all(additions)
+        return {table: [*self.folders(table), folder] for table, folder in staged.items()}
 
     def stage_partitions(self, table: str, rows: DataFrame, partition: Column) -> list[str]:
         """Write a folder per value of ``partition``, so that each can be replaced on its own.
