@@ -38,7 +38,7 @@ def append_batches(mart: Mart, pending: DataFrame) -> None:
         )
         rejected = verdicts.where(~F.col("accepted"))
         additions = {
-            FACTS.name: checked.join(rejected, "batch_id", "left_anti").select(*FACTS.columns),
+            FACTS.name: FACTS.conform(checked.join(rejected, "batch_id", "left_anti")),
             QUARANTINE: checked.join(rejected, "batch_id", "left_semi"),
             BATCH_LOG: verdicts,
         }

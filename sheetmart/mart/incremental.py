@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.execution import materialize, scratch_scope
-from sheetmart.mart.loading import LoadResult, add_members, keyed, numbered_facts
+from sheetmart.mart.loading import LoadResult, add_members, numbered_facts
 from sheetmart.mart.tables import LAST_FACT_ID, Mart
-from sheetmart.operators.keys import loadable
+from sheetmart.operators.keys import keyed, loadable
 from sheetmart.operators.members import incoming_members
 from sheetmart.operators.restatements import current_reports
 from sheetmart.schema import FACTS, GRAIN, MONTHS, SERVICES

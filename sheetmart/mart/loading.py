@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.execution import scratch_scope, union_all
 from sheetmart.mart.tables import LAST_FACT_ID, Mart
-from sheetmart.operators.keys import with_ids, with_serial_ids
+from sheetmart.operators.keys import keyed, with_serial_ids
 from sheetmart.operators.members import (
     MEMBER,
     absent_members,
@@ -20,7 +20,7 @@ from sheetmart.operators.members import (
     stored_members,
     with_attributes,
 )
-from sheetmart.schema import DIMENSIONS, FACTS, GRAIN, METRICS, Star
+from sheetmart.schema import DIMENSIONS, FACTS, GRAIN, METRICS, VALUE_TYPE
 from sheetmart.sources.store import Changes
 
 log = logging.getLogger(__name__)
@@ -81,25 +81,37 @@ def add_members(mart: Mart, members: DataFrame) -> dict[str, int]:
     return added
 
 
-def keyed(observations: DataFrame, star: Star) -> DataFrame:
-    """The observations whose four labels all have members, with those members' ids."""
-    return with_ids(observations, star).where(~F.col("is_orphan"))
-
-
 def numbered_facts(rows: DataFrame, after: int, *lineage: str) -> tuple[DataFrame, int]:
     """Keyed rows as facts with ids from ``after + 1``, and their count.
 
     Each file is sorted by metric, so that a report on one metric can skip most of its pages.
     """
-    values = rows.select(*GRAIN, "valor", *lineage).sortWithinPartitions(METRICS.id)
-    return with_serial_ids(values, FACTS.id, after)
+    values = rows.select(*GRAIN, F.col("valor").cast(VALUE_TYPE), *lineage)
+    return with_serial_ids(values.sortWithinPartitions(METRICS.id), FACTS.id, after)
 
 
-def full_load(
+def replace_facts(
     mart: Mart,
-    observations: DataFrame,
-    members: DataFrame | None = None,
+    facts: DataFrame,
+    count: int,
     before_publish: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Check and publish facts numbered 1 to ``count`` in place of the stored ones.
+
+    Without any new fact, the stored ones stay.
+    """
+    if not count:
+        log.warning("nothing is loadable; the stored facts stay")
+        return
+    changes = {FACTS.name: [mart.stage(FACTS.name, facts.select(FACTS.columns))]}
+    if before_publish:
+        before_publish(mart.star(changes)[FACTS])
+    mart.check(changes)
+    mart.publish(changes, {LAST_FACT_ID: count})
+
+
+def full_load(
+    mart: Mart, observations: DataFrame, before_publish: Callable[[DataFrame], None] | None = None
 ) -> LoadResult:
     """Replace all facts by the observations, all or nothing, with ids from 1.
 
@@ -108,21 +120,11 @@ def full_load(
 
     Args:
         observations: The four labels and ``valor``. Repeats and null values all become facts.
-        members: Their members, if known already; otherwise a scan finds them.
         before_publish: Called with the new facts while readers still see the old ones. It can
             raise to stop the load, which can then simply be run again.
     """
-    if members is None:
-        members = incoming_members(observations, mart.settings)
-    added = add_members(mart, members)
+    added = add_members(mart, incoming_members(observations, mart.settings))
     with scratch_scope(mart.spark):
         facts, loaded = numbered_facts(keyed(observations, mart.star()), 0)
-        if loaded:
-            changes = {FACTS.name: [mart.stage(FACTS.name, facts)]}
-            if before_publish:
-                before_publish(mart.star(changes)[FACTS])
-            mart.check(changes)
-            mart.publish(changes, {LAST_FACT_ID: loaded})
-        else:
-            log.warning("nothing is loadable; the stored facts stay")
+        replace_facts(mart, facts, loaded, before_publish)
     return LoadResult(added, loaded, observations.count() - loaded).logged()

@@ -5,12 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sheetmart.execution import scratch_scope
-from sheetmart.mart.loading import LoadResult, full_load
+from sheetmart.execution import concurrently, scratch_scope, union_all
+from sheetmart.mart.loading import LoadResult, add_members, replace_facts
 from sheetmart.mart.tables import Mart
 from sheetmart.operators.files import in_chosen_folders
-from sheetmart.operators.sheets import transform
+from sheetmart.operators.keys import keyed, with_serial_ids
+from sheetmart.operators.sheets import Delivery, transform
+from sheetmart.schema import FACTS, GROUPS, METRICS, MONTHS, SERVICES, Star
 from sheetmart.sources import workbooks
 
 log = logging.getLogger(__name__)
@@ -27,7 +30,33 @@ def refresh(mart: Mart, files: DataFrame) -> LoadResult:
     with scratch_scope(mart.spark):
         decoded = workbooks.extract(in_chosen_folders(files), mart, settings)
         delivery = transform(workbooks.sheet_rows(decoded, settings), settings)
-        if not delivery.services:
+        if not delivery.size:
             log.warning("the workbooks hold no observations; the mart stays as it is")
             return LoadResult()
-        return full_load(mart, delivery.observations, delivery.members)
+        added = add_members(mart, delivery.members)
+        facts, loaded = _numbered_facts(delivery, mart.star())
+        replace_facts(mart, facts, loaded)
+    return LoadResult(added, loaded, delivery.size - loaded).logged()
+
+
+def _numbered_facts(delivery: Delivery, star: Star) -> tuple[DataFrame, int]:
+    """The delivery's loadable facts with ids from 1, and their count.
+
+    Padding multiplies the rows by a hundred or more. So they are keyed, numbered and sorted while
+    still wide, each taking a block of ids, and the facts are written once and never shuffled.
+    """
+    row_dimensions = [GROUPS, SERVICES, METRICS]
+    wide = keyed(delivery.rows, star, row_dimensions).select(
+        "service", "months", "cells", *(dimension.id for dimension in row_dimensions)
+    )
+    by_service = concurrently(
+        wide.sparkSession,
+        lambda service: with_serial_ids(wide.where(F.col("service") == service), "row_no"),
+        delivery.widths,
+    )
+    blocks, count = [], 0
+    for (rows, row_count), width in zip(by_service, delivery.widths.values()):
+        blocks.append(rows.withColumn("first_id", count + (F.col("row_no") - 1) * width + 1))
+        count += row_count * width
+    facts = keyed(delivery.padded(union_all(blocks), sort_by=METRICS.id), star, [MONTHS])
+    return facts.withColumn(FACTS.id, F.col("first_id") + F.col("position")), count

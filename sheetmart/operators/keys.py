@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.execution import broadcast_if_small, materialize
-from sheetmart.schema import DIMENSIONS, GRAIN, GROUPS, METRICS, SERVICES, Dimension, Star
+from sheetmart.schema import DIMENSIONS, GROUPS, METRICS, SERVICES, Dimension, Star
 from sheetmart.settings import DEFAULTS, Settings
 
 
@@ -23,14 +23,23 @@ def lookup_table(star: Star, dimension: Dimension) -> DataFrame:
     return star[dimension] if dimension is GROUPS else broadcast_if_small(star[dimension])
 
 
-def with_ids(observations: DataFrame, star: Star) -> DataFrame:
-    """Add the four dimension ids, null for a label without a member, and ``is_orphan``."""
-    for dimension in DIMENSIONS:
+def with_ids(
+    observations: DataFrame, star: Star, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
+    """Add the ids of these dimensions, null for a label without a member, and ``is_orphan``."""
+    for dimension in dimensions:
         observations = observations.join(_key_map(star, dimension), dimension.label, "left")
-    is_orphan = F.expr(" OR ".join(f"{name} IS NULL" for name in GRAIN))
+    is_orphan = F.expr(" OR ".join(f"{dimension.id} IS NULL" for dimension in dimensions))
     return observations.withColumn("is_orphan", is_orphan)
 
 
+def keyed(
+    observations: DataFrame, star: Star, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> DataFrame:
+    """The observations whose labels have members in these dimensions, with those members' ids."""
+    return with_ids(observations, star, dimensions).where("NOT is_orphan").drop("is_orphan")
+
+
 def with_labels(
     rows: DataFrame, star: Star, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:

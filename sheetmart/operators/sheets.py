@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.execution import broadcast_if_small, materialize, spread, union_all
+from sheetmart.execution import broadcast_if_small, materialize, union_all
 from sheetmart.functions.labels import strip_label
 from sheetmart.functions.months import header_month, is_month_header, month_of_year, year_of
 from sheetmart.functions.numbers import parse_value
@@ -24,7 +24,7 @@ from sheetmart.settings import DEFAULTS, Settings
 log = logging.getLogger(__name__)
 
 GROUP_POSITION, METRIC_POSITION, FIRST_VALUE_POSITION = 0, 1, 2
-_USUAL_MONTHS_PER_FILE = 12
+_OBSERVATIONS_PER_TASK = 20_000_000
 
 
 def group_cell() -> Column:
@@ -138,21 +138,50 @@ def is_skipped_service() -> Column:
 
 @dataclass(frozen=True)
 class Delivery:
-    """What the transform stage hands to the load stage. Both frames can be empty.
+    """What the transform stage hands to the load stage. If it yields nothing, all of it is empty.
 
     Attributes:
-        observations: The facts by natural key: ``ano``, ``mes``, the four labels and ``valor``.
+        rows: The cleaned data rows, still wide.
+        layouts: The ``service_layouts`` of the services that have observations.
         members: The four unkeyed dimensions: ``dim_name``, ``natural_key`` and the number of
             ``observations`` that carry the member.
-        services: The services that have observations.
+        widths: For each of those services, the number of observations per data row.
+        size: The number of observations.
         skipped_services: Services that have files, but no data row or no month header.
     """
 
-    observations: DataFrame
+    rows: DataFrame
+    layouts: DataFrame
     members: DataFrame
-    services: list[str]
+    widths: dict[str, int]
+    size: int
     skipped_services: list[str]
 
+    @property
+    def observations(self) -> DataFrame:
+        """The facts by natural key: ``ano``, ``mes``, the four labels and ``valor``."""
+        return self.padded(self.rows).select(
+            year_of("ano_mes").alias("ano"), month_of_year("ano_mes").alias("mes"), *LABELS, "valor"
+        )
+
+    def padded(self, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
+        """Each of these data rows once per month header of its service.
+
+        Adds the header's ``position`` among them, ``ano_mes`` and ``valor``. Work that needs only
+        the labels is far cheaper before this step than after it.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(max(cores, self.size // _OBSERVATIONS_PER_TASK))
+        if sort_by:
+            rows = rows.sortWithinPartitions(sort_by)
+        cell = F.get("cells", F.array_position("months", F.col("month_header")).cast("int") - 1)
+        return (
+            with_layout(rows, self.layouts)
+            .select("*", F.posexplode("month_headers").alias("position", "month_header"))
+            .withColumns({"ano_mes": header_month("month_header"), "cell": cell})
+            .withColumn("valor", parse_value(F.col("cell")))
+        )
+
 
 def transform(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
     """Clean the rows, align each service's files by header and unpivot them.
@@ -161,33 +190,16 @@ def transform(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Delivery:
     with a null value where its own file lacks the header. Use ``unpivot`` to do without.
     """
     layouts = service_layouts(sheet_rows, settings)
-    months_per_row = F.when(is_skipped_service(), 0).otherwise(F.size("month_headers"))
-    widths = dict(layouts.select("service", months_per_row).collect())
-    skipped = sorted(service for service, width in widths.items() if not width)
-    delivered = sorted(widths.keys() - skipped)
+    services = layouts.select("service", "kept_rows", F.size("month_headers")).collect()
+    widths = {service: width for service, kept, width in sorted(services) if kept and width}
+    size = sum(kept * width for _, kept, width in services)
+    skipped = sorted(service for service, _, _ in services if service not in widths)
     if skipped:
         log.warning("skipping services without data rows or month headers: %s", skipped)
 
-    usable = layouts.where(~is_skipped_service())
-    growth = max(widths.values(), default=0) / _USUAL_MONTHS_PER_FILE
-    observations = _padded(clean_rows(spread(sheet_rows, growth), settings), usable)
-    members = _members(clean_rows(sheet_rows, settings), usable, settings)
-    return Delivery(observations, members if delivered else members.limit(0), delivered, skipped)
-
-
-def _padded(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    cell = F.get("cells", F.array_position("months", F.col("month_header")).cast("int") - 1)
-    return (
-        with_layout(rows, layouts)
-        .withColumn("month_header", F.explode("month_headers"))
-        .withColumns({"ano_mes": header_month("month_header"), "cell": cell})
-        .select(
-            year_of("ano_mes").alias("ano"),
-            month_of_year("ano_mes").alias("mes"),
-            *LABELS,
-            parse_value(F.col("cell")).alias("valor"),
-        )
-    )
+    rows, usable = clean_rows(sheet_rows, settings), layouts.where(~is_skipped_service())
+    members = _members(rows, usable, settings).where(F.lit(size > 0))
+    return Delivery(rows, usable, members, widths, size, skipped)
 
 
 def _members(rows: DataFrame, layouts: DataFrame, settings: Settings) -> DataFrame:

@@ -43,6 +43,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly this table's columns and types."""
+        return rows.selectExpr(*(f"CAST({field.name} AS {field.type})" for field in self.fields))
+
 
 @dataclass(frozen=True)
 class Dimension(Table):

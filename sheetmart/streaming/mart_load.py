@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetmart.mart.loading import keyed, numbered_facts, stage_members
+from sheetmart.mart.loading import numbered_facts, stage_members
 from sheetmart.mart.tables import LAST_FACT_ID, Mart
-from sheetmart.operators.keys import with_obstacle
+from sheetmart.operators.keys import keyed, with_obstacle
 from sheetmart.operators.members import incoming_members
 from sheetmart.schema import FACTS
 from sheetmart.sources.store import Marks

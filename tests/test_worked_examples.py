@@ -90,7 +90,7 @@ def test_nothing_is_delivered_if_every_service_is_skipped(spark):
         ("b.ods", "SMP", 9, ["G", "M", "2019-01"], [False] * 3, [None, RATE, "1"]),
     ]
     delivery = sheets.transform(frame(spark, "sheet_rows", rows))
-    assert (delivery.services, delivery.skipped_services) == ([], ["SCM", "SMP"])
+    assert (delivery.size, delivery.skipped_services) == (0, ["SCM", "SMP"])
     assert delivery.observations.isEmpty() and delivery.members.isEmpty()
 
 
