@@ -78,6 +78,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     This cuts the lineage in a way that outlives any executor. It also serves summaries that are
     joined back to their detail rows: Spark sees their true size and broadcasts them only if they
     are small, and otherwise both sides are plain shuffles, in which it can split a hot key.
+
+    ``reader`` is the session to go on in. That of a stateful stream has no adaptive execution.
     """
     path = f"{work_folder(rows.sparkSession, 'rows')}/data"
     rows.write.parquet(path)

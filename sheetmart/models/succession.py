@@ -240,12 +240,16 @@ def _best_matches(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _with_confidence(matches: DataFrame) -> DataFrame:
-    """The real matches, with one minus the decoys' share among those as strong or stronger."""
+    """The real matches, with one minus the lowest false discovery rate at which they are found."""
     graded = matches.withColumn("grade", F.floor("evidence"))
-    as_strong = Window.orderBy(F.desc("grade"))
+    as_strong, as_weak = Window.orderBy(F.desc("grade")), Window.orderBy("grade")
     decoys, real = (F.sum(F.count_if(F.col("is_decoy") == kind)) for kind in (True, False))
-    chance = F.try_divide(decoys.over(as_strong), real.over(as_strong))
-    grades = graded.groupBy("grade").agg(F.greatest(1 - chance, F.lit(0.0)).alias("confidence"))
+    false_share = F.try_divide(decoys.over(as_strong) + 1, real.over(as_strong))
+    grades = (
+        graded.groupBy("grade")
+        .agg(F.least(false_share, F.lit(1.0)).alias("false_share"))
+        .select("grade", (1 - F.min("false_share").over(as_weak)).alias("confidence"))
+    )
     return graded.where(~F.col("is_decoy")).join(grades, "grade").drop("grade", "is_decoy")
 
 

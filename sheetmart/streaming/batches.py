@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetmart.execution import materialize, scratch_scope
+from sheetmart.execution import scratch_scope
 from sheetmart.sources.store import Changes, Marks, TableStore
 
 
@@ -22,9 +22,9 @@ def start_job(
 ) -> StreamingQuery:
     """Start a stream that hands each batch to ``apply(rows, marks)`` until it has been published.
 
-    ``apply`` publishes ``marks`` together with its changes. They record the batch, so one that
-    Spark replays after a stop is recognised and changes nothing. The stream's checkpoint lies in
-    the store: starting the job on the same store again resumes it.
+    ``apply`` reads the rows once and publishes ``marks`` together with its changes. They record
+    the batch, so one that Spark replays after a stop is recognised and changes nothing. The
+    stream's checkpoint lies in the store: starting the job on the same store again resumes it.
 
     Without ``interval``, such as ``"5 minutes"``, the job ends when it has caught up.
     """
@@ -38,7 +38,7 @@ def start_job(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(store.spark):
-            apply(materialize(batch, reader=store.spark), {name: batch_id})
+            apply(batch, {name: batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetmart.execution import materialize
 from sheetmart.operators.sheets import unpivot
 from sheetmart.schema import VALUE_TYPE
 from sheetmart.settings import DEFAULTS, Settings
@@ -29,7 +30,8 @@ def start_workbook_ingest(
     """Append each arriving workbook's observations, unpadded, and quarantine the other files."""
     columns = ingested_observations(store).columns
 
-    def apply(decoded: DataFrame, marks: Marks) -> None:
+    def apply(batch: DataFrame, marks: Marks) -> None:
+        decoded = materialize(batch, reader=store.spark)
         observations = unpivot(workbooks.sheet_rows(decoded, settings), settings)
         additions = {
             OBSERVATIONS: observations.select(*columns),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetmart.execution import materialize
 from sheetmart.mart.loading import numbered_facts, stage_members
 from sheetmart.mart.tables import LAST_FACT_ID, Mart
 from sheetmart.operators.keys import keyed, with_obstacle
@@ -28,7 +29,7 @@ def start_mart_load(
     """
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        judged = with_obstacle(batch, mart.star(), mart.settings)
+        judged = with_obstacle(materialize(batch, reader=mart.spark), mart.star(), mart.settings)
         usable = judged.where(F.isnull("obstacle"))
         changes, _ = stage_members(mart, incoming_members(usable, mart.settings))
         last_id = mart.last_fact_id()

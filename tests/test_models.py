@@ -19,7 +19,7 @@ from sheetmart.operators.aliases import alias_clusters
 from sheetmart.operators.components import connected_components
 from sheetmart.operators.panel import group_means, metric_facts, with_months
 from sheetmart.plans import indicators, insights, insights_sql
-from sheetmart.schema import FACTS, GROUPS
+from sheetmart.schema import FACTS, GROUPS, Star
 from sheetmart.sources.tables import read_star
 from tests.comparing import assert_same_rows, run_sql, stored_rows
 from tests.datasets import RATE, frame, month_label, star_of, star_tables, write_tables
@@ -287,6 +287,27 @@ def test_planted_successions_are_linked_and_unrelated_exits_are_not(spark, tmp_p
     assert links.agg(F.min("confidence")).first()[0] > 0.8
 
 
+def test_sample_groups_that_are_renamed_half_way_are_linked_again(spark, sample_dir):
+    star, facts = read_star(spark, sample_dir), valued_facts(sample_dir)
+    months = facts.groupby("id_grupo").ano_mes.nunique()
+    renamed = months[months >= 56].index.tolist()[::3]
+    later_months = facts[facts.ano_mes >= "2017-08"].id_tempo.unique().tolist()
+    is_renamed, is_later = F.col("id_grupo").isin(renamed), F.col("id_tempo").isin(later_months)
+    new_id = -F.col("id_grupo")
+    changed = {
+        FACTS: star[FACTS].withColumn(
+            "id_grupo", F.when(is_renamed & is_later, new_id).otherwise(F.col("id_grupo"))
+        ),
+        GROUPS: star[GROUPS].union(star[GROUPS].where(is_renamed).select(new_id, F.md5("nome"))),
+    }
+
+    links = succession_links(Star(lambda table: changed.get(table, star[table])))
+
+    found = links.where("kind <> 'respelled'").collect()
+    assert all(link.successor_id == -link.predecessor_id for link in found)
+    assert len(found) >= 0.7 * len(renamed)
+
+
 @pytest.mark.parametrize(
     "query", [insights.series_break_detection, insights.group_succession_links]
 )
