@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.execution import broadcast_if_small, materialize
-from sheetmart.schema import DIMENSIONS, GROUPS, METRICS, SERVICES, Dimension, Star
+from sheetmart.schema import DIMENSIONS, GROUPS, LABELS, METRICS, SERVICES, Dimension, Star
 from sheetmart.settings import DEFAULTS, Settings
 
 
@@ -63,7 +63,8 @@ def with_obstacle(observations: DataFrame, star: Star, settings: Settings = DEFA
     service = F.col(SERVICES.label)
     is_known = service.isin(settings.service_codes) | F.isnotnull("stored_service")
     obstacle = (
-        F.when(F.length(GROUPS.label) > GROUPS.max_key_length, "group_too_long")
+        F.when(F.expr(" OR ".join(f"{label} IS NULL" for label in LABELS)), "missing_label")
+        .when(F.length(GROUPS.label) > GROUPS.max_key_length, "group_too_long")
         .when(F.length(METRICS.label) > METRICS.max_key_length, "metric_too_long")
         .when(~is_known, "unknown_service")
     )

@@ -94,13 +94,14 @@ def deliver(spark, tmp_path):
 def test_late_repeats_add_no_fact_and_unloadable_rows_are_quarantined(spark, tmp_path, deliver):
     mart = Mart(spark, f"{tmp_path}/mart")
     first, stray = observation(7, "OI", 1), observation(8, "GHOST", 2, service="XYZ")
-    for rows in ([first, first, stray], [first, stray], [first, observation(3, "ALGAR", None)]):
+    nameless, late = observation(9, None, 3), observation(3, "ALGAR", None)
+    for rows in ([first, first, stray], [first, stray, nameless], [first, late]):
         mart_load.start_mart_load(deliver(*rows), mart).awaitTermination()
 
     facts = mart.reopened().star()[FACTS].select("id_fato", "id_grupo", "valor")
     assert_same_rows(facts, [(1, 1, number(1)), (2, 2, None)])
     quarantined = mart_load.quarantined_observations(mart).select("obs_id", "obstacle")
-    assert_same_rows(quarantined, [(8, "unknown_service")])
+    assert_same_rows(quarantined, [(8, "unknown_service"), (9, "missing_label")])
 
 
 def test_late_data_revises_the_published_report(spark, tmp_path, deliver):
