@@ -47,6 +47,13 @@ class FileSystem:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def make_empty_folder(self, path: str) -> str:
+        """Provide a folder and return its absolute path. One with entries is an error."""
+        if self.names(path):
+            raise FileExistsError(path)
+        self._fs.mkdirs(self._path(path))
+        return self.absolute(path)
+
     def make_temporary_folder(self, path: str) -> None:
         """Make a new folder that goes when the application ends. An existing one is an error."""
         folder = self._path(path)
