@@ -6,10 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmart.execution import work_folder
 from sheetmart.llm.decontamination import find_contamination
 from sheetmart.llm.language import identify_languages, learn_dictionaries
+from sheetmart.llm.language_model import score_documents, train_model
+from sheetmart.llm.near_duplicates import find_near_duplicates
 from sheetmart.llm.packing import pack_documents
 from sheetmart.llm.quality import BASE_POLICY, MEASUREMENTS, apply_policy, build_ledger
+from sheetmart.llm.style_tree import extract_main_text
 from sheetmart.llm.tables import read_benchmark, read_documents, read_pages
 from sheetmart.llm.tokens import count_tokens, tokenizer_path
 from sheetmart.llm.url_rules import ALLOW, BLOCK, judge_urls
@@ -31,13 +35,30 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, spark.createDataFrame(rules)).drop("url")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies among training sequences of 4,096 tokens."""
-    return piece_layout(pack_documents(read_documents(spark, data_dir), tokenizer_path()))
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a trigram model that hasn't seen a tenth of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
+    model = train_model(docs.where(~held_out), work_folder(spark, "ngrams"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what its site puts around it."""
+    texts = extract_main_text(read_pages(spark, data_dir))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
-def piece_layout(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among training sequences of 4,096 tokens."""
+    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -55,6 +76,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a five-word shingle similarity of 0.75."""
+    return find_near_duplicates(read_documents(spark, data_dir))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds ``TOKEN_LIMIT``."""
     counted = count_tokens(read_documents(spark, data_dir), tokenizer_path())
