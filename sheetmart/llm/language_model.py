@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from math import ceil
+from math import ceil, floor, log10
 from typing import TypeVar
 
 import numpy as np
@@ -87,8 +87,9 @@ def train_model(
     """Count every n-gram of every whole ``text``, and write the model to a new shared ``folder``.
 
     Tokens are the words, with A to Z in lower case, and one end mark per text. ``discounts`` are
-    those of bigrams, trigrams and so on, which sets the order. Weights are rounded to multiples of
-    ``log_step``. ``shard_ngrams`` and ``common_words`` shape the files and change no score.
+    those of bigrams, trigrams and so on, which sets the order. Weights are rounded down to
+    multiples of ``log_step``, so no text gets more than its probability. ``shard_ngrams`` and
+    ``common_words`` shape the files and change no score.
 
     A null or empty text gives just its end mark, and repeated rows count each time. Without any
     row all tokens are unknown and have probability 1. Other columns are ignored.
@@ -287,7 +288,7 @@ def _estimate(
 
 
 def _quantised(ratio: Column, model: NgramModel) -> Column:
-    return F.rint(F.log10(ratio) / model.log_step).cast("int")
+    return F.floor(F.log10(ratio) / model.log_step).cast("int")
 
 
 def _entries(level: DataFrame, length: int) -> DataFrame:
@@ -347,6 +348,7 @@ def _route_windows(texts: DataFrame, model: NgramModel) -> DataFrame:
 
 def _look_up(packets: DataFrame, model: NgramModel) -> DataFrame:
     """What each packet adds to its text. A window counts for the word that it starts with."""
+    unknown_weight = floor(log10(_word_probability(0, model)) / model.log_step)
 
     def answer(rows: pa.RecordBatch, trie: NgramTrie, common: NgramTrie) -> Columns:
         windows, offsets = unpack_windows(rows["windows"], model.order)
@@ -356,7 +358,7 @@ def _look_up(packets: DataFrame, model: NgramModel) -> DataFrame:
             "n_texts": ~is_token,
             "n_tokens": is_token,
             "n_known": is_token & (counts > 0),
-            "weight": weights,
+            "weight": weights + unknown_weight * (is_token & (counts == 0)),
             "base_score": is_token * np.log10(_word_probability(counts, model)),
         }
         sums = {name: np.add.reduceat(values, offsets[:-1]) for name, values in terms.items()}
