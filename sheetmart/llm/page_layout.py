@@ -114,7 +114,7 @@ class _Reader:
         if not self._hidden:
             self._pieces.append(unescape(text))
             if self._in_link:
-                self._element.link_chars += len(self._pieces[-1].strip())
+                self._element.link_chars += sum(len(word) + 1 for word in self._pieces[-1].split())
 
     def end_block(self) -> None:
         if self._pieces and not self._hidden:
