@@ -33,6 +33,7 @@ MAX_MODEL_BYTES = 64 * 2**20
 # A long text would soon refer to itself instead of the dictionary, so each segment starts afresh.
 _SEGMENT_BYTES = 2048
 _LEVEL, _SHORTEST_MATCH = 6, 4
+_COMPRESSED, _LITERAL_SIZE_BITS = 2, (10, 10, 14, 18)
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _TO_SPACES = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
 _LETTER = r"\p{L}"
@@ -75,7 +76,7 @@ def learn_dictionaries(
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02
+    docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.03
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected``, from each whole ``text`` alone.
 
@@ -125,6 +126,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         dict_size=2**18,
         min_match=_SHORTEST_MATCH,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
@@ -133,4 +135,18 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _compressed_sizes(data: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
     segments = [data[at : at + _SEGMENT_BYTES] for at in range(0, len(data), _SEGMENT_BYTES)]
-    return [sum(map(len, map(compressor.compress, segments))) for compressor in compressors]
+    return [sum(map(_frame_size, map(each.compress, segments))) for each in compressors]
+
+
+def _frame_size(frame: bytes) -> int:
+    """The size of a one-block frame if its unmatched bytes weren't Huffman coded (RFC 8878).
+
+    Coded, they can be cheaper than a short match, and a dictionary in another script would win by
+    matching nothing.
+    """
+    block_type, literals = frame[2] >> 1 & 3, int.from_bytes(frame[5:10], "little")
+    if block_type != _COMPRESSED or literals & 3 != _COMPRESSED:
+        return len(frame)
+    size_limit = 1 << _LITERAL_SIZE_BITS[literals >> 2 & 3]
+    coded, plain = divmod(literals >> 4, size_limit)
+    return len(frame) - coded % size_limit + plain
