@@ -9,8 +9,8 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import reduce
-from itertools import chain, islice
+from functools import cache, reduce
+from itertools import chain
 from math import ceil
 from typing import Any, TypeVar
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from sheetmart.sources.filesystem import FileSystem
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-_ROWS_PER_BATCH = 4096
+_ROWS_PER_BATCH, _BYTES_PER_BATCH = 4096, 32 * 2**20
 _SMALL_SPLIT_BYTES, _SPLIT_BYTES, _MAX_TASKS = 8 * 2**20, 128 * 2**20, 1_000_000
 # Estimates this high are Spark's way of saying that it has none.
 _UNKNOWN_SIZE = 2**55
@@ -53,10 +53,15 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sheetmart-"))
-    return context.getCheckpointDir()
+    return _single_process_root()
+
+
+@cache
+def _single_process_root() -> str:
+    """A stand-in for the shared folder where Spark runs in one process. No setting changes."""
+    return tempfile.mkdtemp(prefix="sheetmart-")
 
 
 @contextmanager
@@ -126,23 +131,34 @@ def map_batches(
 
 
 def flat_map(
-    rows: DataFrame, column: str, function: Callable[[Any], Iterable[tuple]], schema: str
+    rows: DataFrame,
+    column: str,
+    function: Callable[[Any], Iterable[tuple]],
+    schema: str,
+    size_of: Callable[[Any], int] = lambda _: 0,
 ) -> DataFrame:
     """Replace ``column`` by the rows of ``schema`` that a Python function makes of each value.
 
     The other columns are repeated on each of those rows. They leave in small Arrow batches, so a
-    task's memory doesn't grow with its output.
+    task's memory doesn't grow with its output. If rows can be large, ``size_of`` tells their bytes.
     """
     carried, made = rows.drop(column).schema, StructType.fromDDL(schema)
     names, types = carried.names + made.names, to_arrow_schema(made).types
 
+    def chunks(values: pa.Array) -> Iterator[list[tuple]]:
+        chunk, size = [], 0
+        for position, value in enumerate(values):
+            for result in function(value.as_py()):
+                chunk.append((position, *result))
+                size += size_of(result)
+                if len(chunk) == _ROWS_PER_BATCH or size > _BYTES_PER_BATCH:
+                    yield chunk
+                    chunk, size = [], 0
+        if chunk:
+            yield chunk
+
     def expand(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        results = (
-            (position, *result)
-            for position, value in enumerate(batch[column])
-            for result in function(value.as_py())
-        )
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+        for chunk in chunks(batch[column]):
             positions, *values = zip(*chunk)
             arrays = batch.drop_columns([column]).take(pa.array(positions)).columns
             yield pa.RecordBatch.from_arrays([*arrays, *map(pa.array, values, types)], names)

@@ -1,73 +1,91 @@
-"""Real folders as a file table, with the same columns as a stored ``workbook_files``.
+"""Real folders as a file table, like a stored ``workbook_files`` but without opening any file.
 
-Spark's listing leaves out empty files and names that start with ``_`` or ``.``.
+In place of ``content`` there are ``size_bytes`` and the ``location`` to read from. Tasks do the
+listing, site by site. Spark's own would leave out empty files and names that start with ``_`` or
+``.``, and a refresh would then erase their facts.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmart.execution import flat_map, materialize
 from sheetmart.operators.files import DOWNLOAD, MANUAL
 from sheetmart.sources.filesystem import FileSystem
-from sheetmart.sources.tables import empty_frame
+from sheetmart.sources.task_files import resolve
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS_PER_CORE = 2
 
 
 def read_site_folders(
-    spark: SparkSession, root: str, failed_sites: Collection[str] = (), streaming: bool = False
+    spark: SparkSession, root: str, failed_sites: Collection[str] = ()
 ) -> DataFrame:
     """The entries of ``<root>/<site>/download`` and ``<root>/<site>/manual`` for every site.
 
-    Downloads count as fetched, except at ``failed_sites``. A missing root gives no rows. With
-    ``streaming``, the result is a stream of the entries as they appear.
+    Downloads count as fetched, except at ``failed_sites``. A missing root gives no rows.
     """
-    parts = F.split("relative_path", "/", 3)
-    site, folder, file_name = (F.get(parts, index) for index in range(3))
-    entries = _list(spark, root, streaming).where(
-        folder.isin(DOWNLOAD, MANUAL) & file_name.isNotNull()
+    root = _absolute(spark, root)
+    start = spark.range(1, numPartitions=1).select(F.lit(root).alias("root"))
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    folders = (
+        flat_map(start, "root", _subfolders, "site string")
+        .repartition(tasks)
+        .withColumn("folder", F.explode(F.lit([DOWNLOAD, MANUAL])))
+        .withColumn("path", F.concat_ws("/", F.lit(root), "site", "folder"))
     )
-    return _file_table(entries, site, folder, file_name, ~site.isin(list(failed_sites)))
+    return _file_table(folders, ~F.col("site").isin(list(failed_sites)))
 
 
 def read_folder_pair(
     spark: SparkSession, download: str, manual: str, fetch_ok: bool = True, site: str = "main"
 ) -> DataFrame:
     """The entries of a single site's two folders. A missing folder counts as an empty one."""
-    downloaded, supplied = (
-        _file_table(
-            _list(spark, path), F.lit(site), F.lit(folder), F.col("relative_path"), F.lit(fetch_ok)
-        )
-        for folder, path in ((DOWNLOAD, download), (MANUAL, manual))
+    paths = [DOWNLOAD, _absolute(spark, download), MANUAL, _absolute(spark, manual)]
+    folders = spark.range(1, numPartitions=1).select(
+        F.lit(site).alias("site"),
+        F.explode(F.create_map(*map(F.lit, paths))).alias("folder", "path"),
     )
-    return downloaded.unionByName(supplied)
+    return _file_table(folders, F.lit(fetch_ok))
 
 
-def _list(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
-    file_system = FileSystem(spark, root)
-    root = file_system.absolute(root).rstrip("/")
-    if streaming or file_system.exists(root):
-        reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
-        files = reader.schema(_BINARY_FILE_SCHEMA).load(literal_root, recursiveFileLookup=True)
-    else:
-        files = empty_frame(spark, _BINARY_FILE_SCHEMA)
-    return files.withColumn("relative_path", F.substr("path", F.lit(len(root) + 2)))
+def _absolute(spark: SparkSession, path: str) -> str:
+    return FileSystem(spark, path).absolute(path).rstrip("/")
 
 
-def _file_table(
-    entries: DataFrame, site: Column, folder: Column, file_name: Column, fetch_ok: Column
-) -> DataFrame:
-    return entries.select(
-        F.xxhash64(site, folder, file_name).alias("file_id"),
-        site.alias("site"),
-        folder.alias("folder"),
-        file_name.alias("file_name"),
-        F.when(folder == DOWNLOAD, fetch_ok).alias("fetch_ok"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
+def _file_table(folders: DataFrame, fetch_ok: Column) -> DataFrame:
+    """The listing is stored, so that all steps of a job see the same files."""
+    found = "file_name string, modified_at timestamp_ntz, size_bytes bigint, location string"
+    entries = flat_map(folders, "path", _files_under, found).select(
+        F.xxhash64("site", "folder", "file_name").alias("file_id"),
+        "site",
+        "folder",
+        "file_name",
+        F.when(F.col("folder") == DOWNLOAD, fetch_ok).alias("fetch_ok"),
+        "modified_at",
+        "size_bytes",
+        "location",
     )
+    return materialize(entries)
+
+
+def _subfolders(location: str) -> Iterator[tuple[str]]:
+    for name, entry in _entries(location, recursive=False):
+        if entry.type == fs.FileType.Directory:
+            yield (name,)
+
+
+def _files_under(location: str) -> Iterator[tuple]:
+    for name, entry in _entries(location, recursive=True):
+        if entry.is_file:
+            yield name, (entry.mtime_ns or 0) // 1000, entry.size, f"{location}/{name}"
+
+
+def _entries(location: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+    system, path = resolve(location)
+    if system.get_file_info(path).type == fs.FileType.Directory:
+        for entry in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+            yield entry.path[len(path) + 1 :], entry

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetmart.execution import materialize
-from sheetmart.operators.sheets import unpivot
-from sheetmart.schema import VALUE_TYPE
 from sheetmart.settings import DEFAULTS, Settings
 from sheetmart.sources import workbooks
 from sheetmart.sources.portal import extract_resources
@@ -18,25 +15,17 @@ from sheetmart.streaming.batches import KeyedTable, start_job
 OBSERVATIONS = "observations"
 QUARANTINED_FILES = "quarantined_files"
 
-_OBSERVATIONS_SCHEMA = (
-    "file_id bigint, row_index int, col_index int, ano_mes string, grupo_economico string, "
-    f"servico_sigla string, metrica_nome string, valor {VALUE_TYPE}"
-)
-
 
 def start_workbook_ingest(
     files: DataFrame, store: TableStore, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
     """Append each arriving workbook's observations, unpadded, and quarantine the other files."""
-    columns = ingested_observations(store).columns
 
     def apply(batch: DataFrame, marks: Marks) -> None:
-        decoded = materialize(batch, reader=store.spark)
-        observations = unpivot(workbooks.sheet_rows(decoded, settings), settings)
-        additions = {
-            OBSERVATIONS: observations.select(*columns),
-            QUARANTINED_FILES: workbooks.skipped_files(decoded),
-        }
+        decoded = workbooks.stored(batch, reader=store.spark)
+        additions = {OBSERVATIONS: workbooks.observations(decoded, settings)}
+        if not (skipped := workbooks.skipped_files(decoded)).isEmpty():
+            additions[QUARANTINED_FILES] = skipped
         store.publish(store.stage_appends(additions), marks)
 
     decoded_stream = workbooks.decode_workbooks(files, settings)
@@ -44,7 +33,7 @@ def start_workbook_ingest(
 
 
 def ingested_observations(store: TableStore) -> DataFrame:
-    return store.read(OBSERVATIONS, _OBSERVATIONS_SCHEMA)
+    return store.read(OBSERVATIONS, workbooks.OBSERVATIONS_SCHEMA)
 
 
 def quarantined_files(store: TableStore) -> DataFrame:
