@@ -108,13 +108,19 @@ def baseline_revisions(observations: DataFrame) -> DataFrame:
 
 
 def site_scores(observations: DataFrame) -> DataFrame:
-    """Per site: its deliveries and figures, and how many figures came late, changed or are null."""
-    first, current = F.min(_report()), F.max(_report())
-    figures = observations.groupBy(*FIGURE).agg(
-        F.count("*").alias("deliveries"),
-        is_overdue(first["reported_at"], "ano_mes").alias("overdue"),
-        (~first["valor"].eqNullSafe(current["valor"])).alias("restated"),
-        current["valor"].isNull().alias("null"),
+    """Per site: its deliveries and figures, and how many figures came late, changed or are null.
+
+    A figure was restated if it has a second version in ``value_history``, even if it changed back.
+    """
+    reports = observations.groupBy(*FIGURE, "reported_at").agg(
+        F.count("*").alias("deliveries"), F.max_by("valor", "obs_id").alias("valor")
+    )
+    partly_null = F.count("valor").between(1, F.count("*") - 1)
+    figures = reports.groupBy(*FIGURE).agg(
+        F.sum("deliveries").alias("deliveries"),
+        is_overdue(F.min("reported_at"), "ano_mes").alias("overdue"),
+        (partly_null | (F.min("valor") < F.max("valor"))).alias("restated"),
+        F.max_by("valor", "reported_at").isNull().alias("null"),
     )
     return figures.groupBy("site").agg(
         F.sum("deliveries").alias("deliveries"),

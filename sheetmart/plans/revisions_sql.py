@@ -68,14 +68,14 @@ FROM means GROUP BY ano_mes
 """
 
 SITE_SCORECARD = f"""
-WITH reports AS (
-  SELECT *, row_number() OVER w = 1 AS is_first, lead(obs_id) OVER w IS NULL AS is_last,
-         first_value(valor) OVER w AS first_valor
+WITH ordered AS (
+  SELECT *, row_number() OVER w = 1 AS is_first, lead(obs_id) OVER w IS NULL AS is_last
   FROM staged_observations WINDOW w AS (PARTITION BY site, {LABELS} ORDER BY reported_at, obs_id)
-)
+),
+second_versions AS (SELECT site FROM ({RESTATEMENT_HISTORY}) WHERE version_no = 2)
 SELECT site, count(*) AS deliveries, count(*) FILTER (is_first) AS figures,
        count(*) FILTER (is_first AND {IS_OVERDUE}) AS overdue_figures,
-       count(*) FILTER (is_last AND valor IS DISTINCT FROM first_valor) AS restated_figures,
+       (SELECT count(*) FROM second_versions v WHERE v.site = o.site) AS restated_figures,
        count(*) FILTER (is_last AND valor IS NULL) AS null_figures, max(ano_mes) AS latest_month
-FROM reports GROUP BY site
+FROM ordered o GROUP BY site
 """

@@ -12,6 +12,7 @@ from sheetmart.mart.tables import Mart
 from sheetmart.operators import sheets, variation
 from sheetmart.operators.panel import group_means
 from sheetmart.operators.sheet_audit import padding_effect
+from sheetmart.plans.revisions import site_scorecard
 from sheetmart.plans.variation import variation_report
 from sheetmart.schema import GROUPS
 from sheetmart.settings import DEFAULTS
@@ -154,3 +155,16 @@ def test_the_view_takes_any_metric_and_group_names(spark, tmp_path):
     report = mart.catalog.report()
     assert report.columns == ["Mes", "Taxa de Variação Média", name]
     assert_same_rows(report, [("2019-01", 0.0, 0.0), ("2019-02", 25.0, 0.0)])
+
+
+def test_a_figure_is_restated_if_it_has_a_second_version(spark, tmp_path):
+    days_and_values = {
+        "there and back": [(1, 1), (2, 2), (3, 1)],
+        "nulled": [(1, 1), (2, None)],
+        "confirmed": [(1, 1), (2, 1)],
+        "overruled at once": [(1, 1), (1, 2)],
+    }
+    reports = [(site, *report) for site, each in days_and_values.items() for report in each]
+    rows = [observation(n, "OI", v, site=site, day=day) for n, (site, day, v) in enumerate(reports)]
+    scores = site_scorecard(spark, write_tables(tmp_path, {"staged_observations": rows}))
+    assert_same_rows(scores.select("site", "restated_figures"), zip(days_and_values, [1, 1, 0, 0]))
