@@ -10,8 +10,11 @@ from sheetmart.schema import VALUE_TYPE
 
 # A mean of doubles this much smaller than its terms is what is left of terms that cancel.
 CANCELLATION = 1e-13
-# A double that falls this little short of a half, in hundredths, stands for the half.
-HALF_TOLERANCE = 5e-8
+# A percent change is a ratio near 100 + |change|, so its error is some twenty rounding steps of a
+# double that large. This is that error in hundredths, per unit of the ratio.
+_HALF_TOLERANCE = 5e-13
+# Beyond this, a double no longer tells a half from its neighbours.
+_LARGEST_HALF = 1e8
 
 _MANTISSA = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
@@ -28,10 +31,12 @@ def parse_value(cell: Column) -> Column:
 def parse_local_value(cell: Column) -> Column:
     """The number in text typed the Brazilian way, such as ``1.234,5``, ``1 234`` or ``85%``.
 
-    A percentage keeps its face value. Points only separate thousands before a decimal comma.
+    A percentage keeps its face value. Points separate thousands before a decimal comma, or if
+    there are several; a single one is a decimal point.
     """
     text = F.regexp_replace(strip_label(cell), r"\h?%\z", "")
-    is_grouped = text.rlike(r"\A[+-]?[0-9]{1,3}((\h[0-9]{3})+(,[0-9]+)?|(\.[0-9]{3})+,[0-9]+)\z")
+    groups = r"(\h[0-9]{3})+(,[0-9]+)?|(\.[0-9]{3})+(,[0-9]+|\.[0-9]{3})"
+    is_grouped = text.rlike(rf"\A[+-]?[0-9]{{1,3}}({groups})\z")
     digits = F.when(is_grouped, F.regexp_replace(text, r"[.\h]", "")).otherwise(text)
     return parse_value(F.translate(digits, ",", "."))
 
@@ -68,8 +73,16 @@ def percent_change(current: Column, previous: Column) -> Column:
 
 def round_figure(figure: Column) -> Column:
     """Two decimals, halves away from zero, also for halves that doubles narrowly miss."""
+    size = F.abs(figure)
+    tolerance = F.when(size < _LARGEST_HALF, (100 + size) * _HALF_TOLERANCE).otherwise(0.0)
     # Adding zero turns a negative zero into a plain one.
-    return F.rint(figure * 100 + F.signum(figure) * HALF_TOLERANCE) / 100 + 0.0
+    return F.rint(figure * 100 + F.signum(figure) * tolerance) / 100 + 0.0
+
+
+def half_tolerance_sql(figure: str) -> str:
+    """Standard SQL for the hundredths by which ``round_figure`` lets a figure miss a half."""
+    tolerance = f"(100 + ABS({figure})) * {_HALF_TOLERANCE:E}"
+    return f"CASE WHEN ABS({figure}) < {_LARGEST_HALF:E} THEN {tolerance} ELSE 0E0 END"
 
 
 def mean_in_hundredths(total: Column, count: Column) -> Column:

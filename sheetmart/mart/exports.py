@@ -1,7 +1,7 @@
 """Data sets for readers who don't want to join a star.
 
-Each function writes a new folder in the target store, publishes it in place of the last export
-and returns it as read back. ``store.folders(name)`` tells other tools where it is.
+Each function puts its export in place of the last one, at ``<target>/<name>``, and returns it as
+read back. That path holds plain Parquet files and nothing but the current export.
 """
 
 from __future__ import annotations
@@ -83,5 +83,5 @@ def _replace_by_service_and_year(target: TableStore, name: str, rows: DataFrame)
 def _replace(
     target: TableStore, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    target.publish({name: [target.stage(name, rows, partition_by)]})
+    target.replace_in_place(name, rows, partition_by)
     return target.read(name, rows.schema)

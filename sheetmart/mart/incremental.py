@@ -1,80 +1,88 @@
 """Loads that change a part of the fact table and leave the ids of the other facts alone.
 
-A slice is the facts of one month and service. Once the fact table has a folder per slice, these
-loads write only the slices that were delivered, however large the rest is.
+They write only the slices that were delivered, however large the rest is. Facts that were appended
+or branched from elsewhere lie in no slice folder yet, and move into one with the first such load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.execution import materialize, scratch_scope
-from sheetmart.mart.loading import LoadResult, add_members, numbered_facts
+from sheetmart.execution import materialize, scratch_scope, union_all
+from sheetmart.mart.loading import LoadResult, add_members
+from sheetmart.mart.slices import FACTS_WITH_ORIGIN, slice_name, stage_facts, stage_new_facts
 from sheetmart.mart.tables import LAST_FACT_ID, Mart
 from sheetmart.operators.keys import keyed, loadable
 from sheetmart.operators.members import incoming_members
 from sheetmart.operators.restatements import current_reports
-from sheetmart.schema import FACTS, GRAIN, MONTHS, SERVICES
-from sheetmart.sources.store import partition_of
-
-
-def _slice_name() -> Column:
-    return F.concat_ws("_", MONTHS.id, SERVICES.id)
-
+from sheetmart.schema import FACTS, GRAIN
+from sheetmart.sources.store import Changes, partition_of
 
-def lay_out_by_slice(mart: Mart) -> None:
-    """Move the facts that aren't in slice folders yet into such folders. No fact changes."""
-    unsliced, sliced = mart.split_folders(FACTS.name, ())
-    if unsliced:
-        facts = mart.read_folders(unsliced, FACTS.ddl)
-        folders = sliced + mart.stage_partitions(FACTS.name, facts, _slice_name())
-        mart.publish({FACTS.name: folders}, {LAST_FACT_ID: mart.last_fact_id()})
+UPDATED_GRAINS = "updated_grains"
 
 
 def replace_slices(mart: Mart, observations: DataFrame) -> LoadResult:
     """Replace the facts of every slice in which a loadable observation occurs."""
-    lay_out_by_slice(mart)
     usable = loadable(observations, mart.star(), mart.settings)
     added = add_members(mart, incoming_members(usable, mart.settings))
     last_id = mart.last_fact_id()
     with scratch_scope(mart.spark):
-        facts, loaded = numbered_facts(keyed(usable, mart.star()), last_id)
+        folders, loaded = stage_new_facts(mart, keyed(usable, mart.star()), last_id)
         if loaded:
-            delivered = mart.stage_partitions(FACTS.name, facts, _slice_name())
-            _, untouched = mart.split_folders(FACTS.name, set(map(partition_of, delivered)))
-            _publish_facts(mart, untouched + delivered, last_id + loaded)
+            delivered = sorted(set(map(partition_of, folders)))
+            if unsliced := mart.split_folders(FACTS.name, ())[0]:
+                others = mart.read_folders(unsliced, FACTS_WITH_ORIGIN)
+                folders += stage_facts(mart, others.where(~slice_name().isin(delivered)))
+            _publish_slices(mart, delivered, {FACTS.name: folders}, last_id + loaded)
     return LoadResult(added, loaded, observations.count() - loaded).logged()
 
 
 def merge_restatements(mart: Mart, observations: DataFrame) -> LoadResult:
     """Let each site's current report replace the stored facts of the same grain.
 
-    A grain that several sites report ends up with a fact per site. A fact table that isn't laid
-    out by slice is rewritten whole.
+    A grain that several sites report ends up with a fact per site. ``updated_grains`` then lists
+    the grains whose stored facts gave way.
     """
     usable = loadable(observations, mart.star(), mart.settings)
     added = add_members(mart, incoming_members(usable, mart.settings))
     last_id = mart.last_fact_id()
     with scratch_scope(mart.spark):
-        current = current_reports(keyed(usable, mart.star()), ["site", *GRAIN])
-        facts, loaded = numbered_facts(current, last_id)
+        reports = current_reports(keyed(usable, mart.star()), ["site", *GRAIN])
+        current = materialize(reports.select(*GRAIN, "valor"))
+        folders, loaded = stage_new_facts(mart, current, last_id)
         if loaded:
-            _publish_facts(mart, _stage_merge(mart, facts), last_id + loaded)
+            delivered = set(map(partition_of, folders))
+            affected, _ = mart.split_folders(FACTS.name, delivered)
+            stored = mart.read_folders(affected, FACTS_WITH_ORIGIN)
+            updated = [mart.stage(UPDATED_GRAINS, _common_grains(stored, current))]
+            kept = stored.join(_read_grains(mart, updated), GRAIN, "left_anti")
+            changes = {FACTS.name: folders + stage_facts(mart, kept), UPDATED_GRAINS: updated}
+            _publish_slices(mart, delivered, changes, last_id + loaded)
     return LoadResult(added, loaded, observations.count() - usable.count()).logged()
 
 
-def _stage_merge(mart: Mart, facts: DataFrame) -> list[str]:
-    restated = materialize(facts.select(*GRAIN).distinct())
-    slices = restated.agg(F.collect_set(_slice_name())).first()[0]
-    affected, untouched = mart.split_folders(FACTS.name, set(slices))
-    kept = mart.read_folders(affected, FACTS.ddl).join(restated, GRAIN, "left_anti")
-    merged = facts.unionByName(kept)
-    if any(map(partition_of, mart.folders(FACTS.name))):
-        return untouched + mart.stage_partitions(FACTS.name, merged, _slice_name())
-    return [mart.stage(FACTS.name, merged)]
+def updated_grains(mart: Mart) -> DataFrame:
+    """The months, groups, services and metrics whose stored facts the last merge replaced."""
+    return _read_grains(mart, mart.folders(UPDATED_GRAINS))
+
+
+def _read_grains(mart: Mart, folders: list[str]) -> DataFrame:
+    return mart.read_folders(folders, ", ".join(f"{name} bigint" for name in GRAIN))
+
+
+def _common_grains(*tables: DataFrame) -> DataFrame:
+    """An aggregation, unlike a join, reduces a hot grain before the shuffle."""
+    tagged = union_all(rows.select(*GRAIN, F.lit(n).alias("side")) for n, rows in enumerate(tables))
+    grains = tagged.groupBy(*GRAIN).agg((F.min("side") < F.max("side")).alias("common"))
+    return grains.where("common").drop("common")
 
 
-def _publish_facts(mart: Mart, folders: list[str], last_id: int) -> None:
-    mart.check({FACTS.name: folders})
-    mart.publish({FACTS.name: folders}, {LAST_FACT_ID: last_id})
+def _publish_slices(mart: Mart, slices: Collection[str], staged: Changes, last_id: int) -> None:
+    """Publish the staged folders in place of those that could hold facts of these slices."""
+    _, untouched = mart.split_folders(FACTS.name, slices)
+    changes = staged | {FACTS.name: untouched + staged[FACTS.name]}
+    mart.check(changes)
+    mart.publish(changes, {LAST_FACT_ID: last_id})

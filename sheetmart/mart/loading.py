@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.execution import scratch_scope, union_all
+from sheetmart.mart.slices import stage_new_facts
 from sheetmart.mart.tables import LAST_FACT_ID, Mart
 from sheetmart.operators.keys import keyed, with_serial_ids
 from sheetmart.operators.members import (
@@ -92,18 +93,18 @@ def numbered_facts(rows: DataFrame, after: int, *lineage: str) -> tuple[DataFram
 
 def replace_facts(
     mart: Mart,
-    facts: DataFrame,
+    folders: list[str],
     count: int,
     before_publish: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Check and publish facts numbered 1 to ``count`` in place of the stored ones.
+    """Check and publish staged facts numbered 1 to ``count`` in place of the stored ones.
 
     Without any new fact, the stored ones stay.
     """
     if not count:
         log.warning("nothing is loadable; the stored facts stay")
         return
-    changes = {FACTS.name: [mart.stage(FACTS.name, facts.select(FACTS.columns))]}
+    changes = {FACTS.name: folders}
     if before_publish:
         before_publish(mart.star(changes)[FACTS])
     mart.check(changes)
@@ -125,6 +126,6 @@ def full_load(
     """
     added = add_members(mart, incoming_members(observations, mart.settings))
     with scratch_scope(mart.spark):
-        facts, loaded = numbered_facts(keyed(observations, mart.star()), 0)
-        replace_facts(mart, facts, loaded, before_publish)
+        folders, loaded = stage_new_facts(mart, keyed(observations, mart.star()), 0)
+        replace_facts(mart, folders, loaded, before_publish)
     return LoadResult(added, loaded, observations.count() - loaded).logged()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.execution import concurrently, scratch_scope, union_all
 from sheetmart.mart.loading import LoadResult, add_members, replace_facts
+from sheetmart.mart.slices import stage_facts
 from sheetmart.mart.tables import Mart
 from sheetmart.operators.files import in_chosen_folders
 from sheetmart.operators.keys import keyed, with_serial_ids
@@ -35,15 +36,15 @@ def refresh(mart: Mart, files: DataFrame) -> LoadResult:
             return LoadResult()
         added = add_members(mart, delivery.members)
         facts, loaded = _numbered_facts(delivery, mart.star())
-        replace_facts(mart, facts, loaded)
+        replace_facts(mart, stage_facts(mart, facts.select(FACTS.columns)), loaded)
     return LoadResult(added, loaded, delivery.size - loaded).logged()
 
 
 def _numbered_facts(delivery: Delivery, star: Star) -> tuple[DataFrame, int]:
     """The delivery's loadable facts with ids from 1, and their count.
 
-    Padding multiplies the rows by a hundred or more. So they are keyed, numbered and sorted while
-    still wide, each taking a block of ids, and the facts are written once and never shuffled.
+    Padding multiplies the rows by a hundred or more. So they are keyed and numbered while still
+    wide, each taking a block of ids. The facts are shuffled only into their slices, as numbers.
     """
     row_dimensions = [GROUPS, SERVICES, METRICS]
     wide = keyed(delivery.rows, star, row_dimensions).select(
@@ -58,5 +59,5 @@ def _numbered_facts(delivery: Delivery, star: Star) -> tuple[DataFrame, int]:
     for (rows, row_count), width in zip(by_service, delivery.widths.values()):
         blocks.append(rows.withColumn("first_id", count + (F.col("row_no") - 1) * width + 1))
         count += row_count * width
-    facts = keyed(delivery.padded(union_all(blocks), sort_by=METRICS.id), star, [MONTHS])
+    facts = keyed(delivery.padded(union_all(blocks)), star, [MONTHS])
     return facts.withColumn(FACTS.id, F.col("first_id") + F.col("position")), count

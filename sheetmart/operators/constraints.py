@@ -47,7 +47,10 @@ def _column_rules(table: Table) -> list[Rule]:
 def _with_members(facts: DataFrame, star: Star) -> DataFrame:
     for dimension in DIMENSIONS:
         name = dimension.id
-        members = lookup_table(star, dimension).selectExpr(f"{name} AS member_{name}")
+        # An id that two members have must not double its facts. Joining on an aggregate, and not
+        # on the grouping key, keeps both sides plain shuffles, in which a hot group can be split.
+        ids = lookup_table(star, dimension).groupBy(name)
+        members = ids.agg(F.max(name).alias(f"member_{name}")).drop(name)
         facts = facts.join(members, F.expr(f"{name} = member_{name}"), "left")
     return facts
 

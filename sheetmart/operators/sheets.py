@@ -164,7 +164,7 @@ class Delivery:
             year_of("ano_mes").alias("ano"), month_of_year("ano_mes").alias("mes"), *LABELS, "valor"
         )
 
-    def padded(self, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
+    def padded(self, rows: DataFrame) -> DataFrame:
         """Each of these data rows once per month header of its service.
 
         Adds the header's ``position`` among them, ``ano_mes`` and ``valor``. Work that needs only
@@ -172,8 +172,6 @@ class Delivery:
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
         rows = rows.repartition(max(cores, self.size // _OBSERVATIONS_PER_TASK))
-        if sort_by:
-            rows = rows.sortWithinPartitions(sort_by)
         cell = F.get("cells", F.array_position("months", F.col("month_header")).cast("int") - 1)
         return (
             with_layout(rows, self.layouts)

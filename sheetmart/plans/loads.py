@@ -8,7 +8,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmart.execution import materialize, union_all
+from sheetmart.execution import union_all
 from sheetmart.mart import batches, incremental
 from sheetmart.mart.loading import add_members, full_load
 from sheetmart.mart.refresh import refresh
@@ -30,9 +30,9 @@ def workbooks_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first deployment: create an empty mart, load the workbooks and read the report view."""
-    mart = in_catalog(empty_mart(spark))
-    refresh(mart, read_table(spark, data_dir, "workbook_files"))
-    return plain_report(mart)
+    with in_catalog(empty_mart(spark)) as mart:
+        refresh(mart, read_table(spark, data_dir, "workbook_files"))
+        return plain_report(mart)
 
 
 def load_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,13 +153,12 @@ def replace_month_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's facts after each site's latest figures are merged in, and what befell each."""
     mart = trial_mart(spark, data_dir)
-    stored, last_stored_id = mart.star()[FACTS], mart.last_fact_id()
+    last_stored_id = mart.last_fact_id()
     incremental.merge_restatements(mart, read_table(spark, data_dir, "staged_observations"))
 
     star, is_kept = mart.star(), F.col(FACTS.id) <= last_stored_id
     kept, merged_in = star[FACTS].where(is_kept), star[FACTS].where(~is_kept)
-    restated = materialize(merged_in.select(*GRAIN).distinct())
-    updated = stored.join(restated, GRAIN, "left_semi").select(*GRAIN).distinct()
+    updated = incremental.updated_grains(mart)
     facts = union_all(
         [
             kept.withColumns({"kept_id": F.col(FACTS.id), "outcome": F.lit("kept")}),

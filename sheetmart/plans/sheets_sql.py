@@ -124,7 +124,8 @@ FROM unpadded WHERE raw_value IS NOT NULL AND valor IS NULL GROUP BY ALL
 RECOVERABLE_VALUES = rf"""{_SHEETS},
 typed AS (
   SELECT *, regexp_replace(replace({_stripped("raw_value")}, chr(160), ' '), ' ?%$', '') AS bare,
-         if(regexp_full_match(bare, '[+-]?\d\d?\d?(( \d\d\d)+(,\d+)?|(\.\d\d\d)+,\d+)'),
+         if(regexp_full_match(bare, '[+-]?\d\d?\d?(( \d\d\d)+(,\d+)?|(\.\d\d\d)+,\d+)')
+            OR regexp_full_match(bare, '[+-]?\d\d?\d?\.\d\d\d(\.\d\d\d)+'),
             translate(bare, ',. ', '.'), replace(bare, ',', '.')) AS plain
   FROM unpadded WHERE valor IS NULL
 )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.execution import work_folder
 from sheetmart.mart.tables import Mart
 from sheetmart.operators.variation import REPORT_COLUMNS
+from sheetmart.settings import Settings
 from sheetmart.sources.store import TableStore
 
 
@@ -27,12 +30,23 @@ def trial_mart(spark: SparkSession, data_dir: str) -> Mart:
     return mart
 
 
-def in_catalog(mart: Mart) -> Mart:
-    """The mart with its tables and its view declared in a database of their own."""
-    return Mart(mart.spark, mart.root, mart.settings, f"sheetmart_trial_{uuid.uuid4().hex[:12]}")
+@contextmanager
+def in_catalog(mart: Mart) -> Iterator[Mart]:
+    """The mart, declared in a catalog database of its own for the length of the block.
+
+    Frames that are opened inside the block know their files and can be read afterwards.
+    """
+    database = f"sheetmart_trial_{uuid.uuid4().hex[:12]}"
+    try:
+        yield Mart(mart.spark, mart.root, mart.settings, database)
+    finally:
+        mart.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 def plain_report(mart: Mart) -> DataFrame:
-    """The mart's report view, under plain lower-case column names."""
-    groups = (group.lower() for group in mart.settings.report_groups)
-    return mart.catalog.report().toDF(*REPORT_COLUMNS, *groups)
+    """The mart's report view, under plain column names."""
+    return with_plain_names(mart.catalog.report(), mart.settings)
+
+
+def with_plain_names(report: DataFrame, settings: Settings) -> DataFrame:
+    return report.toDF(*REPORT_COLUMNS, *(group.lower() for group in settings.report_groups))

@@ -71,7 +71,7 @@ def gaps_of(source: str, scope: str = "0", group: str = "grupo_economico") -> st
 
 def shown(figure: str) -> str:
     """A figure as the report shows it."""
-    return f"round(({figure})::DECIMAL(38, 9), 2)::DOUBLE"
+    return f"round(({figure})::DECIMAL(38, 12), 2)::DOUBLE"
 
 
 def report_of(source: str) -> str:

@@ -18,6 +18,8 @@ RECOMMENDED = {
     # A load runs a few dozen small plans, and a stream repeats them with every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.buffer.pageSize": "4m",
+    # The calendar bounds the fact table's folders, so listing them needs no job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 

@@ -38,14 +38,18 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear complete or not at all. An existing one is an error."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is free. One that is taken is an error."""
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
 
     def make_empty_folder(self, path: str) -> str:
         """Provide a folder and return its absolute path. One with entries is an error."""

@@ -24,7 +24,8 @@ Changes = dict[str, list[str]]
 # Numbers that are published along with the tables, such as the last batch of a stream.
 Marks = Mapping[str, int | None]
 
-_PARTITION = "part"
+PARTITION = "part"
+
 _STAGED_NAME = re.compile(r"([0-9]+)-[0-9a-f]{8}")
 
 
@@ -45,6 +46,9 @@ class TableStore:
         if self.version:
             self._state = json.loads(self._files.read_text(self._version_file(self.version)))
 
+    def tables(self) -> list[str]:
+        return list(self._state["tables"])
+
     def folders(self, table: str) -> list[str]:
         return list(self._state["tables"].get(table, []))
 
@@ -61,7 +65,7 @@ class TableStore:
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder, which nobody reads until it is published."""
-        folder = f"{self.root}/{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(table)
         rows.write.partitionBy(*partition_by).parquet(folder)
         return folder
 
@@ -75,15 +79,38 @@ class TableStore:
         staged = self.stage_all(additions)
         return {table: [*self.folders(table), folder] for table, folder in staged.items()}
 
-    def stage_partitions(self, table: str, rows: DataFrame, partition: Column) -> list[str]:
+    def stage_partitions(
+        self, table: str, rows: DataFrame, partition: Column, sort_by: Sequence[str] = ()
+    ) -> list[str]:
         """Write a folder per value of ``partition``, so that each can be replaced on its own.
 
         The values must be fit for folder names. A large partition is written by many tasks.
         """
-        parted = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        parent = self.stage(table, parted, [_PARTITION])
+        parted = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+        return self.stage_partitioned(table, parted.sortWithinPartitions(PARTITION, *sort_by))
+
+    def stage_partitioned(self, table: str, rows: DataFrame) -> list[str]:
+        """The same for rows that have the column ``PARTITION`` and are already shared out by it."""
+        parent = self.stage(table, rows, [PARTITION])
         return [f"{parent}/{name}" for name in self._files.names(parent) if partition_of(name)]
 
+    def replace_in_place(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Make ``<root>/<table>`` hold just these rows, for tools that know only that path.
+
+        The new folder is complete before two renames swap it in, and the one that it replaces
+        becomes a leftover. A folder there that this store didn't publish is an error.
+        """
+        place, others = f"{self.root}/{table}", f"_{table}"
+        if self._files.exists(place) and not self.folders(table):
+            raise FileExistsError(place)
+        staged, aside = self.stage(others, rows, partition_by), self._new_folder(others)
+        self.publish({table: [place], others: []})
+        if self._files.exists(place):
+            self._files.rename(place, aside)
+        self._files.rename(staged, place)
+
     def split_folders(self, table: str, partitions: Collection[str]) -> tuple[list[str], list[str]]:
         """The table's folders that can hold rows of these partitions, and the other ones."""
         inside, outside = [], []
@@ -122,6 +149,9 @@ class TableStore:
         )
         return [folder for folder in staged if folder not in in_use]
 
+    def _new_folder(self, table: str) -> str:
+        return f"{self.root}/{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
@@ -129,4 +159,9 @@ class TableStore:
 def partition_of(folder: str) -> str | None:
     """The partition that a folder holds, or None if it isn't a partition's folder."""
     column, _, value = folder.rsplit("/", 1)[-1].partition("=")
-    return value if column == _PARTITION and value else None
+    return value if column == PARTITION and value else None
+
+
+def upserts_mark(table: str) -> str:
+    """The mark that counts a table's upserts. Without it, a table's folders simply add up."""
+    return f"{table}_upserts"

@@ -47,6 +47,7 @@ def test_parse_value_agrees_with_decimal_arithmetic(spark, texts):
 def test_parse_local_value_reads_brazilian_notation(spark):
     cases = {"85,5": 85.5, "-1.234.567,8": -1234567.8, "1 234": 1234, "85,5 %": 85.5, "4\u00a0": 4}
     cases |= {"1.234": 1.234, "1,234.5": None, "12 34": None, "1.23,4": None, "%": None}
+    cases |= {"1.234.567": 1234567, "-12.345.678.901": -12345678901, "1.234.56": None}
     parsed = evaluate(spark, numbers.parse_local_value(F.col("text")), text=list(cases))
     assert parsed == list(map(number, cases.values()))
 
@@ -97,6 +98,12 @@ def test_halves_are_rounded_away_from_zero_even_when_doubles_miss_them(spark):
     assert list(map(repr, rounded)) == ["1.01", "-19.63", "2.68", "0.13", "1.0", "0.0", "1e+18"]
 
 
+def test_a_change_just_below_a_half_is_not_rounded_up(spark):
+    rounded = numbers.round_figure(numbers.percent_change(F.col("now"), F.lit(100.0)))
+    values = [100.0049999999, 100.004999999999, 100.005, 99.995, 99.9950000001]
+    assert evaluate(spark, rounded, now=values) == [0.0, 0.0, 0.01, -0.01, 0.0]
+
+
 def test_means_that_cancel_give_exactly_zero(spark):
     assert evaluate(spark, numbers.mean_of_means("mean"), mean=[0.1, 0.2, -0.3]) == [0.0]
     assert evaluate(spark, numbers.mean_of_means("mean"), mean=[0.0, 1e-12]) == [5e-13]
