@@ -1,9 +1,11 @@
 """The results of ``sheetmart.plans.publishing`` in DuckDB SQL."""
 
 from sheetmart.plans.loads_sql import MEMBERS
-from sheetmart.plans.variation_sql import FLAT, RATED
+from sheetmart.plans.variation_sql import FLAT, RATED, VARIATION_REPORT
 from sheetmart.schema import TABLES
 
+DATABASE_REPORT_VIEW = VARIATION_REPORT
+
 # The data dictionary without its descriptions, which only the catalog holds.
 CREATE_MART = " UNION ALL ".join(
     f"""
