@@ -11,8 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmart.mart import exports, incremental
-from sheetmart.mart.batches import append_batches, batch_log
+from sheetmart.mart import batches, exports, incremental, sync
 from sheetmart.mart.loading import full_load
 from sheetmart.mart.refresh import refresh
 from sheetmart.mart.replication import replicate
@@ -20,6 +19,7 @@ from sheetmart.mart.tables import Mart
 from sheetmart.plans import all_queries
 from sheetmart.session import build_session
 from sheetmart.settings import DEFAULTS, Settings
+from sheetmart.sources import workbooks
 from sheetmart.sources.database import Database
 from sheetmart.sources.folders import read_folder_pair, read_site_folders
 from sheetmart.sources.store import TableStore
@@ -43,6 +43,21 @@ STREAMS = {
     "report": ("staged_observations", views.start_live_report),
     "deliveries": ("staged_observations", views.start_delivery_monitor),
 }
+# What jobs keep beside the five tables, and how each is read. Keyed tables get one row per key.
+SIDE_TABLES = {
+    views.CURRENT_VALUES.name: views.CURRENT_VALUES.read,
+    views.MONTHLY_TOTALS.name: views.MONTHLY_TOTALS.read,
+    views.DAILY_DELIVERIES.name: views.DAILY_DELIVERIES.read,
+    ingest.LINK_REGISTER.name: ingest.link_register,
+    ingest.OBSERVATIONS: ingest.ingested_observations,
+    ingest.QUARANTINED_FILES: ingest.quarantined_files,
+    mart_load.QUARANTINE: mart_load.quarantined_observations,
+    batches.QUARANTINE: batches.quarantined_facts,
+    batches.BATCH_LOG: batches.batch_log,
+    workbooks.SKIPPED_FILES: workbooks.recorded_skips,
+    sync.FILE_REGISTER: sync.file_register,
+    sync.SYNCED_OBSERVATIONS: sync.synced_observations,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -86,6 +101,13 @@ def _refresh(args: Namespace) -> None:
     print(refresh(mart, files))
 
 
+def _sync(args: Namespace) -> None:
+    """bring the synced observations in step with the sites' folders"""
+    mart = _mart(args)
+    sync.sync_workbooks(mart, read_site_folders(mart.spark, args.sites), args.settings)
+    _deliver(sync.file_register(mart).groupBy("change", "outcome").count(), args)
+
+
 def _load(args: Namespace) -> None:
     """load cleaned observations into the mart"""
     mart = _mart(args)
@@ -95,8 +117,8 @@ def _load(args: Namespace) -> None:
 def _append(args: Namespace) -> None:
     """append batches of keyed facts, quarantining the faulty ones"""
     mart = _stored_mart(args)
-    append_batches(mart, mart.spark.read.parquet(args.facts))
-    _deliver(batch_log(mart).groupBy("accepted").count(), args)
+    batches.append_batches(mart, mart.spark.read.parquet(args.facts))
+    _deliver(batches.batch_log(mart).groupBy("accepted").count(), args)
 
 
 def _stream(args: Namespace) -> None:
@@ -114,9 +136,11 @@ def _report(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """query the mart's tables and its report view"""
+    """query the mart's tables, its report view and the tables that its jobs keep"""
     mart = _stored_mart(args, DEFAULT_DATABASE)
     mart.spark.catalog.setCurrentDatabase(mart.database)
+    for name in SIDE_TABLES.keys() & mart.tables():
+        SIDE_TABLES[name](mart).createOrReplaceTempView(name)
     _deliver(mart.spark.sql(args.query), args)
 
 
@@ -133,12 +157,12 @@ def _export(args: Namespace) -> None:
 
 
 def _replicate(args: Namespace) -> None:
-    """copy the mart to a relational database"""
+    """copy the mart to a relational database, with its keys and its report view"""
     mart = _stored_mart(args)
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     properties = {key: value for key, value in login.items() if value} | dict(args.option)
     database = Database(mart.spark, args.url, properties, args.connections, dict(args.rename))
-    replicate(mart.star(), database)
+    replicate(mart.star(), database, args.settings)
 
 
 def _compact(args: Namespace) -> None:
@@ -201,6 +225,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--failed-site", action="append", default=[], help="for --sites")
     sub.add_argument("--fetch-failed", action="store_true", help="for --folders")
 
+    sub = command(_sync, on_mart, with_result)
+    sub.add_argument("sites", help="root of <site>/download and <site>/manual folders")
+
     sub = command(_load, on_mart)
     sub.add_argument("observations", help="Parquet table of observations")
     sub.add_argument("--mode", choices=LOADS, default="full", help="which stored facts give way")
