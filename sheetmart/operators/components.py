@@ -7,23 +7,27 @@ edges never grows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.execution import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """For the nodes of ``source``-``target`` links: ``node`` and ``component``, its lowest node.
 
-    That lowest node has no row of its own.
+    That lowest node has no row of its own. ``store`` cuts the lineage after every pass.
     """
     edges = links.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
     )
-    edges = materialize(edges.distinct())
+    edges = store(edges.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "component")
 
 
