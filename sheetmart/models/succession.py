@@ -3,17 +3,18 @@
 There are three kinds of link:
 
 ``respelled``
-    Another spelling of the same name goes on reporting.
+    Another spelling of the same name goes on reporting. The levels tell how likely that is the
+    same company.
 ``renamed``
     A new group starts about then, with the same series at the same levels.
 ``merged``
     About then, an existing group's series step up by the levels that the other one left.
 
 The last two are record linkage. A group that leaves and one that gains each have a profile of
-levels; profiles that alone share a locality-sensitive signature become candidates, and candidates
-are scored by a likelihood ratio. Groups are never compared pair by pair. Profiles also resemble
-each other by chance, so the same search is run with impossible dates, and how often it succeeds
-there gives each link its ``confidence``.
+levels. Among the profiles that share a locality-sensitive signature, each departure and its nearest
+gains become candidates, which are scored by a likelihood ratio. Groups are never compared pair by
+pair. Profiles also resemble each other by chance, so the same search is run with impossible dates,
+and how often it succeeds there gives each link its ``confidence``.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ _SIGNATURE_TRIALS = 16
 _MIN_NOISE = 0.01
 # How likely a series of a true pair is to be missing on one side, or at an unrelated level.
 _MISMATCH = 0.1
+# Levels count as equally near within this share of their noise.
+_NEARNESS_STEP = 1 / 16
+# Before any level is seen, the odds that two nearly equal names are one company.
+_RESPELLING_ODDS = 20
 
 # A profile's owner: a group around the ``handover`` month, in the real search or the decoy one.
 _SEARCH = ["is_decoy", "handover"]
@@ -51,18 +56,25 @@ def succession_links(star: Star) -> DataFrame:
     """At most one row per group that stopped: its likeliest successor, and how likely that is.
 
     ``evidence`` is the log odds by the model, from ``shared_series`` series. ``confidence`` is the
-    estimated share of true links among those with as much evidence; it is 1 for a respelling.
+    estimated share of true links among those with as much evidence. For a respelling, it is the
+    probability that goes with the odds.
     """
     adjusted = market_adjusted(star)
     series = materialize(_series_ends(adjusted))
     has_stopped = F.col("group_last") <= series.agg(F.max("last")).scalar() - SILENT_MONTHS
     stopped = series.where(has_stopped)
 
-    profiles = union_all([_departures(stopped), _gains(series, level_shifts(adjusted))])
+    spellings = materialize(_latest_spellings(series, star[GROUPS]))
+    companies = materialize(_under_latest_spelling(adjusted, spellings))
+    gains = _gains(materialize(_series_ends(companies)), level_shifts(companies))
     scales = broadcast_if_small(materialize(_metric_scales(series)))
-    profiles = materialize(profiles.join(scales, "id_metrica"))
-    by_levels = _with_confidence(materialize(_best_matches(_candidates(profiles), profiles)))
-    links = union_all([_respellings(series, stopped, star[GROUPS]), by_levels])
+    profiles = materialize(union_all([_departures(stopped), gains]).join(scales, "id_metrica"))
+    candidates = _candidates(profiles).join(
+        spellings.toDF("predecessor_id", "successor_id"), ["predecessor_id", "successor_id"], "anti"
+    )
+    by_levels = _with_confidence(materialize(_best_matches(candidates, profiles)))
+    by_name = _respellings(series, stopped.join(scales, "id_metrica"), spellings)
+    links = union_all([by_name, by_levels])
 
     best_first = Window.partitionBy("predecessor_id").orderBy(F.desc("confidence"), F.desc("kind"))
     chosen = links.withColumn("rank", F.row_number().over(best_first)).where("rank = 1")
@@ -115,6 +127,25 @@ def _series_ends(adjusted: DataFrame) -> DataFrame:
     )
 
 
+def _latest_spellings(series: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each ``id_grupo`` with other spellings, the ``latest_id``: the one that reports last."""
+    clusters = alias_clusters(groups).where("cluster_size > 1").select("id_grupo", "cluster_id")
+    latest = F.max(F.struct("group_last", "group_first", "id_grupo"))["id_grupo"].alias("latest_id")
+    survivors = series.join(clusters, "id_grupo").groupBy("cluster_id").agg(latest)
+    return clusters.join(survivors, "cluster_id").select("id_grupo", "latest_id")
+
+
+def _under_latest_spelling(adjusted: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The series of whole companies, so that a successor counts once however it is spelled."""
+    moved = adjusted.join(spellings, "id_grupo").withColumn("id_grupo", F.col("latest_id"))
+    merged = (
+        moved.groupBy(*SERIES, "month_no")
+        .agg(F.max("size").alias("size"), F.avg("level").alias("level"))
+        .withColumn("size", F.max("size").over(Window.partitionBy(*SERIES)))
+    )
+    return adjusted.join(spellings, "id_grupo", "anti").unionByName(merged)
+
+
 def _metric_scales(series: DataFrame) -> DataFrame:
     """Per metric: how far levels drift within a series, and how they spread across series."""
     # For normal noise, the median absolute value is 0.67 standard deviations.
@@ -163,12 +194,12 @@ def _gains(series: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """The pairs of a departure and a gain that are the only two profiles with some signature.
+    """Each departure with the gains next below and above it under any of its signatures.
 
     Each trial lays a randomly shifted grid over the levels and takes a profile's series in random
     order, those that tell groups apart tending to come first. Every prefix of that order is a
-    signature, so however many profiles there are, some prefix is just long enough to single out a
-    pair. A signature that several share only defers to the longer ones.
+    signature. Its profiles are ranked by their level in the last of those series, in at most 512
+    steps, so a crowded signature costs no more than an ordinary one.
     """
     shift, priority = (
         F.pmod(F.xxhash64("trial", "id_metrica", "id_servico", F.lit(n)), F.lit(1024)) / 1024
@@ -177,23 +208,41 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     width = F.col("noise") * F.pow(2, 2 + F.col("trial") % 4)
     cell = F.xxhash64("id_metrica", "id_servico", F.floor(F.col("level") / width + shift))
     prefix = Window.partitionBy(*_PROFILE, "trial").orderBy(F.desc(priority * F.col("spread")))
-    departs = F.col("kind") == "stopped"
-    return (
+    signed = (
         spread(profiles, growth=_SIGNATURE_TRIALS)
         .withColumn("trial", F.explode(F.lit(list(range(_SIGNATURE_TRIALS)))))
-        .withColumn("signature", F.bit_xor(cell).over(prefix))
-        .groupBy(*_SEARCH, "trial", "signature")
-        .agg(
-            F.count("*").alias("profiles"),
-            F.max(F.when(departs, F.col("id_grupo"))).alias("predecessor_id"),
-            F.max(F.when(~departs, F.col("id_grupo"))).alias("successor_id"),
-        )
-        .where("profiles = 2 AND predecessor_id <> successor_id")
-        .select(*_SEARCH, "predecessor_id", "successor_id")
+        .withColumn("signature", F.xxhash64(*_SEARCH, "trial", F.bit_xor(cell).over(prefix)))
+        .withColumn("step", F.floor(F.col("level") / F.col("noise") / _NEARNESS_STEP))
+    )
+    departs = F.col("kind") == "stopped"
+    # Of gains at the same step, each signature draws another.
+    gain = F.min_by("id_grupo", F.when(~departs, F.xxhash64("signature", "id_grupo")))
+    both_ways = (Window.partitionBy("signature").orderBy(by("step")) for by in (F.asc, F.desc))
+    nearest = F.array(*(F.last("gain", ignorenulls=True).over(way) for way in both_ways))
+    neighbours = (
+        signed.groupBy("signature", "step")
+        .agg(gain.alias("gain"), F.bool_or(departs).alias("has_departure"))
+        .withColumn("nearest", nearest)
+        .where("has_departure")
+        .select("signature", "step", F.explode(F.array_compact("nearest")).alias("successor_id"))
+    )
+    return (
+        signed.where(departs)
+        .join(neighbours, ["signature", "step"])
+        .select(*_SEARCH, F.col("id_grupo").alias("predecessor_id"), "successor_id")
+        .where("predecessor_id <> successor_id")
         .distinct()
     )
 
 
+def _level_evidence(sigma: Column) -> Column:
+    """Aggregate: the log odds that each ``level`` continues ``left_level`` and isn't just any."""
+    distance = (F.col("level") - F.col("left_level")) / sigma
+    rarity = F.least(F.abs(F.col("level") - F.col("centre")) / F.col("spread"), F.lit(2))
+    ratio = F.col("spread") / sigma * F.exp((rarity**2 - distance**2) / 2)
+    return F.sum(F.log(_MISMATCH + (1 - _MISMATCH) * ratio))
+
+
 def _best_matches(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
     """The candidates with odds above even that are each other's best partner."""
     sized = profiles.withColumn("size", F.count("*").over(Window.partitionBy(*_PROFILE)))
@@ -208,16 +257,11 @@ def _best_matches(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
     gains = sized.where("kind <> 'stopped'").withColumnRenamed("id_grupo", "successor_id")
     rivals = gains.groupBy(*_SEARCH).agg(F.count_distinct("successor_id").alias("rivals"))
 
-    # How much likelier a level is as the departed one's continuation than as any group's level.
-    sigma = F.hypot("noise", F.zeroifnull("error"))
-    distance = (F.col("level") - F.col("left_level")) / sigma
-    rarity = F.least(F.abs(F.col("level") - F.col("centre")) / F.col("spread"), F.lit(2))
-    ratio = F.col("spread") / sigma * F.exp((rarity**2 - distance**2) / 2)
     shared = F.count("*")
     # A merger leaves no trace in rates, so only a new group must have all the departed's series.
     missing = F.when(F.col("kind") == "renamed", F.col("left_size") - shared).otherwise(0)
     evidence = (
-        F.sum(F.log(_MISMATCH + (1 - _MISMATCH) * ratio))
+        _level_evidence(F.hypot("noise", F.zeroifnull("error")))
         + (missing + F.col("size") - shared) * log(_MISMATCH)
         - F.log("rivals")
     )
@@ -227,7 +271,7 @@ def _best_matches(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
         .join(rivals, _SEARCH)
         .groupBy(*_SEARCH, "predecessor_id", "successor_id", "kind", "left_size", "size", "rivals")
         .agg(shared.alias("shared_series"), evidence.alias("evidence"))
-        .where("shared_series >= 2 AND evidence > 0")
+        .where("evidence > 0")
     )
     # A group can take over several others in the course of time, but has only one former name.
     takeover = F.when(F.col("kind") == "merged", F.col("handover"))
@@ -253,25 +297,30 @@ def _with_confidence(matches: DataFrame) -> DataFrame:
     return graded.where(~F.col("is_decoy")).join(grades, "grade").drop("grade", "is_decoy")
 
 
-def _respellings(series: DataFrame, stopped: DataFrame, groups: DataFrame) -> DataFrame:
-    """Stopped groups whose cluster of spellings has a member that reports for longer."""
-    clusters = alias_clusters(groups).where("cluster_size > 1").select("id_grupo", "cluster_id")
-    survivors = (
-        series.join(clusters, "id_grupo")
-        .groupBy("cluster_id")
-        .agg(F.max(F.struct("group_last", "group_first", "id_grupo")).alias("survivor"))
+def _respellings(series: DataFrame, stopped: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Stopped groups that have a spelling which reports for longer, with their levels compared."""
+    ends = series.selectExpr("id_grupo AS latest_id", "group_last AS successor_last").distinct()
+    continued = series.select(
+        F.col("id_grupo").alias("latest_id"),
+        "id_metrica",
+        "id_servico",
+        F.struct("first", "opening").alias("next"),
     )
+    # Spellings that report side by side are compared where they start, the others at the handover.
+    side_by_side = F.col("next.first") - F.col("first") < F.col("last") - F.col("next.first")
+    left_level = F.when(side_by_side, F.col("opening")).otherwise(F.col("closing"))
+    evidence = log(_RESPELLING_ODDS) + F.zeroifnull(_level_evidence(F.col("noise")))
     return (
-        stopped.selectExpr("id_grupo", "group_last AS handover")
-        .distinct()
-        .join(clusters, "id_grupo")
-        .join(survivors, "cluster_id")
-        .where("survivor.group_last > handover")
-        .selectExpr(
-            "id_grupo AS predecessor_id",
-            "survivor.id_grupo AS successor_id",
-            "handover",
-            "'respelled' AS kind",
-            "1D AS confidence",
+        stopped.join(spellings, "id_grupo")
+        .join(ends, "latest_id")
+        .where("successor_last > group_last")
+        .join(continued, ["latest_id", "id_metrica", "id_servico"], "left")
+        .withColumns({"left_level": left_level, "level": F.col("next.opening")})
+        .groupBy(
+            F.col("id_grupo").alias("predecessor_id"),
+            F.col("latest_id").alias("successor_id"),
+            F.col("group_last").alias("handover"),
         )
+        .agg(F.count("level").alias("shared_series"), evidence.alias("evidence"))
+        .withColumns({"kind": F.lit("respelled"), "confidence": F.expr("1 / (1 + exp(-evidence))")})
     )

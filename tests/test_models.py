@@ -238,6 +238,46 @@ def test_the_size_of_a_clean_break_is_exact(spark):
     assert_same_rows(found.select("ano_mes", "shift"), [(month_label(8), 25.0)])
 
 
+def test_a_lasting_shift_is_a_break_even_if_it_is_about_a_hundredfold(spark):
+    factors = [10, 60, 150, 500, 1 / 64]
+    facts = [
+        (month_label(n), f"G{factor}", "SCM", RATE, 2 if n < 44 else 2 * factor)
+        for factor in factors
+        for n in range(60)
+    ]
+    facts += [(month_label(n), "BRIEF", "SCM", RATE, 2) for n in range(11)]
+    adjusted = breaks.market_adjusted(star_of(spark, facts))
+    assert_same_rows(
+        breaks.level_shifts(adjusted).select("id_grupo", "ano_mes", F.col("shift") > 0),
+        [(n, month_label(44), factor > 1) for n, factor in enumerate(factors, start=1)],
+    )
+    assert_same_rows(breaks.too_short(adjusted).select("id_grupo", "months"), [(6, 11)])
+
+
+def test_two_spellings_a_single_series_and_a_look_alike_name(spark, tmp_path):
+    def report(name: str, levels: list[int], months: range) -> list[tuple]:
+        series = list(zip(("calls", "contracts", "credits"), levels))
+        return [(month_label(n), name, "SCM", *each) for each in series for n in months]
+
+    before, after = range(20), range(20, 40)
+    facts = report("ALPHA TEL", [100, 2000, 30], before) + report("LONELY", [77_000], before)
+    facts += report("NOVA REDE", [100, 2000, 30], after) + report("Nova Rede", [100, 2000], after)
+    facts += report("HEIRLOOM", [77_000], after)
+    facts += report("GAMMA LINK", [9, 50, 700], before) + report("GAMMA LINX", [600, 4, 9], after)
+
+    links = insights.group_succession_links(spark, write_tables(tmp_path, star_tables(facts)))
+
+    assert_same_rows(
+        links.select("predecessor", "successor", "kind", "shared_series", F.col("evidence") > 0),
+        [
+            ("ALPHA TEL", "Nova Rede", "renamed", 3, True),
+            ("LONELY", "HEIRLOOM", "renamed", 1, True),
+            ("GAMMA LINK", "GAMMA LINX", "respelled", 3, False),
+        ],
+    )
+    assert links.where("kind = 'respelled'").first().confidence == pytest.approx(0.02 / 1.02)
+
+
 def test_planted_successions_are_linked_and_unrelated_exits_are_not(spark, tmp_path):
     draw = random.Random(4)
     facts, expected = [], []
@@ -274,7 +314,7 @@ def test_planted_successions_are_linked_and_unrelated_exits_are_not(spark, tmp_p
             report(successor, {s: own[s] + levels[s] * (s[1] != RATE) for s in own}, after)
             expected.append((name, successor, "merged"))
         elif case < 14:
-            report(name.title()[:-1], new_levels(), after)
+            report(name.title()[:-1], levels, after)
             expected.append((name, name.title()[:-1], "respelled"))
         elif case < 40:
             report(successor, new_levels(), range(draw.randrange(8, 30), 48))
