@@ -104,7 +104,7 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
 
     links = [_compare_leaves(union_all(passes).where(is_leaf), signatures, forest)]
     links += [members.selectExpr("set_id AS source", "first AS target") for members in taken_whole]
-    followers = connected_components(union_all(links)).toDF("set_id", "group")
+    followers = connected_components(union_all(links), settle).toDF("set_id", "group")
     grouped = followers.union(followers.select("group", "group").distinct())
     return grouped.join(passes[0].groupBy("set_id").agg(F.sum("size").alias("company")), "set_id")
 
@@ -150,7 +150,7 @@ def _dense_nodes(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFra
         return F.expr(f"pow(2 * avg(getbit(sketch, {bit})) - 1, 2)")
 
     total = F.aggregate(F.array(*map(leaning, range(SKETCH_BITS))), F.lit(0.0), lambda a, b: a + b)
-    nodes = members.join(sets.select("set_id", "sketch"), "set_id").groupBy("node")
+    nodes = sets.join(broadcast_if_small(members), "set_id").groupBy("node")
     is_dense = F.col("similarity") >= _DENSE_SHARE_OF_THRESHOLD * forest.threshold
     return settle(nodes.agg((total / SKETCH_BITS).alias("similarity")).where(is_dense))
 

@@ -181,7 +181,7 @@ def _confirm(candidates: DataFrame, search: Search) -> DataFrame:
     meetings = meetings.withColumn("own", own).withColumn("other", F.explode(others))
     cell = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
     links = links.union(_link_cells(meetings, cell, in_core, search))
-    return connected_components(links.toDF("source", "target")).toDF("set_id", "root")
+    return connected_components(links.toDF("source", "target"), settle).toDF("set_id", "root")
 
 
 def _link_cells(sets: DataFrame, cell: Column, at_centre: Column, search: Search) -> DataFrame:

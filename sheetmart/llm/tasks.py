@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheetmart.execution import materialize
+from sheetmart.execution import compacted, materialize
 from sheetmart.llm.arrays import bounded_runs
 
 SLICE_BYTES = 2 * 2**20
@@ -40,12 +40,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, then free the shuffle files that led to them."""
     conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
+    if conf.get(_DROP_SHUFFLE_FILES) == "true":
+        return materialize(compacted(rows))
     conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        return materialize(compacted(rows))
     finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+        conf.set(_DROP_SHUFFLE_FILES, "false")
 
 
 def _ship_code() -> None:
