@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sheetmart.execution import scratch_scope
-from sheetmart.sources.store import Changes, Marks, TableStore
+from sheetmart.execution import map_batches, scratch_scope
+from sheetmart.sources.store import Changes, Marks, TableStore, upserts_mark
 
 
 def start_job(
@@ -74,13 +75,13 @@ class KeyedTable:
         return self.merge(rows) if len(folders) > 1 else rows
 
     def stage_upsert(self, store: TableStore, rows: DataFrame) -> tuple[Changes, Marks]:
-        upserts = (store.mark(f"{self.name}_upserts") or 0) + 1
+        upserts = (store.mark(upserts_mark(self.name)) or 0) + 1
         folders = store.folders(self.name)
         # There is a folder for each 1 in the binary form of the number of upserts.
         kept = upserts.bit_count() - 1
         recent = store.read_folders(folders[kept:], self.schema)
         folder = store.stage(self.name, self.merge(recent.unionByName(rows.select(recent.columns))))
-        return {self.name: [*folders[:kept], folder]}, {f"{self.name}_upserts": upserts}
+        return {self.name: [*folders[:kept], folder]}, {upserts_mark(self.name): upserts}
 
     def upsert(self, store: TableStore, rows: DataFrame, marks: Marks) -> None:
         changes, own_marks = self.stage_upsert(store, rows)
@@ -88,15 +89,14 @@ class KeyedTable:
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it, however late its repeats come.
+    """Each ``obs_id`` once, in the batch that first brings it, however late its repeats come.
 
-    A streaming ``dropDuplicates`` would send all copies of a row to one task. An aggregation
-    combines them before the shuffle, and a row is new if only one batch has ever held it.
+    The state holds nothing but the ids. All repeats of an id go to one task, so they are thinned
+    out before the shuffle.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    return map_batches(stream, _first_of_each_id, stream.schema).dropDuplicates(["obs_id"])
+
+
+def _first_of_each_id(rows: pa.RecordBatch) -> list[pa.RecordBatch]:
+    ids = rows["obs_id"].dictionary_encode(null_encoding="encode").indices
+    return [rows.take(np.unique(ids, return_index=True)[1])]

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sheetmart.execution import materialize
 from sheetmart.mart.loading import numbered_facts, stage_members
+from sheetmart.mart.slices import FACTS_WITH_ORIGIN
 from sheetmart.mart.tables import LAST_FACT_ID, Mart
 from sheetmart.operators.keys import keyed, with_obstacle
 from sheetmart.operators.members import incoming_members
@@ -16,7 +17,6 @@ from sheetmart.sources.store import Marks
 from sheetmart.sources.tables import SCHEMAS
 from sheetmart.streaming.batches import first_deliveries, start_job
 
-STREAMED_FACTS = "streamed_facts"
 QUARANTINE = "quarantined_observations"
 
 
@@ -34,10 +34,10 @@ def start_mart_load(
         changes, _ = stage_members(mart, incoming_members(usable, mart.settings))
         last_id = mart.last_fact_id()
         facts, count = numbered_facts(keyed(usable, mart.star(changes)), last_id, "obs_id")
-        rejected = judged.where(F.isnotnull("obstacle"))
-        changes |= mart.stage_appends({FACTS.name: facts, QUARANTINE: rejected})
-        # The new files also hold obs_id, which readers of the fact table don't see.
-        changes[STREAMED_FACTS] = [*mart.folders(STREAMED_FACTS), changes[FACTS.name][-1]]
+        additions = {FACTS.name: facts} if count else {}
+        if not (rejected := judged.where(F.isnotnull("obstacle"))).isEmpty():
+            additions[QUARANTINE] = rejected
+        changes |= mart.stage_appends(additions)
         mart.check(changes)
         mart.publish(changes, {**marks, LAST_FACT_ID: last_id + count})
 
@@ -45,8 +45,8 @@ def start_mart_load(
 
 
 def streamed_facts(mart: Mart) -> DataFrame:
-    """The facts that the stream has appended, each with the ``obs_id`` that it came from."""
-    return mart.read(STREAMED_FACTS, f"{FACTS.ddl}, obs_id bigint")
+    """The mart's facts that the stream has appended, each with the ``obs_id`` it came from."""
+    return mart.read(FACTS.name, FACTS_WITH_ORIGIN).where(F.isnotnull("obs_id"))
 
 
 def quarantined_observations(mart: Mart) -> DataFrame:

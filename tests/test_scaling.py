@@ -8,16 +8,20 @@ import re
 from datetime import datetime, timedelta
 from fractions import Fraction
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart import execution
+from sheetmart.mart import slices
+from sheetmart.mart.tables import Mart
 from sheetmart.operators import components, files, keys, members, restatements
 from sheetmart.operators.order_statistics import exact_quantiles, places
-from sheetmart.plans import all_queries, revisions_sql
+from sheetmart.plans import all_queries, loads, revisions_sql
 from sheetmart.schema import FACTS, GROUPS
 from sheetmart.sources.filesystem import FileSystem
 from sheetmart.sources.tables import read_star, read_table
@@ -120,6 +124,52 @@ def test_a_hot_group_is_split_when_its_dimension_is_too_large_to_broadcast(cramp
     assert "skew=true" in final_plan(labelled)
 
 
+def test_a_hot_grain_is_split_in_both_joins_of_a_merge(cramped, tmp_path, monkeypatch):
+    groups = ["HOT" if n % 3 == 0 else f"G{n % 50}" for n in range(6000)]
+    tables = star_tables([("2019-01", group, "SCM", RATE, n) for n, group in enumerate(groups)])
+    reports = [observation(n, group, n, site=f"site {n}") for n, group in enumerate(groups)]
+    tables["staged_observations"] = [report for report in reports if "G1" not in report]
+    data_dir = write_tables(tmp_path, tables)
+    stored = f"{data_dir}/{FACTS.name}.parquet"
+    pq.write_table(pq.read_table(stored), stored, row_group_size=500)
+    cramped.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    cramped.conf.set("spark.sql.files.maxRecordsPerFile", "500")
+    stage, plans = Mart.stage, []
+
+    def recording(self, table, rows, *options):
+        plans.append(final_plan(rows) if "obs_id" in rows.columns else "")
+        return stage(self, table, rows, *options)
+
+    monkeypatch.setattr(Mart, "stage", recording)
+    plans.append(final_plan(loads.merge_restated_facts(cramped, data_dir)))
+    grain_joins = re.findall(r"Join(\S*) \[id_tempo\S* id_grupo", "\n".join(plans))
+    assert grain_joins == ["(skew=true)"] * 2
+
+
+@pytest.mark.parametrize("hot_value", ["id", "1"])
+def test_fact_ids_run_on_across_blocks_and_retries(spark, tmp_path, monkeypatch, hot_value):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    class Flaky(Mart):
+        def stage(self, table, rows, *options):
+            return super().stage(table, rows.mapInArrow(fail_at_first, rows.schema), *options)
+
+    monkeypatch.setattr(slices, "FACTS_PER_BLOCK", 200)
+    rows = spark.range(3000, numPartitions=4).selectExpr(
+        "id % 2 AS id_tempo",
+        *(f"1L AS {name}" for name in ("id_grupo", "id_servico", "id_metrica")),
+        f"CAST(if(id % 3 = 0, {hot_value}, id) AS decimal(28,12)) AS valor",
+    )
+    mart = Flaky(spark, str(tmp_path))
+    folders, count = slices.stage_new_facts(mart, rows, after=7)
+    facts = mart.read_folders(folders, FACTS.ddl)
+    assert sorted(row.id_fato for row in facts.collect()) == list(range(8, 8 + count))
+    assert_same_rows(facts.drop(FACTS.id), rows)
+
+
 def test_a_hot_set_of_copies_is_split(cramped):
     entries = one_third_on_key_one(cramped, "version").selectExpr(
         "id AS file_id",
@@ -216,3 +266,13 @@ def test_work_folders_lie_in_the_shared_folder_and_only_they_are_removed(spark,
     FileSystem(spark, str(tmp_path)).remove_temporary_folder(str(tmp_path))
     assert outer.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert outer.exists() and tmp_path.exists() and not any(Path(f).exists() for f in made)
+
+
+def test_without_a_shared_folder_only_a_single_process_runs_and_no_setting_changes():
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master="local[2]", **{"getCheckpointDir.return_value": None})
+    assert execution._shared_root(session) == execution._shared_root(session)
+    session.sparkContext.setCheckpointDir.assert_not_called()
+    session.sparkContext.master = "local-cluster[2,1,1024]"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        execution._shared_root(session)

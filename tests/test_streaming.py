@@ -6,18 +6,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sheetmart.mart.loading import full_load
 from sheetmart.mart.tables import Mart
 from sheetmart.operators.keys import with_labels
 from sheetmart.plans import streams, streams_sql
 from sheetmart.schema import FACTS, LABELS
-from sheetmart.sources.folders import read_site_folders
 from sheetmart.sources.store import TableStore
 from sheetmart.streaming import ingest, mart_load, views
 from sheetmart.streaming.batches import KeyedTable
 from sheetmart.streaming.sources import STATE_SETTINGS, replay_table, watch_folder
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.datasets import arrow_table, number, observation
-from tests.workbooks import row, workbook, write_files
+from tests.datasets import arrow_table, frame, number, observation
 
 
 def appended_facts(mart: Mart):
@@ -129,17 +128,23 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path, deliver):
     assert_same_rows(views.CURRENT_VALUES.read(store).select("obs_id"), [(1,), (3,)])
 
 
-def test_workbooks_are_ingested_from_real_folders_as_they_appear(spark, tmp_path):
-    store = TableStore(spark, f"{tmp_path}/store")
-    content = workbook(row("G", "M", "2019-01"), row("OI", "Rate", 1.5))
-    # The damaged workbook is made up for the test.
-    for arrivals in ({"a/manual/SCM.ods": content}, {"b/download/SMP.ods": content[:50]}):
-        write_files(tmp_path / "sites", arrivals)
-        files = read_site_folders(spark, f"{tmp_path}/sites", streaming=True)
-        ingest.start_workbook_ingest(files, store).awaitTermination()
-    assert_same_rows(ingest.ingested_observations(store).select("valor"), [(number(1.5),)])
-    quarantined = ingest.quarantined_files(store)
-    assert_same_rows(quarantined.select("site", "reason"), [("b", "unreadable")])
+def test_a_long_running_load_stays_small_and_gives_way_to_a_full_load(spark, tmp_path, deliver):
+    mart = Mart(spark, f"{tmp_path}/mart")
+    for n, service in enumerate(["XYZ", "SCM", "XYZ"]):
+        stream = deliver(observation(n, "OI", n), observation(10 + n, "OI", n, service=service))
+        mart_load.start_mart_load(stream, mart).awaitTermination()
+    state = stream.sparkSession.read.load(f"{mart.root}/_checkpoints/mart_load", "statestore")
+    assert state.select("key.*").columns == ["obs_id"]
+    assert len(mart.folders(mart_load.QUARANTINE)) == 2
+
+    mart.compact()
+    assert {len(mart.folders(table)) for table in mart.tables()} == {1}
+    assert_same_rows(mart_load.streamed_facts(mart).select("obs_id"), [(0,), (1,), (2,), (11,)])
+    assert mart_load.quarantined_observations(mart).count() == 2
+
+    streamed = mart.folders(FACTS.name)
+    full_load(mart, frame(spark, "staged_observations", [observation(1, "OI", 1)]))
+    assert mart_load.streamed_facts(mart).isEmpty() and set(streamed) <= set(mart.leftovers())
 
 
 def test_a_keyed_table_keeps_few_folders_and_loses_no_row(spark, tmp_path):
