@@ -25,7 +25,7 @@ _BYTE_TO_CHAR = dict(zip(_VISIBLE, _VISIBLE)) | dict(zip(_HIDDEN, count(256)))
 _CHAR_TO_BYTE = {char: byte for byte, char in _BYTE_TO_CHAR.items()}
 
 # Latin, Cyrillic, punctuation, kana and Han: normalizing these doesn't depend on their neighbours.
-_PLAIN_RANGES = ((0x21, 0x24F), (0x400, 0x481), (0x2010, 0x2027), (0x3041, 0x3096), (0x4E00, 0x9FA5))
+_NOT_PLAIN = "[^!-~¡-ɏЀ-ҁ‐-‧ぁ-ゖ一-龥]"
 _WHITE_SPACE_TO_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _PLAIN_NORMALIZERS = [{"type": "NFC"}, _WHITE_SPACE_TO_SPACE, {"type": "Lowercase"}]
 _LONG_PIECE_BYTES = 48
@@ -46,14 +46,12 @@ class PreTokenizer:
     def __init__(self, tokenizer: Tokenizer):
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._pattern = _plain_pattern(json.loads(tokenizer.to_str()))
-        spans = "".join(f"{chr(low)}-{chr(high)}" for low, high in _PLAIN_RANGES)
-        self._not_plain = rf"[^{spans}]|[\x{{7F}}-\x{{A0}}]"
 
     def are_plain(self, words: pa.Array) -> np.ndarray:
         """Which words ``split_plain`` can take."""
         if self._pattern is None:
             return np.zeros(len(words), bool)
-        return ~np.asarray(pc.match_substring_regex(words, self._not_plain))
+        return ~np.asarray(pc.match_substring_regex(words, _NOT_PLAIN))
 
     def split_plain(self, words: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all words, and the offsets of the words among them."""
@@ -122,7 +120,8 @@ class Merger:
             at = best[merging] & 0xFFFFFFFF
             symbols[places[at]] = self._merged_ids[best[merging] >> 32]
             ranks[places[at]], alive[places[at + 1]] = self._never, False
-            inner_left, inner_right = at[at > bounds[:-1][merging]], at[at + 2 < bounds[1:][merging]]
+            inner_left = at[at > bounds[:-1][merging]]
+            inner_right = at[at + 2 < bounds[1:][merging]]
             lefts = places[np.concatenate([inner_left - 1, inner_right])]
             rights = places[np.concatenate([inner_left, inner_right + 2])]
             ranks[lefts] = self._rank(symbols[lefts], symbols[rights])

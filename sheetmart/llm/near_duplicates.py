@@ -84,8 +84,8 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
         listed = broadcast_if_small(listed.select("identity"))
         return docs.join(listed, _identity(docs) == listed["identity"], how)
 
-    repeated_leaders = matching(verdicts.where("leads"), "left_semi")
-    return matching(verdicts, "left_anti").union(repeated_leaders.dropDuplicates(["doc_id", "text"]))
+    repeated_leaders = matching(verdicts.where("leads"), "semi")
+    return matching(verdicts, "anti").union(repeated_leaders.dropDuplicates(["doc_id", "text"]))
 
 
 def _identity(docs: DataFrame) -> Column:
@@ -108,7 +108,8 @@ def _with_leaders(docs: DataFrame, search: Search) -> DataFrame:
 
     sets = rows.where("set_id = row AND n_shingles > 0")
     sets = settle(sets.select("set_id", "identity", "signature", "sketch"))
-    members = candidate_groups(sets, search.forest).join(sets.select("set_id", "identity"), "set_id")
+    grouped = candidate_groups(sets, search.forest)
+    members = grouped.join(sets.select("set_id", "identity"), "set_id")
     candidates = texts.join(broadcast_if_small(settle(members)), "identity").drop("identity")
     links = _confirm(settle(candidates.dropDuplicates(["set_id"])), search)
 

@@ -28,7 +28,9 @@ class _Level:
         self.parts = [*pointers.parts, *ids.parts, *weights.parts]
 
     @classmethod
-    def of(cls, n_parents: int, parents: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> _Level:
+    def of(
+        cls, n_parents: int, parents: np.ndarray, ids: np.ndarray, weights: np.ndarray
+    ) -> _Level:
         order = np.argsort(parents << 32 | ids)
         parents, ids = parents[order], ids[order]
         firsts = run_starts(parents)

@@ -85,7 +85,7 @@ class Layout:
 def read_layout(html: str, use_markup: bool = True) -> Layout:
     """With ``use_markup``, elements that the page itself sets apart are marked as furniture."""
     reader = _Reader()
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
     reader.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if closing:
@@ -188,7 +188,7 @@ def _names(attributes: dict[str, str]) -> str:
 
 def _has_furniture_word(names: str, apart_from: str = "") -> bool:
     own = " ".join(name for name in names.split() if not name.startswith(_DESCRIPTIVE_PREFIXES))
-    return any(word in _FURNITURE_WORDS and word != apart_from for word in re.findall("[a-z]+", own))
+    return bool(_FURNITURE_WORDS.intersection(re.findall("[a-z]+", own)) - {apart_from})
 
 
 def _mark_furniture(elements: list[Element]) -> None:

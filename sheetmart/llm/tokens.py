@@ -27,7 +27,7 @@ from sheetmart.llm.words import Words, split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _REMEMBERED_WORDS, _REMEMBERED_CHARS = 300_000, 40
-_SPACING_PROBE = " It's  1 2, a\tb\n\nc ́d\r\n's. . \v\fΣ é "
+_SPACING_PROBE = " It's  1 2, a\tb\n\nc \u0301d\r\n's. . \v\fΣ é "
 
 
 def tokenizer_path(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:

@@ -81,5 +81,6 @@ def test_spans_in_odd_long_and_repeated_rows(spark):
 def test_empty_tables_on_either_side(spark):
     rows = [(1, prose(random.Random(12), 30))]
     for docs, items, expected in ((rows, [], [(False,)]), ([], rows, [])):
-        found = find_contamination(table(spark, "documents", docs), table(spark, "benchmark", items))
+        tables = table(spark, "documents", docs), table(spark, "benchmark", items)
+        found = find_contamination(*tables)
         assert_same_rows(found.select("contaminated"), expected)

@@ -74,7 +74,7 @@ class TextbookModel:
 
 
 @pytest.mark.parametrize(("discounts", "common_words"), [((1, 1, 2), 9), ((1,), 2**20)])
-def test_scores_of_odd_long_and_repeated_rows(spark, tmp_path, monkeypatch, discounts, common_words):
+def test_odd_long_and_repeated_rows(spark, tmp_path, monkeypatch, discounts, common_words):
     monkeypatch.setattr(language_model, "_TOKENS_PER_BUCKET", 9000)
     draw = random.Random(16)
     texts = [prose(draw, draw.randrange(99), "ab") for _ in range(200)]

@@ -67,7 +67,8 @@ def test_a_hot_group_is_split_into_bounded_cells_and_loses_no_link(spark, monkey
     monkeypatch.setattr(near_duplicates, "_link_cells", measuring)
     rows = list(enumerate(texts))
     search = Search(forest=Forest(leaf_size=12, max_depth=6), block_bytes=25_000)
-    assert_same_rows(find_near_duplicates(table(spark, "documents", rows), search), components(rows))
+    found = find_near_duplicates(table(spark, "documents", rows), search)
+    assert_same_rows(found, components(rows))
     assert len(largest_cells) == 2 and max(largest_cells) < 90
 
 

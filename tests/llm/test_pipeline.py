@@ -15,11 +15,11 @@ def test_each_stage_removes_its_own_cases_and_changes_no_column(spark, tmp_path)
     alphabets = {"aa": "aeilnrst", "bb": "aoukmpst"}
     clean = [(n, prose(draw, 200, alphabets[a]), a) for n, a in enumerate(list(alphabets) * 15)]
     clean += [(30, prose(draw, 30_000, alphabets["aa"]), None), (None, clean[0][1][::-1], "aa")]
-    item = prose(draw, 30, alphabets["aa"])
+    item, near_copy = prose(draw, 30, alphabets["aa"]), reworded(draw, clean[3][1], 2)
     removed = {
         "quality_rules": [(40, None, "aa"), (41, "", None), (42, "buy now " * 99, "aa")],
         "language_id": [(43, prose(draw, 200, "αβγδεζηθ"), None)],
-        "near_dedup": [clean[1], (44, clean[2][1], "aa"), (45, reworded(draw, clean[3][1], 2), "bb")],
+        "near_dedup": [clean[1], (44, clean[2][1], "aa"), (45, near_copy, "bb")],
         "decontamination": [(46, f"{prose(draw, 200, alphabets['aa'])} {item.title()}.", "aa")],
     }
     data_dir = write_corpus(tmp_path, documents=sum(removed.values(), clean), benchmark=[(1, item)])

@@ -48,8 +48,8 @@ def unmarked_site(draw: random.Random, host: str, n_pages: int, n_adverts: int)
     pages = []
     for number in range(n_pages):
         lines = [prose(draw, 30) for _ in range(draw.randint(1, 6))] + ["The end."] * (number % 2)
-        article = "".join(f"<p>{line}</p>" for line in lines)
-        parts = [top, draw.choice(adverts), f"{article}<div>Tell a friend</div>", f"{bottom} {number}"]
+        article = "".join(f"<p>{line}</p>" for line in lines) + "<div>Tell a friend</div>"
+        parts = [top, draw.choice(adverts), article, f"{bottom} {number}"]
         html = "".join(f"<div>{part}</div>" for part in parts)
         pages.append((f"https://{host}/{number}", html, "\n".join(lines)))
     return pages

@@ -67,7 +67,8 @@ def test_counts_of_odd_long_and_repeated_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
     docs = table(spark, "documents", [*rows, (99, "hello, world " * 200_000)])
     counted = count_tokens(with_clashes(docs, "n_tokens N_BYTES"), tokenizer_path())
-    expected = [(n, len((text or "").encode()), len(library.encode(text or ""))) for n, text in rows]
+    texts = [(n, text or "") for n, text in rows]
+    expected = [(n, len(text.encode()), len(library.encode(text))) for n, text in texts]
     expected.append((99, 2_600_000, 600_000))
     assert_same_rows(counted.select("doc_id", "n_bytes", "n_tokens"), expected)
     assert count_tokens(table(spark, "documents", []), tokenizer_path()).count() == 0

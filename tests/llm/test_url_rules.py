@@ -49,7 +49,8 @@ def test_nested_tied_and_repeated_rules_on_odd_and_repeated_urls(spark):
         result.select("url", "key", "host", "path", "rule", "verdict"),
         [(url, "clash", *judged(url, [*rules, ("ab.a", "", "block")])) for url in urls],
     )
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", result._jdf.queryExecution().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
 def test_without_rules_the_default_holds_and_without_pages_there_is_no_row(spark):
