@@ -14,10 +14,12 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyarrow import fs
 
+_LOCATION = re.compile(r"(?:(\w+):(?://([^/]*))?)?(.*)", re.DOTALL)
+
 
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a location and the path in it. No part of the path is an escape."""
-    scheme, authority, path = re.fullmatch(r"(?s)(?:(\w+):(?://([^/]*))?)?(.*)", location).groups("")
+    scheme, authority, path = _LOCATION.fullmatch(location).groups("")
     if scheme in ("", "file"):
         return fs.LocalFileSystem(), path
     system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
