@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -44,18 +45,26 @@ class Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def cut(self, longest: int) -> Iterator[Piece]:
+        width = len(self.ids) // self.length
+        for at in range(0, self.length, longest):
+            ids = self.ids[at * width : (at + longest) * width]
+            yield Piece(self.doc_id, self.start + at, len(ids) // width, self.doc_tokens, ids)
+
 
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
     capacity: int = 4096,
     end_id: int = 2,
+    max_padding: float = 0.03,
     group_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Place every token of ``doc_id`` and ``text`` rows in a sequence of at most ``capacity``.
 
-    A document is its ids followed by ``end_id``, so a null or empty text is that id alone. Only a
-    document longer than ``capacity`` is cut, at multiples of it. There is a row per piece:
+    A document is its ids followed by ``end_id``, so a null or empty text is that id alone. One
+    longer than ``capacity`` is cut at multiples of it. Others stay whole, unless that takes more
+    sequences than the tokens need by a share above ``max_padding``. There is a row per piece:
     ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``ids`` (little-endian
     unsigned 32-bit), ``sequence_id`` and ``offset`` in that sequence. Sequence ids have gaps.
 
@@ -63,8 +72,8 @@ def pack_documents(
     Pieces of equal length are taken in the order of their ids. An empty table gives no rows.
     About ``group_bytes`` of text are balanced together; more saves a little padding.
     """
-    if capacity < 1:
-        raise ValueError("capacity has to be positive")
+    if capacity < 1 or max_padding < 0:
+        raise ValueError("capacity has to be positive, and max_padding must not be negative")
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_file)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -80,8 +89,8 @@ def pack_documents(
         for group, rows in sorted_groups(batches, "group"):
             next_sequence = group << _GROUP_SHIFT
             for pool in _pools(_pieces(rows, encoder(), capacity, end_id)):
-                windows = fill_windows([piece.length for piece in pool], capacity)
-                yield dict(zip(_PIECE_COLUMNS, zip(*_placed(pool, windows, next_sequence))))
+                windows = pack_pool(pool, capacity, max_padding)
+                yield dict(zip(_PIECE_COLUMNS, zip(*_placed(windows, next_sequence))))
                 next_sequence += len(windows)
 
     types = (f"{name} {'binary' if name == 'ids' else 'bigint'}" for name in _PIECE_COLUMNS)
@@ -112,9 +121,8 @@ def _pieces(
         ended = np.insert(ids, offsets[1:], end_id)
         documents = np.split(ended, (offsets + np.arange(len(offsets)))[1:-1])
         for doc_id, document in zip(rows["doc_id"].to_pylist(), documents):
-            for start in range(0, len(document), capacity):
-                part = document[start : start + capacity]
-                yield Piece(doc_id, start, len(part), len(document), part.tobytes())
+            whole = Piece(doc_id, 0, len(document), len(document), document.tobytes())
+            yield from whole.cut(capacity)
 
 
 def _pools(pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
@@ -130,12 +138,23 @@ def _pools(pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
         yield pool
 
 
-def _placed(pool: list[Piece], windows: list[list[int]], first_sequence: int) -> Iterator[tuple]:
+def _placed(windows: list[list[Piece]], first_sequence: int) -> Iterator[tuple]:
     for sequence_id, window in enumerate(windows, first_sequence):
         offset = 0
-        for position in window:
-            yield *pool[position], sequence_id, offset
-            offset += pool[position].length
+        for piece in window:
+            yield *piece, sequence_id, offset
+            offset += piece.length
+
+
+def pack_pool(pool: list[Piece], capacity: int, max_padding: float) -> list[list[Piece]]:
+    """The pieces of each window. They are cut finer for as long as too many windows are needed."""
+    allowed = ceil(sum(piece.length for piece in pool) / capacity) * (1 + max_padding)
+    longest = capacity
+    while len(windows := fill_windows([piece.length for piece in pool], capacity)) > allowed:
+        longest = ceil(longest / 2)
+        cuts = (piece.cut(capacity if piece.length == capacity else longest) for piece in pool)
+        pool = list(chain.from_iterable(cuts))
+    return [[pool[position] for position in window] for window in windows]
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:

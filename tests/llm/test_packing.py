@@ -6,12 +6,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sheetmart.llm import packing
-from sheetmart.llm.packing import assemble_sequences, fill_windows, pack_documents
+from sheetmart.llm.packing import Piece, assemble_sequences, fill_windows, pack_documents, pack_pool
 from sheetmart.llm.tokens import tokenizer_path
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
@@ -40,6 +41,18 @@ def test_a_realistic_pool_needs_little_padding():
     assert sum(lengths) > 0.97 * 4096 * len(fill_windows(lengths, 4096))
 
 
+@pytest.mark.parametrize("length", [700, 1400, 2100, 3000, 4095])
+@pytest.mark.parametrize("n_docs", [3, 400])
+def test_documents_that_fit_badly_are_cut_finer_and_stay_complete(length, n_docs):
+    ids = np.arange(length, dtype="<u4").tobytes()
+    windows = pack_pool([Piece(n, 0, length, length, ids) for n in range(n_docs)], 4096, 0.03)
+    assert len(windows) <= 1.03 * np.ceil(n_docs * length / 4096)
+    assert max(sum(piece.length for piece in window) for window in windows) <= 4096
+    pieces = sorted(piece for window in windows for piece in window)
+    assert b"".join(piece.ids for piece in pieces) == ids * n_docs
+    assert all(piece.ids == ids[4 * piece.start :][: 4 * piece.length] for piece in pieces)
+
+
 def test_round_trip_of_odd_long_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(packing, "_POOL_PIECES", 90)
     draw, library = random.Random(6), Tokenizer.from_file(tokenizer_path())
@@ -48,7 +61,8 @@ def test_round_trip_of_odd_long_and_repeated_rows(spark, monkeypatch):
     rows = [*enumerate(texts), *[(7, "repeated row")] * 150, (None, "no id")]
     docs = with_clashes(table(spark, "documents", rows), "group ids offset length")
 
-    pieces = pack_documents(docs, tokenizer_path(), capacity=64, group_bytes=20_000)
+    settings = {"capacity": 64, "max_padding": 1, "group_bytes": 20_000}
+    pieces = pack_documents(docs, tokenizer_path(), **settings)
 
     documents = [(n, np.array([*library.encode(text or "").ids, 2], "<u4")) for n, text in rows]
     assert_same_rows(
@@ -68,7 +82,7 @@ def test_round_trip_of_odd_long_and_repeated_rows(spark, monkeypatch):
         assemble_sequences(pieces, 64).select("sequence_id", "ids"),
         [(n, ids.ljust(4 * 64, b"\0")) for n, ids in sequences.items()],
     )
-    shuffled = pack_documents(docs.repartition(3), tokenizer_path(), 64, group_bytes=20_000)
+    shuffled = pack_documents(docs.repartition(3), tokenizer_path(), **settings)
     assert_same_rows(shuffled, pieces)
 
 
