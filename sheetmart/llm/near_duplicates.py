@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.execution import broadcast_if_small
+from sheetmart.execution import broadcast_if_small, materialize
 from sheetmart.llm.arrays import as_binary
 from sheetmart.llm.chosen_path import Forest, bit_sketches, candidate_groups
 from sheetmart.llm.shingles import SIGNATURE_LENGTH, linked_roots, shingle_sets, signatures
@@ -150,7 +150,7 @@ def _profiles(texts: DataFrame, search: Search) -> DataFrame:
 
 def _confirm(candidates: DataFrame, search: Search) -> DataFrame:
     """``set_id`` and its component's ``root``, for all linked sets but the roots themselves."""
-    weight = F.octet_length("text") + _BYTES_PER_SET
+    weight = F.least(F.octet_length("text") + _BYTES_PER_SET, F.lit(search.block_bytes))
 
     def blocks_for(condition: Column) -> Column:
         return F.ceil(F.sum(F.when(condition, weight)) / search.block_bytes)
@@ -167,7 +167,7 @@ def _confirm(candidates: DataFrame, search: Search) -> DataFrame:
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     blocks = F.when(is_centre, every_block).otherwise(F.array(dealt_into("blocks")))
     dealt = candidates.withColumn("block", F.explode(blocks))
-    links = _link_cells(dealt, F.xxhash64("group", "block"), is_centre, search)
+    links = settle(_link_cells(dealt, F.xxhash64("group", "block"), is_centre, search))
     if large.isEmpty():
         return links
 
@@ -181,7 +181,7 @@ def _confirm(candidates: DataFrame, search: Search) -> DataFrame:
     meetings = split.join(broadcast_if_small(unfinished), "group")
     meetings = meetings.withColumn("own", own).withColumn("other", F.explode(others))
     cell = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
-    links = links.union(_link_cells(meetings, cell, in_core, search))
+    links = links.union(materialize(_link_cells(meetings, cell, in_core, search)))
     return connected_components(links.toDF("source", "target"), settle).toDF("set_id", "root")
 
 
@@ -206,4 +206,4 @@ def _link_cells(sets: DataFrame, cell: Column, at_centre: Column, search: Search
     known_root = F.when(at_centre, F.col("centre")).alias("known_root")
     cells = sets.select(cell.alias("cell"), "set_id", known_root, "text")
     ordered = cells.repartition("cell").sortWithinPartitions("cell")
-    return settle(map_partitions(ordered, link_all, "set_id bigint, root bigint"))
+    return map_partitions(ordered, link_all, "set_id bigint, root bigint")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmart.execution import flat_map, spread
+from sheetmart.execution import flat_map, materialize, spread
 from sheetmart.llm.arrays import bounded_runs
 from sheetmart.llm.tasks import SLICE_BYTES, Columns, map_partitions, settle, sorted_groups
 from sheetmart.sources.filesystem import FileSystem
@@ -72,7 +72,7 @@ def normalise_archives(archives: DataFrame, target: str, level: int = 6) -> Data
     dealt = paths.repartition(min(max(paths.count(), 1), _MAX_TASKS))
     sources = dealt.withColumn("source", F.col("path"))
     index = flat_map(sources, "source", lambda path: _normalise(path, target, level), _INDEX_SCHEMA)
-    return settle(index)
+    return materialize(index)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
