@@ -16,12 +16,14 @@ from sheetmart.mart.loading import full_load
 from sheetmart.mart.refresh import refresh
 from sheetmart.mart.replication import replicate
 from sheetmart.mart.tables import Mart
+from sheetmart.operators.targets import configured_targets, plan_downloads
 from sheetmart.plans import all_queries
 from sheetmart.session import build_session
 from sheetmart.settings import DEFAULTS, Settings
 from sheetmart.sources import workbooks
 from sheetmart.sources.database import Database
 from sheetmart.sources.folders import read_folder_pair, read_site_folders
+from sheetmart.sources.portal import extract_resources
 from sheetmart.sources.store import TableStore
 from sheetmart.streaming import ingest, mart_load, views
 from sheetmart.streaming.sources import watch_folder
@@ -89,6 +91,13 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _plan(args: Namespace) -> None:
+    """find the download link of every wanted service and year on stored portal pages"""
+    pages = _spark(args).read.parquet(args.pages).select("page_id", "site", "html")
+    wanted = configured_targets(pages, args.settings)
+    _deliver(plan_downloads(wanted, extract_resources(pages), args.settings), args)
+
+
 def _refresh(args: Namespace) -> None:
     """load raw workbooks into the mart, replacing its facts"""
     mart = _mart(args)
@@ -191,6 +200,9 @@ def _read_settings(path: str) -> Settings:
     values = json.loads(Path(path).read_text(encoding="utf-8"))
     if "services" in values:
         values["services"] = tuple(values["services"].items())
+    if "wanted_years" in values:
+        wanted = values["wanted_years"].items()
+        values["wanted_years"] = tuple((code, tuple(map(str, years))) for code, years in wanted)
     if "report_groups" in values:
         values["report_groups"] = tuple(values["report_groups"])
     return Settings(**values)
@@ -201,12 +213,13 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    on_mart = ArgumentParser(add_help=False)
-    on_mart.add_argument("--mart", required=True, help="the mart's root folder")
-    on_mart.add_argument("--database", help="catalog database that is to follow the mart")
-    on_mart.add_argument(
+    with_settings = ArgumentParser(add_help=False)
+    with_settings.add_argument(
         "--settings", type=_read_settings, default=DEFAULTS, help="JSON file of changed settings"
     )
+    on_mart = ArgumentParser(add_help=False, parents=[with_settings])
+    on_mart.add_argument("--mart", required=True, help="the mart's root folder")
+    on_mart.add_argument("--database", help="catalog database that is to follow the mart")
     with_result = ArgumentParser(add_help=False)
     with_result.add_argument("--output", help="write the result to this new Parquet folder")
     with_result.add_argument("--rows", type=int, default=100, help="rows to show otherwise")
@@ -217,6 +230,9 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
+    sub = command(_plan, with_settings, with_result)
+    sub.add_argument("pages", help="Parquet table of portal pages")
+
     sub = command(_refresh, on_mart)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--sites", help="root of <site>/download and <site>/manual folders")

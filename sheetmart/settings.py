@@ -15,6 +15,7 @@ class Settings:
         header_row: Zero-based sheet row of the column headers. The rows above are a preamble.
         header_marker: Text in the group column that gives away a header repeated among the data.
         title_prefix: A portal titles its downloads ``<title_prefix> - <service> - <year>``.
+        wanted_years: Per service code, the years to download from every portal.
         report_metric: The metric that the variation report is about.
         report_groups: The groups that get a column in the variation report.
     """
@@ -27,6 +28,11 @@ class Settings:
     header_row: int = 8
     header_marker: str = "GRUPO ECONÔMICO"
     title_prefix: str = "Índice de Desempenho no Atendimento"
+    wanted_years: tuple[tuple[str, tuple[str, ...]], ...] = (
+        ("SCM", ("2019",)),
+        ("SMP", ("2019",)),
+        ("STFC", ("2019",)),
+    )
     report_metric: str = "Taxa de reclamações respondidas em até 5 dias úteis"
     report_groups: tuple[str, ...] = (
         "ALGAR",
