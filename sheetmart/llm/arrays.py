@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -19,6 +20,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers, several times faster than NumPy's own.
+
+    Each position is sorted along in the low bits of its key. Where that displaces bits of the keys
+    and these turn out to matter, the slow way is taken after all.
+    """
+    position_bits = len(keys).bit_length()
+    displaced = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys.astype(np.uint64) >> displaced << position_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & (1 << position_bits) - 1
+    if displaced and ((ordered := keys[order])[1:] < ordered[:-1]).any():
+        return np.argsort(keys, kind="stable")
+    return order
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and at last where all rows end."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -66,7 +84,7 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def from_binary(column: pa.Array, dtype: type | str) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(column: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that ``as_binary`` was given."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()

@@ -20,11 +20,20 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmart.execution import scratch_scope, union_all
-from sheetmart.llm.arrays import as_binary, from_binary, mix, owners, run_starts
+from sheetmart.llm.arrays import (
+    as_binary,
+    from_binary,
+    mix,
+    offsets_of,
+    owners,
+    run_starts,
+    sort_order,
+)
 from sheetmart.llm.ngram_trie import NgramTrie, read_arrays, write_arrays
 from sheetmart.llm.tasks import (
     Columns,
@@ -51,6 +60,16 @@ from sheetmart.sources.filesystem import FileSystem
 _PSEUDO_COUNT = 0.1
 _TOKENS_PER_BUCKET = 2**19
 _PRIME = 2**31 - 1
+# In a packet: a text's place in its slice, and how many of the windows are its own.
+_SENDERS = np.dtype([("text", "<i4"), ("n_windows", "<i4")])
+# In an answer: what those windows add to the text.
+_SUMS = np.dtype(
+    {
+        "names": ["text", "n_tokens", "n_known", "weight", "base_score"],
+        "formats": ["<i4", "<i4", "<i4", "<i8", "<f8"],
+    }
+)
+_PACKET_LABELS = "slice bigint, shard bigint, doc_ids array<bigint>"
 
 Codes = TypeVar("Codes", np.ndarray, Column)
 
@@ -125,20 +144,27 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     rows are repeated or ids are null or shared. Other columns are ignored, and an empty table
     gives no rows.
     """
-    # Equal rows of one partition share a key. Their sums are shared out again at the end.
-    key = F.xxhash64("text", F.spark_partition_id()).alias("key")
-    texts = docs.select(F.col("doc_id").cast("bigint"), key, text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    # In a fixed order, a task that is tried again cuts the same slices.
+    texts = texts.sortWithinPartitions(F.xxhash64("doc_id", "text"))
     packets = _route_windows(texts, model).hint("rebalance", "shard").sortWithinPartitions("shard")
-    copies = F.sum("n_texts")
-    scores = _look_up(packets, model).groupBy("doc_id", "key")
-    scores = scores.agg(
-        F.array_repeat(F.lit(0), copies.cast("int")).alias("copies"),
-        (F.sum("n_tokens") / copies).cast("bigint").alias("n_tokens"),
-        (F.sum("n_known") / copies).cast("bigint").alias("n_known"),
-        (F.sum("base_score") / copies).alias("base_score"),
-        (F.sum("weight") / copies * model.log_step).alias("score"),
-    )
-    return scores.withColumn("copies", F.explode("copies")).drop("key", "copies")
+    answers = _look_up(packets, model).repartition("slice").sortWithinPartitions("slice", "shard")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parts in sorted_groups(batches, "slice"):
+            rows = pa.concat_batches(list(parts))
+            sums, _ = from_binary(rows["sums"], _SUMS)
+            totals = {name: np.bincount(sums["text"], sums[name]) for name in _SUMS.names}
+            yield {
+                "doc_id": rows["doc_ids"].flatten(),
+                "n_tokens": totals["n_tokens"].astype(np.int64),
+                "n_known": totals["n_known"].astype(np.int64),
+                "base_score": totals["base_score"],
+                "score": totals["weight"] * model.log_step,
+            }
+
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    return map_partitions(answers, add_up, schema)
 
 
 def _word_probability(counts: Codes, model: NgramModel) -> Codes:
@@ -229,7 +255,7 @@ def _count_ngrams(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for bucket, parts in sorted_groups(batches, "bucket"):
             length, packets = bucket // n_buckets, pa.concat_batches(list(parts))
-            ngrams, _ = unpack_windows(packets["ngrams"], length)
+            ngrams = unpack_windows(packets["ngrams"], length)
             hashes = mix(ngrams[:, 0] + 1)
             for codes in ngrams.T[1:]:
                 hashes = mix(hashes ^ codes.view(np.uint64))
@@ -325,44 +351,54 @@ def _trie_of(entries: pa.RecordBatch, order: int) -> NgramTrie:
 
 
 def _route_windows(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """One packet for each text and shard, with the text's windows that this shard answers."""
+    """A packet of windows for each slice of texts and shard. A slice's first has its ids too."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         codebook = _open_codebook(model.folder)
-        for rows in (batch[run] for batch in batches for run in text_slices(batch["text"])):
+        slices = (batch[run] for batch in batches for run in text_slices(batch["text"]))
+        for number, rows in enumerate(slices, TaskContext.get().partitionId() << 32):
             stream = TokenStream(rows["text"], codebook)
             seconds = np.where(stream.codes < FIRST_RARE_CODE, np.roll(stream.codes, -1), 0)
-            routes = owners(stream.lengths) * model.n_shards + _shard(stream.codes, seconds, model)
-            starts = np.argsort(routes)
-            firsts = run_starts(routes[starts])
-            senders, shards = np.divmod(routes[starts[firsts]], model.n_shards)
+            shards = _shard(stream.codes, seconds, model)
+            starts = sort_order(shards)
+            shards, texts_of = shards[starts], owners(stream.lengths)[starts]
+            runs, bounds = run_starts(shards, texts_of), np.append(run_starts(shards), len(starts))
+            senders = np.empty(len(runs), _SENDERS)
+            senders["text"] = texts_of[runs]
+            senders["n_windows"] = np.diff(runs, append=len(starts))
+            id_offsets = np.append(0, np.full(len(bounds) - 1, len(rows)))
             yield {
-                "doc_id": rows["doc_id"].take(senders),
-                "key": rows["key"].take(senders),
-                "shard": shards,
-                "windows": stream.packets(starts, model.order, np.append(firsts, len(starts))),
+                "slice": np.full(len(bounds) - 1, number),
+                "shard": shards[bounds[:-1]],
+                "doc_ids": pa.ListArray.from_arrays(id_offsets, rows["doc_id"]),
+                "senders": as_binary(senders, np.searchsorted(runs, bounds)),
+                "windows": stream.packets(starts, model.order, bounds),
             }
 
-    return map_partitions(texts, route, "doc_id bigint, key bigint, shard bigint, windows binary")
+    return map_partitions(texts, route, f"{_PACKET_LABELS}, senders binary, windows binary")
 
 
 def _look_up(packets: DataFrame, model: NgramModel) -> DataFrame:
-    """What each packet adds to its text. A window counts for the word that it starts with."""
+    """What each packet adds to its texts. A window counts for the word that it starts with."""
     unknown_weight = floor(log10(_word_probability(0, model)) / model.log_step)
 
     def answer(rows: pa.RecordBatch, trie: NgramTrie, common: NgramTrie) -> Columns:
-        windows, offsets = unpack_windows(rows["windows"], model.order)
+        windows = unpack_windows(rows["windows"], model.order)
         counts, weights = np.add(trie.look_up(windows), common.look_up(windows[:, :1]))
         is_token = windows[:, 0] != BEGIN
         terms = {
-            "n_texts": ~is_token,
             "n_tokens": is_token,
             "n_known": is_token & (counts > 0),
             "weight": weights + unknown_weight * (is_token & (counts == 0)),
             "base_score": is_token * np.log10(_word_probability(counts, model)),
         }
-        sums = {name: np.add.reduceat(values, offsets[:-1]) for name, values in terms.items()}
-        return {"doc_id": rows["doc_id"], "key": rows["key"], **sums}
+        senders, offsets = from_binary(rows["senders"], _SENDERS)
+        sums, firsts = np.empty(len(senders), _SUMS), offsets_of(senders["n_windows"])[:-1]
+        sums["text"] = senders["text"]
+        for name, values in terms.items():
+            sums[name] = np.add.reduceat(values, firsts)
+        labels = {name: rows[name] for name in ("slice", "shard", "doc_ids")}
+        return labels | {"sums": as_binary(sums, offsets)}
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         common = NgramTrie.open(model.trie_location(model.n_shards))
@@ -371,6 +407,4 @@ def _look_up(packets: DataFrame, model: NgramModel) -> DataFrame:
             for part in parts:
                 yield from (answer(part[run], trie, common) for run in text_slices(part["windows"]))
 
-    whole_numbers = ("doc_id", "key", "n_texts", "n_tokens", "n_known", "weight")
-    schema = ", ".join([*(f"{name} bigint" for name in whole_numbers), "base_score double"])
-    return map_partitions(packets, answer_all, schema)
+    return map_partitions(packets, answer_all, f"{_PACKET_LABELS}, sums binary")

@@ -71,11 +71,10 @@ class TokenStream:
         return as_binary(data, offsets[bounds * width])
 
 
-def unpack_windows(packets: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row of codes per window, and the offsets of the packets among those rows."""
-    data, byte_offsets = from_binary(packets, np.uint8)
+def unpack_windows(packets: pa.Array, width: int) -> np.ndarray:
+    """A row of codes for each window of all packets."""
+    data, _ = from_binary(packets, np.uint8)
     bounds = np.append(0, np.flatnonzero(data < 0x80) + 1)
     padded = np.append(data, np.zeros(8, np.uint8))
     eight_bytes_at = np.ndarray(len(data), "<i8", padded, strides=(1,))
-    codes = eight_bytes_at[bounds[:-1]] & _KEEP_BYTES[np.diff(bounds)]
-    return codes.reshape(-1, width), np.searchsorted(bounds, byte_offsets) // width
+    return (eight_bytes_at[bounds[:-1]] & _KEEP_BYTES[np.diff(bounds)]).reshape(-1, width)
