@@ -37,6 +37,19 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     return order
 
 
+def positions_in(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted 64-bit integer stands in a sorted table, or -1.
+
+    They are searched in order, which keeps the table's pages in the cache.
+    """
+    positions = np.full(len(wanted), -1)
+    if len(table):
+        order = sort_order(wanted.view(np.uint64))
+        nearest = np.minimum(np.searchsorted(table, wanted[order]), len(table) - 1)
+        positions[order] = np.where(table[nearest] == wanted[order], nearest, -1)
+    return positions
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, and at last where all rows end."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

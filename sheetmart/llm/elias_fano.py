@@ -76,14 +76,17 @@ class EliasFano:
         low = self._select(buckets, ones=False) - buckets
         high = self._select(buckets + 1, ones=False) - buckets - 1
         equal = np.zeros(len(targets), bool)
-        searching = np.flatnonzero(low < high)
-        while len(searching):
-            middle = (low[searching] + high[searching]) >> 1
-            shortfall = wanted[searching] - self._low[middle]
-            equal[searching[shortfall == 0]] = True
-            low[searching] = np.where(shortfall > 0, middle + 1, low[searching])
-            high[searching] = np.where(shortfall > 0, high[searching], middle)
-            searching = searching[low[searching] < high[searching]]
+        active = np.flatnonzero(low < high)
+        first, size, wanted = low[active], (high - low)[active], wanted[active]
+        while len(active):
+            shortfall = wanted - self._low[first + (size >> 1)]
+            equal[active[shortfall == 0]] = True
+            onwards = shortfall > 0
+            first += onwards * ((size >> 1) + 1)
+            size = size - onwards >> 1
+            low[active] = first
+            left = np.flatnonzero(size)
+            active, first, size, wanted = (each[left] for each in (active, first, size, wanted))
         return low, equal
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:

@@ -273,7 +273,7 @@ def _count_ngrams(
 
 def _tally(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In the order of the distinct hashes: a position of each, and the sum of its counts."""
-    order = np.argsort(hashes)
+    order = sort_order(hashes)
     firsts = run_starts(hashes[order])
     return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 

@@ -13,8 +13,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from sheetmart.llm.arrays import offsets_of, run_starts
+from sheetmart.llm.arrays import offsets_of, positions_in, run_starts, sort_order
 from sheetmart.llm.elias_fano import EliasFano, PackedInts
+from sheetmart.llm.word_codes import FIRST_RARE_CODE
 from sheetmart.sources.task_files import map_file, new_file
 
 _ABSENT = -1
@@ -24,14 +25,14 @@ class _Level:
     """The n-grams of one length from two on."""
 
     def __init__(self, pointers: EliasFano, ids: EliasFano, weights: PackedInts):
-        self._pointers, self._ids, self.weights = pointers, ids, weights
+        self._pointers, self._ids, self._weights = pointers, ids, weights
         self.parts = [*pointers.parts, *ids.parts, *weights.parts]
 
     @classmethod
     def of(
         cls, n_parents: int, parents: np.ndarray, ids: np.ndarray, weights: np.ndarray
     ) -> _Level:
-        order = np.argsort(parents << 32 | ids)
+        order = _by_parent_and_id(parents, ids)
         parents, ids = parents[order], ids[order]
         firsts = run_starts(parents)
         steps = np.diff(ids, prepend=0)
@@ -39,26 +40,42 @@ class _Level:
         pointers = EliasFano.of(offsets_of(np.bincount(parents, minlength=n_parents)))
         return cls(pointers, EliasFano.of(offsets_of(steps)), PackedInts.of(weights[order]))
 
-    def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The node under each parent for each word id. Each distinct pair is searched once."""
-        asked = np.flatnonzero((parents != _ABSENT) & (ids != _ABSENT))
-        pairs, pair_of_query = np.unique(parents[asked] << 32 | ids[asked], return_inverse=True)
-        firsts = run_starts(pairs >> 32)
-        contexts, repeats = pairs[firsts] >> 32, np.diff(firsts, append=len(pairs))
-        bases = np.repeat(self._ids[self._pointers[contexts]] + 1, repeats)
-        ends = np.repeat(self._pointers[contexts + 1], repeats)
-        positions, equal = self._ids.successor(bases + (pairs & 0xFFFFFFFF))
-        nodes = np.full(len(parents), _ABSENT)
-        nodes[asked] = np.where(equal & (positions <= ends), positions - 1, _ABSENT)[pair_of_query]
-        return nodes
+    def children(self, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The queries that have a node under their parent, those nodes and their weights.
+
+        Each distinct pair of parent and word id is searched once.
+        """
+        order = _by_parent_and_id(parents, ids)
+        parents, ids = parents[order], ids[order]
+        pairs = run_starts(parents, ids)
+        firsts = run_starts(parents[pairs])
+        contexts, pairs_per_context = parents[pairs[firsts]], np.diff(firsts, append=len(pairs))
+        bases = np.repeat(self._ids[self._pointers[contexts]] + 1, pairs_per_context)
+        ends = np.repeat(self._pointers[contexts + 1], pairs_per_context)
+        positions, equal = self._ids.successor(bases + ids[pairs])
+        found, queries_per_pair = equal & (positions <= ends), np.diff(pairs, append=len(order))
+        nodes, repeats = positions[found] - 1, queries_per_pair[found]
+        answered = order[np.repeat(found, queries_per_pair)]
+        return answered, np.repeat(nodes, repeats), np.repeat(self._weights[nodes], repeats)
+
+
+def _by_parent_and_id(parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return sort_order(parents * (ids.max(initial=0) + 1) + ids)
 
 
 class NgramTrie:
-    """Maps n-grams of 64-bit word codes to integer weights, and single words to counts too."""
+    """Maps n-grams of word codes to integer weights, and single words to counts too.
+
+    The first level is three plain arrays. A word's id is its place in them, and the counts and
+    weights end in a zero, which is what the id of an absent word reads.
+    """
 
-    def __init__(self, words: np.ndarray, counts: PackedInts, weights: PackedInts):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, weights: np.ndarray):
         self._words, self._counts, self._weights = words, counts, weights
         self._levels: list[_Level] = []
+        short = words[: np.searchsorted(words, FIRST_RARE_CODE)]
+        self._ids_of_short = np.full(short.max(initial=0) + 2, _ABSENT, np.int32)
+        self._ids_of_short[short] = np.arange(len(short))
 
     @classmethod
     def of(
@@ -69,14 +86,13 @@ class NgramTrie:
         From three words on, an n-gram's prefix has to be among the n-grams too.
         """
         words = np.sort(pa.array(np.concatenate([each.ravel() for each in grams])).unique())
-        first_level = np.zeros((2, len(words)), np.int64)
-        first_level[:, np.searchsorted(words, grams[0][:, 0])] = counts, weights[0]
-        trie = cls(words, *map(PackedInts.of, first_level))
-        n_parents = len(words)
+        first_level = np.zeros((2, len(words) + 1), np.int64)
+        first_level[:, positions_in(words, grams[0][:, 0])] = counts, weights[0]
+        trie, n_parents = cls(words, *first_level), len(words)
         for level_grams, level_weights in zip(grams[1:], weights[1:]):
             ids = trie._word_ids(level_grams)
-            *_, parents = trie._walk(ids)
-            trie._levels.append(_Level.of(n_parents, parents, ids[:, -1], level_weights))
+            *_, (rows, parents, _) = trie._walk(ids)
+            trie._levels.append(_Level.of(n_parents, parents, ids[rows, -1], level_weights[rows]))
             n_parents = len(level_grams)
         return trie
 
@@ -84,43 +100,41 @@ class NgramTrie:
     def open(cls, location: str) -> NgramTrie:
         parts = iter(read_arrays(location))
         (depth,) = next(parts)
-        trie = cls(next(parts), PackedInts(parts), PackedInts(parts))
+        trie = cls(next(parts), next(parts), next(parts))
         for _ in range(depth):
             trie._levels.append(_Level(EliasFano(parts), EliasFano(parts), PackedInts(parts)))
         return trie
 
     def save(self, location: str) -> None:
-        structures = [self._counts, self._weights, *self._levels]
-        parts = [part for structure in structures for part in structure.parts]
-        write_arrays(location, [np.array([len(self._levels)]), self._words, *parts])
+        first_level = [self._words, self._counts, self._weights]
+        parts = [part for level in self._levels for part in level.parts]
+        write_arrays(location, [np.array([len(self._levels)]), *first_level, *parts])
 
     def look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per row of words: the first word's count, and the weights of all its stored prefixes."""
-        counts, totals = np.zeros((2, len(windows)), np.int64)
-        ids = self._word_ids(windows)
-        level_weights = [self._weights, *(level.weights for level in self._levels)]
-        for nodes, weights in zip(self._walk(ids), level_weights):
-            found = np.flatnonzero(nodes != _ABSENT)
-            totals[found] += weights[nodes[found]]
-        found = np.flatnonzero(ids[:, 0] != _ABSENT)
-        counts[found] = self._counts[ids[found, 0]]
-        return counts, totals
-
-    def _word_ids(self, codes: np.ndarray) -> np.ndarray:
-        encoded = pa.array(codes.ravel()).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        ids = np.searchsorted(self._words, distinct)
-        known = ids < len(self._words)
-        known[known.copy()] = self._words[ids[known]] == distinct[known]
-        return np.where(known, ids, _ABSENT)[encoded.indices.to_numpy()].reshape(codes.shape)
-
-    def _walk(self, ids: np.ndarray) -> Iterator[np.ndarray]:
-        """The nodes that rows of word ids reach, level by level."""
-        nodes = ids[:, 0]
-        yield nodes
-        for level, next_ids in zip(self._levels, ids.T[1:]):
-            nodes = level.children(nodes, next_ids)
-            yield nodes
+        ids, totals = self._word_ids(windows), np.zeros(len(windows), np.int64)
+        for rows, _, weights in self._walk(ids):
+            totals[rows] += weights
+        return self._counts[ids[:, 0]], totals
+
+    def _word_ids(self, windows: np.ndarray) -> np.ndarray:
+        codes = windows.ravel()
+        ids = self._ids_of_short.take(codes, mode="clip").astype(np.int64)
+        rare = np.flatnonzero(codes >= FIRST_RARE_CODE)
+        ids[rare] = positions_in(self._words, codes[rare])
+        return ids.reshape(windows.shape)
+
+    def _walk(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Level by level: the rows of word ids that get there, their nodes and their weights."""
+        rows = np.flatnonzero(ids[:, 0] != _ABSENT)
+        nodes = ids[:, 0][rows]
+        yield rows, nodes, self._weights[nodes]
+        for level, column in zip(self._levels, ids.T[1:]):
+            next_ids = column[rows]
+            known = np.flatnonzero(next_ids != _ABSENT)
+            answered, nodes, weights = level.children(nodes[known], next_ids[known])
+            rows = rows[known[answered]]
+            yield rows, nodes, weights
 
 
 def write_arrays(location: str, arrays: Sequence[np.ndarray]) -> None:

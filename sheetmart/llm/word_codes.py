@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from sheetmart.llm.arrays import as_binary, from_binary, offsets_of, ranges
+from sheetmart.llm.arrays import as_binary, from_binary, offsets_of, positions_in, ranges
 from sheetmart.llm.words import split_words
 
 # The marks around each text are their own hashes and codes.
@@ -39,9 +39,8 @@ class Codebook:
         return cls(hashes[ranks], digits | (ranks >= 2**7) << 7 | (ranks >= 2**14) << 15)
 
     def codes_of(self, hashes: np.ndarray) -> np.ndarray:
-        nearest = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        rare = hashes & _PAYLOAD | _CONTINUED
-        return np.where(self.hashes[nearest] == hashes, self.codes[nearest], rare)
+        positions = positions_in(self.hashes, hashes)
+        return np.where(positions >= 0, self.codes[positions], hashes & _PAYLOAD | _CONTINUED)
 
 
 class TokenStream:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheetmart.llm import language_model
+from sheetmart.llm.arrays import sort_order
 from sheetmart.llm.elias_fano import EliasFano, PackedInts
 from sheetmart.llm.language_model import NgramModel, score_documents, train_model
 from tests.comparing import assert_same_rows, rows_of
@@ -32,6 +33,13 @@ def test_elias_fano_reads_and_searches_like_a_sorted_array(values, targets):
     assert np.array_equal(PackedInts.of(7 - targets)[np.arange(len(targets))], 7 - targets)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(NUMBERS | st.integers(2**64 - 9, 2**64 - 1)))
+def test_the_fast_sort_is_stable_also_for_keys_that_differ_only_in_low_bits(keys):
+    keys = np.array(keys, np.uint64)
+    assert np.array_equal(sort_order(keys), np.argsort(keys, kind="stable"))
+
+
 def test_elias_fano_takes_a_few_bits_more_than_the_mean_gap():
     values = np.random.default_rng(0).integers(0, 200, 100_000).cumsum()
     assert 8 * sum(part.nbytes for part in EliasFano.of(values).parts) < 12 * len(values)
