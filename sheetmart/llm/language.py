@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.llm.tasks import (
@@ -41,14 +41,14 @@ _LETTER = r"\p{L}"
 
 def learn_dictionaries(
     labelled: DataFrame,
-    sample_docs: int = 999,
+    sample_docs: int = 1000,
     excerpt_chars: int = 2048,
     dictionary_bytes: int = 256 * 2**10,
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from a bounded sample of its rows' ``text``.
 
-    The sample holds up to ``sample_docs`` rows per language, chosen by the hash of their text, and
-    ``excerpt_chars`` from the middle of each. Below 1,000 rows, Spark trims it before the shuffle.
+    A language's rows are dealt by the hash of their text into ``sample_docs`` slots, so a dominant
+    language is shared among many tasks. Each slot gives ``excerpt_chars`` from the middle of one.
     Rows with a null ``lang`` or without a letter teach nothing, and a repeated line counts once.
     Raises ``ValueError`` if all dictionaries together exceed ``MAX_MODEL_BYTES``.
     """
@@ -59,15 +59,15 @@ def learn_dictionaries(
         F.xxhash64("text").alias("draw"),
         F.substring(text, first_char, excerpt_chars).alias("excerpt"),
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = examples.withColumn("rank", rank).where(F.col("rank") <= sample_docs)
+    slots = examples.groupBy("lang", F.pmod("draw", F.lit(sample_docs)))
+    sample = slots.agg(F.min_by("excerpt", "draw").alias("excerpt")).select("lang", "excerpt")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for lang, parts in sorted_groups(batches, "lang"):
             excerpts = (excerpt for part in parts for excerpt in part["excerpt"].to_pylist())
             yield {"lang": [lang], "content": [_dictionary(excerpts)[-dictionary_bytes:]]}
 
-    ordered = sample.sortWithinPartitions("lang")
+    ordered = sample.repartition("lang").sortWithinPartitions("lang")
     built = settle(map_partitions(ordered, build, "lang string, content binary"))
     size = built.agg(F.sum(F.octet_length("lang") + F.octet_length("content"))).first()[0] or 0
     if size > MAX_MODEL_BYTES:
