@@ -5,9 +5,10 @@
 3. Only the texts of those groups are shuffled, and tasks find the exact links within each.
 
 A group that is too large for a task is dealt into blocks, and every block gets the set at the
-group's centre. What is connected to the centre needs no more comparing with itself. The remaining
-sets then meet each block in turn, so no link is lost. That last step costs the size of the group
-times the number of those strays; all others grow with the corpus.
+group's centre. What is connected to the centre needs no more comparing with itself. Counting the
+group's shingles then rules out the sets with too many of their own, such as pages that only share a
+template. The remaining strays meet each block in turn, so no link is lost. That last step costs the
+size of the group times the number of those strays; all others grow with the corpus.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.execution import broadcast_if_small, materialize
-from sheetmart.llm.arrays import as_binary
+from sheetmart.llm.arrays import as_binary, mix, owners
 from sheetmart.llm.chosen_path import Forest, bit_sketches, candidate_groups
 from sheetmart.llm.shingles import SIGNATURE_LENGTH, linked_roots, shingle_sets, signatures
 from sheetmart.llm.tasks import (
@@ -51,6 +52,11 @@ class Search:
     forest: Forest = Forest()
     block_bytes: int = 4 * 2**20
 
+    @property
+    def threshold(self) -> Fraction:
+        """The forest's threshold as a ratio, so that links are decided in whole numbers."""
+        return Fraction(self.forest.threshold).limit_denominator(10**6)
+
 
 def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each ``doc_id`` and ``text``.
@@ -107,9 +113,9 @@ def _with_leaders(docs: DataFrame, search: Search) -> DataFrame:
     rows = rows.withColumn("set_id", F.coalesce("first", "row"))
 
     sets = rows.where("set_id = row AND n_shingles > 0")
-    sets = settle(sets.select("set_id", "identity", "signature", "sketch"))
+    sets = settle(sets.select("set_id", "identity", "n_shingles", "signature", "sketch"))
     grouped = candidate_groups(sets, search.forest)
-    members = grouped.join(sets.select("set_id", "identity"), "set_id")
+    members = grouped.join(sets.select("set_id", "identity", "n_shingles"), "set_id")
     candidates = texts.join(broadcast_if_small(settle(members)), "identity").drop("identity")
     links = _confirm(settle(candidates.dropDuplicates(["set_id"])), search)
 
@@ -173,9 +179,15 @@ def _confirm(candidates: DataFrame, search: Search) -> DataFrame:
 
     in_core = F.coalesce("root", "set_id") == F.col("centre")
     split = candidates.where("blocks > 1").join(broadcast_if_small(links), "set_id", "left")
+    straying = settle(split.where(~in_core).select("group").distinct())
+    if straying.isEmpty():
+        return links
+
+    split = split.join(broadcast_if_small(straying), "group", "semi")
+    split = split.join(broadcast_if_small(_linkable(split, search)), "set_id", "semi")
     sizes = blocks_for(~in_core).alias("stray_blocks"), blocks_for(in_core).alias("core_blocks")
     unfinished = settle(split.groupBy("group").agg(*sizes).where("stray_blocks > 0"))
-    strays, core = F.col("stray_blocks"), F.col("core_blocks")
+    strays, core = F.col("stray_blocks"), F.zeroifnull("core_blocks")
     own = F.when(in_core, strays + dealt_into("core_blocks")).otherwise(dealt_into("stray_blocks"))
     others = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + core) - 1)
     meetings = split.join(broadcast_if_small(unfinished), "group")
@@ -185,9 +197,42 @@ def _confirm(candidates: DataFrame, search: Search) -> DataFrame:
     return connected_components(links.toDF("source", "target"), settle).toDF("set_id", "root")
 
 
+def _linkable(sets: DataFrame, search: Search) -> DataFrame:
+    """The ``set_id`` of the sets that share enough with the rest of their group to have a link.
+
+    A shingle that only one set holds counts towards each of its unions and none of its
+    intersections. That bounds its similarity to any partner, without forming a pair.
+    """
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        shingles = shingle_sets(batch["text"], search.shingle_words)
+        rows = owners(shingles.sizes)
+        in_group = (mix(batch["group"].to_numpy())[rows] ^ shingles.hashes).view(np.int64)
+        keys, firsts, holders = np.unique(in_group, return_index=True, return_counts=True)
+        return {"shingle": keys, "holders": holders, "set_id": batch["set_id"].take(rows[firsts])}
+
+    texts = sets.select("group", "set_id", "text")
+    unshared = (
+        map_text_slices(texts, count, "shingle bigint, holders bigint, set_id bigint")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("set_id").alias("set_id"))
+        .where("holders = 1")
+        .groupBy("set_id")
+        .agg(F.count("*").alias("n_own"))
+    )
+    sized = sets.select("group", "set_id", "n_shingles").join(unshared, "set_id", "left")
+    sized = settle(sized.fillna(0, "n_own"))
+    size, own = F.col("n_shingles"), F.col("n_own")
+    minima = sized.groupBy("group").agg(F.min(size).alias("min_size"), F.min(own).alias("min_own"))
+    least_union = F.greatest(size + F.col("min_own"), own + F.col("min_size"))
+    needed, whole = search.threshold.as_integer_ratio()
+    bounded = sized.join(broadcast_if_small(settle(minima)), "group")
+    return settle(bounded.where(whole * (size - own) >= needed * least_union).select("set_id"))
+
+
 def _link_cells(sets: DataFrame, cell: Column, at_centre: Column, search: Search) -> DataFrame:
     """``set_id`` and ``root`` by the exact links within each cell, which is one or two blocks."""
-    threshold = Fraction(search.forest.threshold).limit_denominator(10**6)
+    threshold = search.threshold
 
     def link(members: pa.RecordBatch) -> Iterator[tuple[int, int]]:
         ids, known = members["set_id"].to_numpy(), members["known_root"]

@@ -56,6 +56,8 @@ def test_a_hot_group_is_split_into_bounded_cells_and_loses_no_link(spark, monkey
     draw, largest_cells = random.Random(14), []
     original, passage = prose(draw, 120), prose(draw, 40)
     texts = [reworded(draw, original, draw.randrange(7)) for _ in range(240)]
+    # Copies of copies are linked to a text in another block, and often not to the centre.
+    texts += [reworded(draw, text, 2) for text in texts[:90]]
     texts += [f"{passage} {prose(draw, draw.randrange(5, 40))}" for _ in range(150)]
     texts += [prose(draw, 30) for _ in range(200)]
     link_cells = near_duplicates._link_cells
@@ -72,6 +74,26 @@ def test_a_hot_group_is_split_into_bounded_cells_and_loses_no_link(spark, monkey
     assert len(largest_cells) == 2 and max(largest_cells) < 90
 
 
+def test_texts_that_only_share_a_template_do_not_meet_every_block(spark, monkeypatch):
+    draw, compared = random.Random(16), []
+    template = prose(draw, 100)
+    texts = [f"{template} {prose(draw, 25)}" for _ in range(300)]
+    texts += [f"{text} {prose(draw, 2)}" for text in texts[:12]]
+    link_cells = near_duplicates._link_cells
+
+    def measuring(sets, *rest):
+        compared.append(sets.count())
+        return link_cells(sets, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_link_cells", measuring)
+    rows = list(enumerate(texts))
+    search = Search(forest=Forest(leaf_size=12, max_depth=3), block_bytes=25_000)
+    found = find_near_duplicates(table(spark, "documents", rows), search)
+    assert_same_rows(found, components(rows))
+    # Only the twelve planted pairs go on, and they fill at most two blocks.
+    assert compared[0] >= len(rows) and 0 < compared[1] <= 2 * 24 + 2
+
+
 def test_dropping_keeps_one_whole_row_of_each_component(spark):
     text = prose(random.Random(15), 80)
     kept = [(1, text, "aa"), (5, None, None), (5, None, None), (None, "x", None), (9, "y", None)]
