@@ -13,7 +13,7 @@ that holds their n-grams. No task holds more of the model than one shard and the
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from math import ceil, floor, log10
 from typing import TypeVar
@@ -37,6 +37,7 @@ from sheetmart.llm.arrays import (
 from sheetmart.llm.ngram_trie import NgramTrie, read_arrays, write_arrays
 from sheetmart.llm.tasks import (
     Columns,
+    joined_batches,
     map_partitions,
     map_text_slices,
     settle,
@@ -59,6 +60,7 @@ from sheetmart.sources.filesystem import FileSystem
 
 _PSEUDO_COUNT = 0.1
 _TOKENS_PER_BUCKET = 2**19
+_PACKET_BYTES_AT_ONCE = 16 * 2**20
 _PRIME = 2**31 - 1
 # In a packet: a text's place in its slice, and how many of the windows are its own.
 _SENDERS = np.dtype([("text", "<i4"), ("n_windows", "<i4")])
@@ -254,14 +256,10 @@ def _count_ngrams(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for bucket, parts in sorted_groups(batches, "bucket"):
-            length, packets = bucket // n_buckets, pa.concat_batches(list(parts))
-            ngrams = unpack_windows(packets["ngrams"], length)
-            hashes = mix(ngrams[:, 0] + 1)
-            for codes in ngrams.T[1:]:
-                hashes = mix(hashes ^ codes.view(np.uint64))
-            examples, counts = _tally(hashes, from_binary(packets["counts"], "<i4")[0])
+            length = bucket // n_buckets
+            ngrams, counts = _sum_packets(joined_batches(parts, _PACKET_BYTES_AT_ONCE), length)
             kept = counts > discounts[length - 2]
-            padded = np.pad(ngrams[examples[kept]], ((0, 0), (0, order - length)))
+            padded = np.pad(ngrams[kept], ((0, 0), (0, order - length)))
             lengths = np.full(len(padded), length, np.int32)
             yield {"length": lengths, "count": counts[kept], **dict(zip(_names(order), padded.T))}
 
@@ -271,6 +269,22 @@ def _count_ngrams(
     return map_partitions(ordered, add_up, schema)
 
 
+def _sum_packets(packets: Iterable[pa.RecordBatch], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a bucket and their counts.
+
+    A frequent n-gram comes once from every slice of the corpus, so only running sums are held.
+    """
+    ngrams, counts = np.empty((0, length), np.int64), np.empty(0, np.int64)
+    for batch in packets:
+        ngrams = np.concatenate([ngrams, unpack_windows(batch["ngrams"], length)])
+        hashes = mix(ngrams[:, 0] + 1)
+        for codes in ngrams.T[1:]:
+            hashes = mix(hashes ^ codes.view(np.uint64))
+        examples, counts = _tally(hashes, np.append(counts, from_binary(batch["counts"], "<i4")[0]))
+        ngrams = ngrams[examples]
+    return ngrams, counts
+
+
 def _tally(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In the order of the distinct hashes: a position of each, and the sum of its counts."""
     order = sort_order(hashes)

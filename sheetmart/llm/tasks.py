@@ -137,3 +137,16 @@ def sorted_groups(
 
     for value, parts in groupby(runs(), itemgetter(0)):
         yield value, map(itemgetter(1), parts)
+
+
+def joined_batches(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches until they reach ``min_bytes``. The last may be smaller."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= min_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)

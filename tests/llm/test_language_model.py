@@ -104,6 +104,20 @@ def test_odd_long_and_repeated_rows(spark, tmp_path, monkeypatch, discounts, com
         assert score == pytest.approx(exact, abs=(n_tokens + 1) * model.order * model.log_step)
 
 
+def test_a_bucket_is_summed_packet_by_packet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "_PACKET_BYTES_AT_ONCE", 1)
+    session, draw = spark.newSession(), random.Random(17)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    texts = [f"in every text {prose(draw, 20, 'ab')}" for _ in range(40)]
+    docs = table(session, "documents", enumerate(texts))
+
+    scored = score_documents(docs, train_model(docs, str(tmp_path), log_step=2**-20))
+
+    textbook = TextbookModel(texts, (1, 2))
+    expected = [textbook.scores(text)[-1] for text in texts]
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, abs=1e-4)
+
+
 def test_empty_tables_and_a_used_folder(spark, tmp_path):
     empty = table(spark, "documents", [])
     model = train_model(empty, str(tmp_path))
