@@ -8,6 +8,7 @@ columns, such as the service, within which everything is computed separately.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from sheetmart.functions.numbers import mean_of_means, percent_change, round_fig
 REPORT_HEADINGS = ("Mes", "Taxa de Variação Média")
 REPORT_COLUMNS = ("mes", "taxa_variacao_media")
 
+MAX_BROADCAST_BASELINES = 250_000
+
 
 def _previous(value: str, series: Sequence[str], months_back: int | None) -> Column:
     """The series' value in its nearest earlier month, or exactly ``months_back`` months ago."""
@@ -60,17 +63,20 @@ def change_gaps(
     group: str = "id_grupo",
     scope: Sequence[str] = (),
     months_back: int | None = None,
+    max_baselines: float = inf,
 ) -> DataFrame:
     """Add ``group_change``, ``baseline_change`` and ``gap``, their difference, to the panel.
 
     A change steps over months in which the series has no fact, but not over a null mean. An
     undefined change is 0. With ``months_back``, only the month that long ago is compared.
+    ``max_baselines`` bounds the number of scopes times months; if they are few, the panel is
+    spared a shuffle.
     """
     own = _with_group_change(means, [*scope, group], months_back)
     market = baselines(means, scope, months_back).select(*scope, "ano_mes", "baseline_change")
-    # Without a scope there is a row per YYYY-MM, so at most 120,000. With one, adaptive execution
-    # decides by the size it measures.
-    market = market if scope else F.broadcast(market)
+    # Without a scope there is a row per YYYY-MM, so at most 120,000.
+    if not scope or max_baselines <= MAX_BROADCAST_BASELINES:
+        market = F.broadcast(market)
     return own.join(market, [*scope, "ano_mes"]).withColumn(
         "gap", F.col("group_change") - F.col("baseline_change")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sheetmart import execution
 from sheetmart.mart import slices
 from sheetmart.mart.tables import Mart
-from sheetmart.operators import components, files, keys, members, restatements
+from sheetmart.operators import components, files, keys, members, restatements, variation
 from sheetmart.operators.order_statistics import exact_quantiles, places
 from sheetmart.plans import all_queries, loads, revisions_sql
 from sheetmart.schema import FACTS, GROUPS
@@ -276,3 +276,12 @@ def test_without_a_shared_folder_only_a_single_process_runs_and_no_setting_chang
     session.sparkContext.master = "local-cluster[2,1,1024]"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution._shared_root(session)
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (10, False)])
+def test_scoped_baselines_are_broadcast_only_while_they_are_few(
+    cramped, sample_dir, monkeypatch, limit, is_broadcast
+):
+    monkeypatch.setattr(variation, "MAX_BROADCAST_BASELINES", limit)
+    plan = final_plan(all_queries()["variation_all_metrics"](cramped, sample_dir))
+    assert bool(re.search(r"BroadcastHashJoin \[id_metrica#\w+, ano_mes#", plan)) == is_broadcast
