@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetmart.schema import TABLES, VALUE_TYPE, Star
+from sheetmart.schema import FACTS, GROUPS, TABLES, VALUE_TYPE, Star
+
+# The regional market has its own groups and facts, and shares the mart's other dimensions.
+_REGIONAL_NAMES = {GROUPS: "regional_groups", FACTS: "regional_volumes"}
 
 SCHEMAS = {
     "workbook_files": (
@@ -34,6 +37,7 @@ SCHEMAS = {
         "id_metrica bigint, ano int, mes int, ano_mes string, sigla string, nome string"
     ),
     **{table.name: table.ddl for table in TABLES},
+    **{name: table.ddl for table, name in _REGIONAL_NAMES.items()},
 }
 
 
@@ -50,6 +54,10 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(lambda table: read_table(spark, data_dir, table.name))
 
 
+def read_regional_star(spark: SparkSession, data_dir: str) -> Star:
+    return Star(lambda table: read_table(spark, data_dir, _REGIONAL_NAMES.get(table, table.name)))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

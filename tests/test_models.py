@@ -348,6 +348,34 @@ def test_sample_groups_that_are_renamed_half_way_are_linked_again(spark, sample_
     assert len(found) >= 0.7 * len(renamed)
 
 
+def test_regional_successors_gain_the_volume_that_their_predecessors_left(spark, sample_dir):
+    sql = """
+        SELECT id_grupo, id_servico, id_metrica, ano_mes, median(valor::DOUBLE) AS valor
+        FROM regional_volumes JOIN dim_tempo USING (id_tempo) WHERE valor IS NOT NULL
+        GROUP BY ALL ORDER BY ano_mes
+    """
+    volumes = run_sql(sql, sample_dir).to_pandas()
+
+    def levels(group: int, months: pd.Series, nearest: slice) -> pd.Series:
+        series = volumes[(volumes.id_grupo == group) & months].groupby(["id_servico", "id_metrica"])
+        return series.valor.agg(lambda values: values.iloc[nearest].median())
+
+    def gained_share(link) -> float:
+        before = volumes.ano_mes <= link.last_month
+        left = levels(link.predecessor_id, before, slice(-7, None))
+        had = levels(link.successor_id, before, slice(-7, None))
+        has = levels(link.successor_id, ~before, slice(7))
+        return (has.sub(had, fill_value=0) / left).median()
+
+    links = insights.regional_succession_links(spark, sample_dir).collect()
+
+    last_months = volumes.groupby("id_grupo").ano_mes.max()
+    confident = [link for link in links if link.kind != "respelled" and link.confidence > 0.9]
+    assert all(link.last_month == last_months[link.predecessor_id] for link in links)
+    assert {link.kind for link in confident} == {"renamed", "merged"}
+    assert np.mean([0.5 < gained_share(link) < 2 for link in confident]) >= 0.9
+
+
 @pytest.mark.parametrize(
     "query", [insights.series_break_detection, insights.group_succession_links]
 )
