@@ -1,10 +1,11 @@
 """Find benchmark passages in documents, also where they were edited a little.
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``k`` edits leaves at
-least ``m + 1 - q * (k + 1)`` of its q-grams intact, on ``k + 1`` neighbouring diagonals. Shared
-q-grams are counted in overlapping bands of diagonals, and only a band that meets this bound is
-aligned. The filter loses no match. See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for
-Finding All epsilon-Matches over a Given Length" (2006).
+least ``m + 1 - q * (k + 1)`` of its q-grams intact, on ``k + 1`` neighbouring diagonals. An item's
+q-grams are indexed once, with their places. Its passages, which start at every character, slide
+along overlapping bands of diagonals, and only one whose shared q-grams meet this bound is aligned.
+The filter loses no match. See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
+epsilon-Matches over a Given Length" (2006).
 
 The corpus is never shuffled. The benchmark goes to the tasks in blocks of bounded size, with one
 pass over the corpus for each block.
@@ -13,8 +14,9 @@ pass over the corpus for each block.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.arrays import bounded_runs, offsets_of, ranges
+from sheetmart.llm.arrays import bounded_runs, offsets_of, owners, ranges, run_starts
 from sheetmart.llm.tasks import (
     Columns,
     map_text_slices,
@@ -33,39 +35,49 @@ from sheetmart.llm.tasks import (
 )
 
 _MATCHES = "array<struct<start: bigint, end: bigint, item_id: bigint, edits: int>>"
+_SECTIONS = "array<struct<text: string, starts: array<int>, lengths: array<int>>>"
 _GAP, _SPACE = 0, ord(" ")
 _FOLDED_CHARS = 0x20000
-_HITS_AT_ONCE, _BANDS_AT_ONCE = 2**20, 2**14
+_SECTION_CHARS = 2**16
+_HITS_AT_ONCE, _BANDS_AT_ONCE, _ROWS_AT_ONCE = 2**20, 2**14, 12
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as contamination.
 
-    An item is cut into passages of ``passage_chars`` that start every ``stride`` characters, the
-    last one at its end. A shorter item is one passage, and one under ``min_chars`` is no evidence
-    of copying. A passage may differ by ``error_rate`` edits per character, but by no more than
-    leave one of its q-grams intact.
+    Any ``passage_chars`` characters in a row of an item are a passage, and so are any
+    ``passage_words`` words in a row that are shorter than that. An item of fewer characters is also
+    a passage as a whole. Anything under ``min_chars`` is no evidence of copying. A passage may
+    differ by ``error_rate`` edits per character, but by no more than leave one of its q-grams
+    intact.
     """
 
     passage_chars: int = 100
-    stride: int = 25
+    passage_words: int = 13
     min_chars: int = 24
     error_rate: float = 0.08
     q: int = 10
 
     def __post_init__(self) -> None:
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars and self.stride >= 1):
-            raise ValueError("expected 1 <= q <= min_chars <= passage_chars and a positive stride")
+        if not (1 <= self.q <= self.min_chars <= self.passage_chars and self.passage_words >= 1):
+            raise ValueError("expected 1 <= q <= min_chars <= passage_chars and 1 <= passage_words")
 
     def edit_budget(self, length: int) -> int:
         return min(int(round(self.error_rate * length, 9)), length // self.q - 1)
 
-    def passages(self, item: str) -> list[str]:
-        if len(item) < self.min_chars:
-            return []
-        last = max(len(item) - self.passage_chars, 0)
-        return [item[at : at + self.passage_chars] for at in (*range(0, last, self.stride), last)]
+    def passages(self, item: str) -> tuple[np.ndarray, np.ndarray]:
+        """The starts, in rising order, and the lengths of a folded item's passages."""
+        full = min(self.passage_chars, len(item))
+        places = np.arange(len(item) - full + 1)
+        word_starts = np.flatnonzero(_code_points(f" {item} ") == _SPACE)
+        firsts = word_starts[: -self.passage_words]
+        spans = word_starts[self.passage_words :] - 1 - firsts
+        starts = np.append(places, firsts[spans < full])
+        lengths = np.append(np.full(len(places), full), spans[spans < full])
+        order = np.argsort(starts, kind="stable")
+        order = order[lengths[order] >= self.min_chars]
+        return starts[order], lengths[order]
 
 
 def find_contamination(
@@ -78,40 +90,62 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared in lower case, with one space
     for every run of white space, punctuation and symbols. A match has ``start`` and ``end``, in
-    code points of the document as given, the ``item_id`` and the number of ``edits``. A passage
-    that several items share goes under their lowest id, and of equally good alignments the
-    leftmost is reported.
+    code points of the document as given, the ``item_id`` and the number of ``edits``. Passages of
+    an item that overlap in the document are one match, with the edits of the closest one, so a
+    match may overhang a partial quote by what the edits allow. Equal items go under their lowest
+    id. A very long item has matches of its own for each section of 65,536 characters.
 
     Null and empty texts on either side match nothing, and an empty benchmark leaves all documents
     clean. Repeated rows stay repeated, an empty table stays empty, and the new columns replace
-    any of the same name. A task holds about ``block_passages`` passages, at 2 KB each.
+    any of the same name. A task holds about as much of the benchmark as ``block_passages`` full
+    passages laid end to end, at 4 KB each.
     """
-    passages = settle(_passages(benchmark, rule))
-    n_blocks = ceil(passages.count() / block_passages)
+    sections = settle(_sections(benchmark, rule))
+    (n_chars,) = sections.agg(F.sum(F.length("text"))).first()
+    n_blocks = ceil((n_chars or 0) / (block_passages * rule.passage_chars))
     found = docs.withColumn("matches", F.array().cast(_MATCHES))
     for number in range(n_blocks):
-        block = passages.where(F.pmod(F.xxhash64("passage"), F.lit(n_blocks)) == number)
-        found = _with_more_matches(settle(found) if number else found, block.collect(), rule)
+        block = sections.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == number).toArrow()
+        if len(block):
+            found = _with_more_matches(settle(found) if number else found, block, rule)
     return found.withColumn("contaminated", F.size("matches") > 0)
 
 
-def _passages(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    def cut(items: pa.RecordBatch) -> Columns:
+def _sections(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """``item_id``, folded ``text`` and the ``starts`` and ``lengths`` of the passages in it."""
+
+    def fold(items: pa.RecordBatch) -> Columns:
         texts = _Folded(items["text"].to_pylist(), _folding_table(), gap=1).strings()
-        return {"item_id": items["item_id"], "passages": list(map(rule.passages, texts))}
+        return {"item_id": items["item_id"], "text": texts}
+
+    def cut(items: pa.RecordBatch) -> Columns:
+        sections = [list(_sections_of(text, rule)) for text in items["text"].to_pylist()]
+        return {"item_id": items["item_id"], "sections": sections}
 
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
-    return (
-        map_text_slices(items, cut, "item_id bigint, passages array<string>")
-        .select("item_id", F.explode("passages").alias("passage"))
-        .groupBy("passage")
-        .agg(F.min("item_id").alias("item_id"))
-    )
+    folded = map_text_slices(items, fold, "item_id bigint, text string")
+    distinct = folded.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    sections = map_text_slices(distinct, cut, f"item_id bigint, sections {_SECTIONS}")
+    return sections.select("item_id", F.inline("sections"))
+
+
+def _sections_of(item: str, rule: MatchRule) -> Iterator[Columns]:
+    """Parts of bounded size, which overlap so that every passage lies whole in one of them.
+
+    A passage that recurs within a section is listed only at its first place.
+    """
+    starts, lengths = rule.passages(item)
+    for low, high in pairwise([*run_starts(starts // _SECTION_CHARS), len(starts)]):
+        distinct: dict[str, tuple[int, int]] = {}
+        for start, length in zip(starts[low:high].tolist(), lengths[low:high].tolist()):
+            distinct.setdefault(item[start : start + length], (start, length))
+        places, sizes = np.array(list(distinct.values())).T
+        text = item[places[0] : (places + sizes).max()]
+        yield {"text": text, "starts": (places - places[0]).tolist(), "lengths": sizes.tolist()}
 
 
-def _with_more_matches(docs: DataFrame, block: Sequence[tuple], rule: MatchRule) -> DataFrame:
-    passages = dict(block)
-    index = per_worker(docs.sparkSession, lambda: _PassageIndex(passages, rule))
+def _with_more_matches(docs: DataFrame, block: pa.Table, rule: MatchRule) -> DataFrame:
+    index = per_worker(docs.sparkSession, lambda: _PassageIndex(block, rule))
 
     def search(texts: pa.Array) -> Columns:
         return {"contaminated": index().search(texts.to_pylist())}
@@ -172,96 +206,130 @@ def _qgram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
 
 
 class _PassageIndex:
-    """The q-grams of one block of passages.
+    """The q-grams and passages of one block of sections, which lie end to end.
 
-    A diagonal is a place in the texts minus a place in a passage. Band ``b`` holds ``2 * step``
+    A diagonal is a place in the texts minus a place in the block. Band ``b`` holds ``2 * step``
     diagonals from ``b * step`` on, so any alignment within the budget lies inside one band.
     """
 
-    def __init__(self, passages: dict[str, int | None], rule: MatchRule):
-        self._item_ids, self._q, self._table = list(passages.values()), rule.q, _folding_table()
-        self._lengths = np.array(list(map(len, passages)), np.int64)
-        self._budgets = np.array(list(map(rule.edit_budget, map(len, passages))), np.int64)
-        self._needed = self._lengths + 1 - rule.q * (self._budgets + 1)
+    def __init__(self, block: pa.Table, rule: MatchRule):
+        self._item_ids = block["item_id"].to_pylist()
+        self._q, self._table = rule.q, _folding_table()
         self._step = rule.edit_budget(rule.passage_chars) + 1
         self._reach = rule.passage_chars + 2 * self._step
-        padded = "".join(passage.ljust(rule.passage_chars) for passage in passages)
-        self._chars = _code_points(padded).reshape(-1, rule.passage_chars)
+        self._most_grams = rule.passage_chars - rule.q + 1
+        texts, starts = block["text"].to_pylist(), block["starts"].combine_chunks()
+        self._chars = _code_points("".join(texts))
+        self._sections = owners(starts.value_lengths().to_numpy()).astype(np.int32)
+        offsets = offsets_of(np.array(list(map(len, texts))))
+        self._starts = offsets[self._sections] + starts.flatten().to_numpy()
+        self._lengths = block["lengths"].combine_chunks().flatten().to_numpy()
+        budgets = np.array(list(map(rule.edit_budget, range(rule.passage_chars + 1))), np.int32)
+        self._budgets = budgets[self._lengths]
+        self._needed = self._lengths + 1 - rule.q * (self._budgets + 1)
 
         hashes = _qgram_hashes(self._chars, rule.q)
-        self._places = hashes.shape[1]
-        real = np.flatnonzero(np.arange(self._places) <= self._lengths[:, None] - rule.q)
-        self._postings = real[np.argsort(hashes.ravel()[real])].astype(np.int32)
-        self._hashes = hashes.ravel()[self._postings]
+        # For each q-gram, the lowest bound among the passages that hold it.
+        self._least_needed = np.full(len(hashes), self._most_grams + 1, np.int32)
+        for place in range(self._most_grams):
+            inside = place <= self._lengths - rule.q
+            np.minimum.at(self._least_needed, self._starts[inside] + place, self._needed[inside])
+        real = np.flatnonzero(self._least_needed <= self._most_grams)
+        self._postings = real[np.argsort(hashes[real])].astype(np.int32)
+        self._hashes = hashes[self._postings]
         # A table that is mostly false spares nearly all places of a text the binary search.
-        bits = min(len(real).bit_length() + 5, 25)
+        bits = min(len(real).bit_length() + 6, 25)
         self._shift, self._present = np.uint32(32 - bits), np.zeros(2**bits, bool)
         self._present[self._hashes >> self._shift] = True
 
     def search(self, texts: list[str]) -> list[list[tuple]]:
         """The ``(start, end, item_id, edits)`` matches of each text."""
         folded = _Folded(texts, self._table, gap=self._reach)
-        aligned = {
-            match
-            for passages, bands in self._promising_bands(folded.chars)
-            for match in self._align(folded.chars, passages, bands)
-        }
-        best = _best_of_overlapping(sorted(aligned))
-        places = folded.locate([(start, end) for _, start, end, _ in best])
+        aligned = [
+            _join_overlapping(self._align(folded.chars, passages, bands))
+            for hits in self._hits(folded.chars)
+            for passages, bands in self._promising_bands(hits)
+        ]
+        found = _join_overlapping(np.concatenate(aligned)).tolist() if aligned else []
+        places = folded.locate([(start, end) for _, start, end, _ in found])
         matches: list[list[tuple]] = [[] for _ in texts]
-        for (passage, _, _, edits), (text, start, end) in zip(best, places):
-            matches[text].append((start, end, self._item_ids[passage], edits))
+        for (section, _, _, edits), (text, start, end) in zip(found, places):
+            matches[text].append((start, end, self._item_ids[section], edits))
         return matches
 
-    def _promising_bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the passages and bands that meet the bound of the q-gram lemma."""
+    def _hits(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        """Sorted batches of shared q-grams, as ``band * length of the block + place in it``."""
         hashes = _qgram_hashes(chars, self._q)
         places = np.flatnonzero(self._present.take(hashes >> self._shift))
         firsts = np.searchsorted(self._hashes, hashes[places])
         counts = np.searchsorted(self._hashes, hashes[places], "right") - firsts
-        n_passages = len(self._lengths)
         for run in bounded_runs(counts, _HITS_AT_ONCE):
-            # Reaching into the next run keeps the hits of every band together at least once.
+            # Reaching into the next run keeps the hits of every passage together at least once.
             run = slice(run.start, np.searchsorted(places, places[run.stop - 1] + self._reach))
             postings = self._postings[ranges(firsts[run], counts[run])]
-            passages, passage_places = np.divmod(postings, self._places)
-            bands = (np.repeat(places[run], counts[run]) - passage_places) // self._step
-            cells = bands * n_passages + passages
-            cells, hits = np.unique(np.concatenate([cells, cells - n_passages]), return_counts=True)
-            cells = cells[hits >= self._needed[cells % n_passages]]
-            for at in range(0, len(cells), _BANDS_AT_ONCE):
-                bands, passages = np.divmod(cells[at : at + _BANDS_AT_ONCE], n_passages)
-                yield passages, bands
-
-    def _align(self, chars: np.ndarray, passages: np.ndarray, bands: np.ndarray) -> Iterator[tuple]:
-        """``(passage, start, end, edits)`` of each band's best alignment, if within the budget.
+            bands = (np.repeat(places[run], counts[run]) - postings) // self._step
+            hits = bands * len(self._chars) + postings
+            hits = np.sort(np.concatenate([hits, hits - len(self._chars)]))
+            yield hits[run_starts(hits)]
+
+    def _promising_bands(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the passages and bands that meet the bound of the q-gram lemma.
+
+        A passage is judged at its first hit in a band: it has ``n`` hits if it also holds the
+        ``n``-th from there on.
+        """
+        bands, places = np.divmod(hits, len(self._chars))
+        padded = np.append(hits, hits[-1:] + self._most_grams)
+
+        def distance_to_nth(firsts: np.ndarray, n: np.ndarray) -> np.ndarray:
+            return padded.take(firsts + n - 1, mode="clip") - hits[firsts]
+
+        shortest = distance_to_nth(np.arange(len(hits)), self._least_needed[places])
+        dense = np.flatnonzero(shortest < self._most_grams)
+        since_previous = np.diff(hits, prepend=hits[:1] - self._most_grams)[dense]
+        before = places[dense] - np.minimum(since_previous, self._most_grams)
+        lows = np.searchsorted(self._starts, before, "right")
+        counts = np.searchsorted(self._starts, places[dense], "right") - lows
+        for run in bounded_runs(counts, _HITS_AT_ONCE):
+            firsts, passages = np.repeat(dense[run], counts[run]), ranges(lows[run], counts[run])
+            room = self._starts[passages] + self._lengths[passages] - self._q - places[firsts]
+            enough = np.flatnonzero(distance_to_nth(firsts, self._needed[passages]) <= room)
+            for at in range(0, len(enough), _BANDS_AT_ONCE):
+                batch = enough[at : at + _BANDS_AT_ONCE]
+                yield passages[batch], bands[firsts[batch]]
+
+    def _align(self, chars: np.ndarray, passages: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """``(section, start, end, edits)`` of each band's best alignment, if within the budget.
 
         A cell holds ``edits * width + diagonal``, so the diagonal on which its path started is
-        carried along by the minima.
+        carried along by the minima. Edits never fall, so a band over its budget is given up.
         """
-        width, lengths = 2 * self._step, self._lengths[passages]
-        across = np.arange(width, dtype=np.int32)[:, None]
-        origins = bands * self._step
-        region = chars[origins + np.arange(self._reach - 1)[:, None]]
-        cells = np.repeat(across, len(bands), axis=1)
-        for place, wanted in enumerate(self._chars[passages].T[: lengths.max()]):
-            row = cells + (region[place : place + width] != wanted) * np.int32(width)
-            np.minimum(row[:-1], cells[1:] + width, out=row[:-1])
-            row = np.minimum.accumulate(row - across * width) + across * width
-            cells = np.where(place < lengths, row, cells)
+        width = 2 * self._step
+        shifts = [2**power for power in range((width - 1).bit_length())]
+        origins = bands * self._step + self._starts[passages]
+        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(bands), axis=1)
+        for done in range(0, self._lengths[passages].max(), _ROWS_AT_ONCE):
+            ahead = done + np.arange(_ROWS_AT_ONCE + width - 1)[:, None]
+            region, lengths = chars.take(origins + ahead, mode="clip"), self._lengths[passages]
+            part = self._chars.take(self._starts[passages] + ahead[:_ROWS_AT_ONCE], mode="clip")
+            for place, wanted in enumerate(part):
+                row = cells + (region[place : place + width] != wanted) * np.int32(width)
+                np.minimum(row[:-1], cells[1:] + width, out=row[:-1])
+                for shift in shifts:
+                    np.minimum(row[shift:], row[:-shift] + shift * width, out=row[shift:])
+                np.copyto(cells, row, where=done + place < lengths)
+            good = cells.min(axis=0) // width <= self._budgets[passages]
+            passages, origins, cells = passages[good], origins[good], cells.compress(good, axis=1)
         edits, first_diagonals = np.divmod(cells.min(axis=0), width)
-        found = passages, origins + first_diagonals, origins + cells.argmin(axis=0) + lengths, edits
-        good = edits <= self._budgets[passages]
-        return zip(*(column[good].tolist() for column in found))
-
-
-def _best_of_overlapping(alignments: list[tuple]) -> list[tuple]:
-    """Neighbouring bands see the same occurrence of a passage; keep its best alignment."""
-    best: list[tuple] = []
-    for alignment in alignments:
-        passage, start, _, edits = alignment
-        if not best or best[-1][0] != passage or best[-1][2] <= start:
-            best.append(alignment)
-        elif edits < best[-1][3]:
-            best[-1] = alignment
-    return best
+        ends = origins + cells.argmin(axis=0) + self._lengths[passages]
+        return np.column_stack([self._sections[passages], origins + first_diagonals, ends, edits])
+
+
+def _join_overlapping(alignments: np.ndarray) -> np.ndarray:
+    """One ``(section, start, end, fewest edits)`` for a section's alignments that overlap."""
+    sections, starts, ends, edits = alignments[np.lexsort(alignments.T[1::-1])].T
+    apart = sections * (ends.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.append(-1, apart + ends))[:-1]
+    firsts = np.flatnonzero(apart + starts >= reached)
+    ends, edits = np.maximum.reduceat(ends, firsts), np.minimum.reduceat(edits, firsts)
+    return np.column_stack([sections[firsts], starts[firsts], ends, edits])

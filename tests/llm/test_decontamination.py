@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
+import pytest
 
 from sheetmart.llm import decontamination
 from sheetmart.llm.decontamination import MatchRule, find_contamination
@@ -22,10 +24,18 @@ def fewest_edits(passage: str, text: str) -> int:
     return int(row.min())
 
 
+def passages(item: str, rule: MatchRule) -> set[str]:
+    """The characters from every offset and the words from every word."""
+    words, n_chars, n_words = item.split(), rule.passage_chars, rule.passage_words
+    found = {item[at : at + n_chars] for at in range(max(len(item) - n_chars, 0) + 1)}
+    found |= {" ".join(words[at : at + n_words]) for at in range(len(words) - n_words + 1)}
+    return {passage for passage in found if rule.min_chars <= len(passage) <= n_chars}
+
+
 def test_exactly_the_passages_within_the_edit_budget_are_found(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
     draw = random.Random(10)
-    rule = MatchRule(passage_chars=40, stride=15, min_chars=12, error_rate=0.15, q=4)
+    rule = MatchRule(passage_chars=40, min_chars=12, error_rate=0.15, q=4)
 
     def letters(n: int) -> str:
         return "".join(draw.choices("abcd", k=n))
@@ -40,7 +50,7 @@ def test_exactly_the_passages_within_the_edit_budget_are_found(spark, monkeypatc
     copies = (corrupted(draw.choice(items)[1]) for _ in range(200))
     texts = [letters(draw.choice([0, 30])) + copy + letters(draw.choice([0, 9])) for copy in copies]
     distances = [
-        (doc_id, item_id, min(fewest_edits(passage, text) for passage in rule.passages(item)))
+        (doc_id, item_id, min(fewest_edits(passage, text) for passage in passages(item, rule)))
         for doc_id, text in enumerate(texts)
         for item_id, item in items
     ]
@@ -55,13 +65,65 @@ def test_exactly_the_passages_within_the_edit_budget_are_found(spark, monkeypatc
     assert 80 < len(expected) < 180
 
 
+def test_partial_quotes_are_found_wherever_they_start(spark):
+    draw = random.Random(13)
+    # Without spaces, only the passages counted in characters can match.
+    unspaced, words = prose(draw, 50).replace(" ", ""), prose(draw, 50).split()
+    quotes = [(" ".join(words[at : at + 13]), 1, 0) for at in range(len(words) - 12)]
+    for at in range(len(unspaced) - 99):
+        quote = unspaced[at : at + 100]
+        # Made-up corruption: eight letters are replaced.
+        edited = "".join("z" if n in range(9, 89, 10) else char for n, char in enumerate(quote))
+        quotes += [(quote, 0, 0), (edited, 0, 8)]
+    texts = [f"{'x' * (n % 19)} {quote} {'x' * 20}" for n, (quote, *_) in enumerate(quotes)]
+
+    benchmark = table(spark, "benchmark", enumerate([unspaced, " ".join(words)]))
+    found = find_contamination(table(spark, "documents", enumerate(texts)), benchmark)
+
+    matches = found.selectExpr("doc_id", "inline(matches)").select("doc_id", "item_id", "edits")
+    assert_same_rows(matches, [(n, *match) for n, (_, *match) in enumerate(quotes)])
+
+
+@pytest.mark.parametrize("section_chars", [25, 2**16])
+def test_edited_excerpts_match_as_by_aligning_every_passage(spark, monkeypatch, section_chars):
+    monkeypatch.setattr(decontamination, "_SECTION_CHARS", section_chars)
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 500)
+    draw = random.Random(14)
+    rule = MatchRule(passage_chars=40, passage_words=6, min_chars=12, error_rate=0.15, q=4)
+    items = [prose(draw, n, "abcd") for n in (5, 7, 14, 18)] + [" ".join(["ab cda"] * 12)]
+
+    def corrupted_excerpt(item: str) -> str:
+        text = item[draw.randrange(max(len(item) - 35, 1)) :][: draw.randint(30, 50)]
+        for _ in range(draw.randrange(10)):
+            at = draw.randrange(len(text))
+            text = text[:at] + draw.choice(["", *"abcd"]) + text[at + draw.randrange(2) :]
+        return " ".join([*prose(draw, draw.randrange(3), "abcd").split(), *text.split()])
+
+    texts = [corrupted_excerpt(draw.choice(items)) for _ in range(50)]
+    expected = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        distances = [(fewest_edits(each, text), len(each)) for each in passages(item, rule)]
+        if close := [edits for edits, length in distances if edits <= rule.edit_budget(length)]:
+            expected.append((doc_id, item_id, min(close)))
+
+    docs = table(spark, "documents", enumerate(texts))
+    found = find_contamination(docs, table(spark, "benchmark", enumerate(items)), rule, 6)
+
+    matches = found.selectExpr("doc_id", "inline(matches)")
+    assert_same_rows(matches.groupBy("doc_id", "item_id").min("edits"), expected)
+    assert 15 < len(expected) < 48
+
+
 def test_spans_in_odd_long_and_repeated_rows(spark):
     draw = random.Random(11)
     item, long_item, filler = prose(draw, 12), prose(draw, 90), prose(draw, 400_000)
     shouted = item.upper().replace(" ", ",\n ")
     items = [(5, item), (3, item), (4, long_item), (6, None), (7, ""), (8, "one two"), (None, "?")]
     planted = [(-1, f"😀 İ  {shouted}!"), (-2, f"{filler} {item}"), (None, item), (None, item)]
-    rows = [*enumerate([*ODD_TEXTS, long_item[:60], item[:30], item[30:]]), *planted]
+    # Thirteen words but for two letters. Ten characters fewer are no match.
+    planted.append((-4, long_item[:60]))
+    assert len(" ".join(long_item.split()[:13])) == 62
+    rows = [*enumerate([*ODD_TEXTS, long_item[:50], item[:30], item[30:]]), *planted]
     docs = table(spark, "documents", [*rows, (-3, long_item[111:240])])
 
     found = find_contamination(
@@ -74,8 +136,9 @@ def test_spans_in_odd_long_and_repeated_rows(spark):
         (-1, (5, 5 + len(shouted), 3, 0)),
         (-2, (len(filler) + 1, len(filler) + 1 + len(item), 3, 0)),
         *[(None, (0, len(item), 3, 0))] * 2,
+        (-4, (0, 60, 4, 2)),
     ]
-    assert part == (-3, (14, 114, 4, 0))
+    assert part == (-3, (0, 129, 4, 0))
 
 
 def test_empty_tables_on_either_side(spark):
