@@ -1,8 +1,8 @@
 """An n-gram language model over a whole corpus, stored as sharded Elias-Fano tries.
 
 Words have the probability ``(c + 0.1) / (N + 0.1 * (V + 1))``, with one share for all unknown
-words. Longer n-grams are interpolated with absolute discounting. The discounts are whole numbers,
-so an n-gram that isn't counted more often than that has no mass of its own and needs no entry.
+words. Longer n-grams are interpolated with absolute discounting. With discounts below 1, as by
+default, every n-gram of the training texts has a mass of its own and an entry.
 
 An n-gram's entry is a quantised log10 weight: how much more probable it is than backing off says,
 plus its own back-off as a context. The weights of all n-grams in a text add up to the text's log
@@ -100,7 +100,7 @@ class NgramModel:
 def train_model(
     docs: DataFrame,
     folder: str,
-    discounts: Sequence[int] = (1, 2),
+    discounts: Sequence[float] = (0.75, 0.75),
     log_step: float = 1 / 256,
     shard_ngrams: int = 2**19,
     common_words: int = MAX_COMMON_WORDS,
@@ -108,14 +108,15 @@ def train_model(
     """Count every n-gram of every whole ``text``, and write the model to a new shared ``folder``.
 
     Tokens are the words, with A to Z in lower case, and one end mark per text. ``discounts`` are
-    those of bigrams, trigrams and so on, which sets the order. Weights are rounded down to
+    those of bigrams, trigrams and so on, which sets the order. A discount of 1 or more leaves
+    no mass, and so no entry, to n-grams that aren't counted more often. Weights are rounded down to
     multiples of ``log_step``, so no text gets more than its probability. ``shard_ngrams`` and
     ``common_words`` shape the files and change no score.
 
     A null or empty text gives just its end mark, and repeated rows count each time. Without any
     row all tokens are unknown and have probability 1. Other columns are ignored.
     """
-    if not discounts or discounts[0] < 1 or sorted(discounts) != list(discounts):
+    if not discounts or discounts[0] <= 0 or sorted(discounts) != list(discounts):
         raise ValueError("discounts have to be positive and must not fall with the order")
     spark, order = docs.sparkSession, len(discounts) + 1
     files = FileSystem(spark, folder)
@@ -227,7 +228,7 @@ def _coded(words: DataFrame, folder: str) -> DataFrame:
 
 
 def _count_ngrams(
-    texts: DataFrame, folder: str, discounts: Sequence[int], n_tokens: int
+    texts: DataFrame, folder: str, discounts: Sequence[float], n_tokens: int
 ) -> DataFrame:
     """``length``, words and ``count`` of the n-grams that outweigh their discount.
 
@@ -293,7 +294,7 @@ def _tally(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _estimate(
-    words: DataFrame, ngrams: DataFrame, discounts: Sequence[int], model: NgramModel
+    words: DataFrame, ngrams: DataFrame, discounts: Sequence[float], model: NgramModel
 ) -> Iterator[DataFrame]:
     """``length``, words, ``weight`` and for single words ``count``, one length after the other."""
     count = F.col("count")

@@ -81,7 +81,9 @@ class TextbookModel:
         )
 
 
-@pytest.mark.parametrize(("discounts", "common_words"), [((1, 1, 2), 9), ((1,), 2**20)])
+@pytest.mark.parametrize(
+    ("discounts", "common_words"), [((1, 1, 2), 9), ((1,), 2**20), ((0.5, 0.75), 9)]
+)
 def test_odd_long_and_repeated_rows(spark, tmp_path, monkeypatch, discounts, common_words):
     monkeypatch.setattr(language_model, "_TOKENS_PER_BUCKET", 9000)
     draw = random.Random(16)
@@ -111,13 +113,26 @@ def test_a_bucket_is_summed_packet_by_packet(spark, tmp_path, monkeypatch):
     texts = [f"in every text {prose(draw, 20, 'ab')}" for _ in range(40)]
     docs = table(session, "documents", enumerate(texts))
 
-    scored = score_documents(docs, train_model(docs, str(tmp_path), log_step=2**-20))
+    scored = score_documents(docs, train_model(docs, str(tmp_path), (1, 2), log_step=2**-20))
 
     textbook = TextbookModel(texts, (1, 2))
     expected = [textbook.scores(text)[-1] for text in texts]
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected, abs=1e-4)
 
 
+def test_ngrams_seen_once_count_by_default(spark, tmp_path):
+    draw = random.Random(18)
+    texts = [prose(draw, 50) for _ in range(20)]
+    docs = table(spark, "documents", enumerate(texts))
+
+    scored = score_documents(docs, train_model(docs, str(tmp_path), log_step=2**-20))
+
+    textbook, rows = TextbookModel(texts, (0.75, 0.75)), sorted(scored.collect())
+    expected = [textbook.scores(text)[-1] for text in texts]
+    assert [row.score for row in rows] == pytest.approx(expected, abs=52 * 3 * 2**-20)
+    assert all(10 ** (-row.score / row.n_tokens) < 5 for row in rows)
+
+
 def test_empty_tables_and_a_used_folder(spark, tmp_path):
     empty = table(spark, "documents", [])
     model = train_model(empty, str(tmp_path))
