@@ -11,10 +11,11 @@ branching would not part them; then it is taken whole. Nodes hand on spanning li
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
-from math import ceil, comb, log
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ SKETCH_BITS = 64
 
 _LEVELS_PER_PASS = 3
 _NODES_AT_ONCE = 2**17
+_TREE_COUNTS = range(2**31)
 _DENSE_SHARE_OF_THRESHOLD = 0.75
 
 
@@ -57,21 +59,34 @@ class Forest:
 
     @property
     def n_trees(self) -> int:
-        """From the chance that the common paths of a pair, a branching process, die out."""
+        """From the chance that the common paths of a pair, a branching process, die out.
+
+        All trees pick from the same signature, so they are independent only once it is given in
+        how many places the pair agrees. The chance of finding it is averaged over that number.
+        """
         fanout, one_more = divmod(1 / self.threshold, 1)
-        died_out = 0.0
+        shares = np.arange(self.min_agreement, SIGNATURE_LENGTH + 1) / SIGNATURE_LENGTH
+        chances = self._agreement_chances()[self.min_agreement :]
+        died_out = np.zeros(len(shares))
         for _ in range(self.max_depth):
-            lost = 1 - self.threshold * (1 - died_out)
+            lost = 1 - shares * (1 - died_out)
             died_out = lost**fanout * (1 - one_more + one_more * lost)
-        return ceil(log(1 - self.recall) / log(died_out))
+        enough = bisect_left(_TREE_COUNTS, self.recall, key=lambda n: (1 - died_out**n) @ chances)
+        if enough not in _TREE_COUNTS:
+            raise ValueError("the signatures are too short for this recall at this threshold")
+        return enough
 
     @property
     def min_agreement(self) -> int:
         """The equal signature places that make two sets worth confirming."""
-        n, p = SIGNATURE_LENGTH, self.threshold
-        at_most = accumulate(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
+        at_most = accumulate(self._agreement_chances())
         return sum(chance <= (1 - self.recall) / 100 for chance in at_most)
 
+    def _agreement_chances(self) -> list[float]:
+        """For a pair at the threshold, the chance of each number of equal signature places."""
+        n, p = SIGNATURE_LENGTH, self.threshold
+        return [comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)]
+
 
 def bit_sketches(signatures: np.ndarray) -> np.ndarray:
     """One bit from each of the first places of every signature, as a 64-bit number."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from math import comb
 
 import pytest
 
@@ -11,6 +12,7 @@ from sheetmart.llm import near_duplicates
 from sheetmart.llm.chosen_path import Forest
 from sheetmart.llm.near_duplicates import Search, drop_near_duplicates, find_near_duplicates
 from sheetmart.llm.queries import near_duplicate_components
+from sheetmart.llm.shingles import SIGNATURE_LENGTH
 from tests.comparing import assert_same_rows, stored_rows
 from tests.llm.corpus import ODD_TEXTS, lower, prose, reworded, table, with_clashes, words_of
 
@@ -110,3 +112,22 @@ def test_more_recall_and_depth_take_more_trees():
     assert Forest(max_depth=3).n_trees < Forest().n_trees < Forest(recall=0.99999).n_trees
     with pytest.raises(ValueError, match="between 0 and 1"):
         Forest(recall=1)
+
+
+def chance_of_finding(forest: Forest, n_trees: int) -> float:
+    """For a pair at 0.75, where a node picks one place, or two in a third of the cases."""
+    found, n = 0.0, SIGNATURE_LENGTH
+    for equal in range(forest.min_agreement, n + 1):
+        together = 1.0
+        for _ in range(forest.max_depth):
+            by_one = equal / n * together
+            together = 2 / 3 * by_one + 1 / 3 * (1 - (1 - by_one) ** 2)
+        chance = comb(n, equal) * 0.75**equal * 0.25 ** (n - equal)
+        found += chance * (1 - (1 - together) ** n_trees)
+    return found
+
+
+@pytest.mark.parametrize("forest", [Forest(), Forest(max_depth=6), Forest(recall=0.99999)])
+def test_the_recall_holds_although_all_trees_share_one_signature(forest):
+    fewer, chosen = (chance_of_finding(forest, forest.n_trees - less) for less in (1, 0))
+    assert fewer < forest.recall <= chosen
