@@ -104,3 +104,40 @@ def from_binary(column: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndar
     offsets = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
     values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def pack_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column with each row's non-negative integers, in a byte per seven bits they need."""
+    sizes, longer = np.ones(len(values), np.uint8), np.flatnonzero(values > 0x7F)
+    rest = values[longer] >> 7
+    sizes[longer] = 1 + np.searchsorted(1 << np.arange(0, 56, 7), rest, "right")
+    starts = offsets_of(sizes)
+    data, at = np.empty(starts[-1], np.uint8), starts[longer]
+    data[starts[:-1]] = values.astype(np.uint8)
+    while len(at):
+        data[at] |= 0x80
+        data[at + 1] = rest.astype(np.uint8)
+        longer = np.flatnonzero(rest > 0x7F)
+        at, rest = at[longer] + 1, rest[longer] >> 7
+    return as_binary(data, starts[offsets])
+
+
+def unpack_numbers(column: pa.Array) -> np.ndarray:
+    """The values that ``pack_numbers`` was given."""
+    data, _ = from_binary(column, np.uint8)
+    is_last = data < 0x80
+    values, leading = data[is_last].astype(np.int64), np.flatnonzero(~is_last)
+    nearest = np.flatnonzero(is_last[leading + 1])
+    at = leading[nearest]
+    longer = at - nearest
+    while len(at):
+        values[longer] = values[longer] << 7 | data[at] & 0x7F
+        more = np.flatnonzero(~is_last[at - 1])
+        at, longer = at[more] - 1, longer[more]
+    return values
+
+
+def packed_offsets(column: pa.Array) -> np.ndarray:
+    """The offsets that ``pack_numbers`` was given."""
+    data, offsets = from_binary(column, np.uint8)
+    return offsets_of(data < 0x80)[offsets]

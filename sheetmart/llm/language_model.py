@@ -4,10 +4,12 @@ Words have the probability ``(c + 0.1) / (N + 0.1 * (V + 1))``, with one share f
 words. Longer n-grams are interpolated with absolute discounting. With discounts below 1, as by
 default, every n-gram of the training texts has a mass of its own and an entry.
 
-An n-gram's entry is a quantised log10 weight: how much more probable it is than backing off says,
-plus its own back-off as a context. The weights of all n-grams in a text add up to the text's log
-probability. So each window of words needs one walk down one trie, and windows travel to the shard
-that holds their n-grams. No task holds more of the model than one shard and the common words.
+Windows of words travel to the shard that holds the n-grams they start with. In training, each shard
+counts its own n-grams straight into a trie, so n-grams never become rows of a table. In scoring,
+each window takes one walk down that trie, and the counts that it finds return to its text. There
+each n-gram gets a quantised log10 weight: how much more probable it is than backing off says, plus
+its own back-off as a context. These weights add up to the text's log probability. No task holds
+more of the model than one shard and the common words.
 """
 
 from __future__ import annotations
@@ -15,26 +17,25 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from math import ceil, floor, log10
-from typing import TypeVar
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetmart.execution import scratch_scope, union_all
+from sheetmart.execution import input_bytes, scratch_scope, union_all
 from sheetmart.llm.arrays import (
-    as_binary,
-    from_binary,
     mix,
-    offsets_of,
-    owners,
+    pack_numbers,
+    packed_offsets,
+    row_sums,
     run_starts,
     sort_order,
+    unpack_numbers,
 )
-from sheetmart.llm.ngram_trie import NgramTrie, read_arrays, write_arrays
+from sheetmart.llm.ngram_trie import N_FIGURES, NgramTrie, read_arrays, write_arrays
 from sheetmart.llm.tasks import (
     Columns,
     joined_batches,
@@ -51,8 +52,10 @@ from sheetmart.llm.word_codes import (
     END,
     FIRST_RARE_CODE,
     MAX_COMMON_WORDS,
+    RARE_RANK,
     Codebook,
     TokenStream,
+    ranks_of,
     unpack_windows,
 )
 from sheetmart.llm.words import split_words
@@ -61,27 +64,17 @@ from sheetmart.sources.filesystem import FileSystem
 _PSEUDO_COUNT = 0.1
 _TOKENS_PER_BUCKET = 2**19
 _PACKET_BYTES_AT_ONCE = 16 * 2**20
-_PRIME = 2**31 - 1
-# In a packet: a text's place in its slice, and how many of the windows are its own.
-_SENDERS = np.dtype([("text", "<i4"), ("n_windows", "<i4")])
-# In an answer: what those windows add to the text.
-_SUMS = np.dtype(
-    {
-        "names": ["text", "n_tokens", "n_known", "weight", "base_score"],
-        "formats": ["<i4", "<i4", "<i4", "<i8", "<f8"],
-    }
-)
-_PACKET_LABELS = "slice bigint, shard bigint, doc_ids array<bigint>"
-
-Codes = TypeVar("Codes", np.ndarray, Column)
+_WORDS_PER_BLOCK = 2**14
+_MIN_PASS_BYTES, _MAX_PASSES = 32 * 2**20, 3
+_PACKET_LABELS = "slice bigint, shard bigint, doc_ids array<bigint>, steps binary"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. Shard ``n_shards`` holds the common words, the others all the rest."""
+    """A trained model: a trie for each shard, and the figures of the common words."""
 
     folder: str
-    order: int
+    discounts: Sequence[float]
     n_shards: int
     train_tokens: int
     distinct_tokens: int
@@ -91,7 +84,18 @@ class NgramModel:
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         files = FileSystem(spark, folder)
         described = json.loads(files.read_text(f"{folder}/model.json"))
-        return cls(**described | {"folder": files.absolute(folder)})
+        if "discounts" not in described:
+            raise ValueError(f"{folder} holds a model in an earlier layout; train it again")
+        discounts = tuple(described["discounts"])
+        return cls(**described | {"folder": files.absolute(folder), "discounts": discounts})
+
+    @property
+    def order(self) -> int:
+        return len(self.discounts) + 1
+
+    @property
+    def common_words_location(self) -> str:
+        return f"{self.folder}/common-words.arrow"
 
     def trie_location(self, shard: int) -> str:
         return f"{self.folder}/trie-{shard:06}.arrow"
@@ -118,7 +122,7 @@ def train_model(
     """
     if not discounts or discounts[0] <= 0 or sorted(discounts) != list(discounts):
         raise ValueError("discounts have to be positive and must not fall with the order")
-    spark, order = docs.sparkSession, len(discounts) + 1
+    spark = docs.sparkSession
     files = FileSystem(spark, folder)
     folder = files.make_empty_folder(folder)
     texts = docs.select(text_or_empty().alias("text"))
@@ -129,10 +133,11 @@ def train_model(
         codebook = _choose_codes(words, min(common_words, MAX_COMMON_WORDS))
         write_arrays(_codebook_location(folder), [codebook.hashes, codebook.codes])
 
-        ngrams = settle(_count_ngrams(texts, folder, discounts, n_tokens))
-        n_shards = max(ceil((n_distinct + ngrams.count()) / shard_ngrams), 1)
-        model = NgramModel(folder, order, n_shards, n_tokens, n_distinct, log_step)
-        _write_tries(union_all(_estimate(_coded(words, folder), ngrams, discounts, model)), model)
+        n_shards = max(ceil(n_tokens / min(shard_ngrams, _TOKENS_PER_BUCKET)), 1)
+        discounts = tuple(map(float, discounts))
+        model = NgramModel(folder, discounts, n_shards, n_tokens, n_distinct, log_step)
+        shares = _write_tries(_count_windows(texts, model), model, len(codebook.codes))
+        write_arrays(model.common_words_location, [_sum_common_words(shares)])
     files.create_text(f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
@@ -146,43 +151,43 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     A null or empty text is scored as its end mark. Every row has a result of its own, also where
     rows are repeated or ids are null or shared. Other columns are ignored, and an empty table
     gives no rows.
+
+    A large table is scored in a few passes over a share of its rows each, so that only one share's
+    windows are on disk at a time. It has to give the same rows whenever it is read.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    n_passes = min(input_bytes(texts) // _MIN_PASS_BYTES + 1, _MAX_PASSES)
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_passes))
+    *earlier, last = (_score(texts.where(turn == number), model) for number in range(n_passes))
+    return union_all([*map(settle, earlier), last])
+
+
+def _score(docs: DataFrame, model: NgramModel) -> DataFrame:
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
     # In a fixed order, a task that is tried again cuts the same slices.
     texts = texts.sortWithinPartitions(F.xxhash64("doc_id", "text"))
     packets = _route_windows(texts, model).hint("rebalance", "shard").sortWithinPartitions("shard")
     answers = _look_up(packets, model).repartition("slice").sortWithinPartitions("slice", "shard")
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, parts in sorted_groups(batches, "slice"):
-            rows = pa.concat_batches(list(parts))
-            sums, _ = from_binary(rows["sums"], _SUMS)
-            totals = {name: np.bincount(sums["text"], sums[name]) for name in _SUMS.names}
-            yield {
-                "doc_id": rows["doc_ids"].flatten(),
-                "n_tokens": totals["n_tokens"].astype(np.int64),
-                "n_known": totals["n_known"].astype(np.int64),
-                "base_score": totals["base_score"],
-                "score": totals["weight"] * model.log_step,
-            }
-
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    return map_partitions(answers, add_up, schema)
+    return _add_up(answers, model)
 
 
-def _word_probability(counts: Codes, model: NgramModel) -> Codes:
+def _word_probability(counts: np.ndarray, model: NgramModel) -> np.ndarray:
     total = model.train_tokens + _PSEUDO_COUNT * (model.distinct_tokens + 1)
     return (counts + _PSEUDO_COUNT) / total
 
 
-def _shard(first: Codes, second_after_common: Codes, model: NgramModel) -> Codes:
+def _shards(codes: np.ndarray, model: NgramModel) -> np.ndarray:
     """A rare word's n-grams lie together. A common word's are spread by their second word."""
-    mixed = first % _PRIME * 1_103_515_245 + second_after_common % _PRIME * 742_938_285
-    return mixed % _PRIME % model.n_shards
+    seconds = np.where(codes < FIRST_RARE_CODE, np.roll(codes, -1), 0)
+    return ((_hashes([codes, seconds]) >> 32) * np.uint64(model.n_shards) >> 32).view(np.int64)
 
 
-def _names(length: int) -> list[str]:
-    return [f"word{place}" for place in range(length)]
+def _hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash of each window, from the codes at each of its places."""
+    hashes = mix(columns[0] + 1)
+    for codes in columns[1:]:
+        hashes = mix(hashes ^ codes.view(np.uint64))
+    return hashes
 
 
 def _codebook_location(folder: str) -> str:
@@ -218,72 +223,42 @@ def _choose_codes(words: DataFrame, n_common: int) -> Codebook:
     return Codebook.of(ranked["hash"].to_numpy())
 
 
-def _coded(words: DataFrame, folder: str) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        codebook = _open_codebook(folder)
-        for batch in batches:
-            yield {"word0": codebook.codes_of(batch["hash"].to_numpy()), "count": batch["count"]}
-
-    return map_partitions(words, encode, "word0 bigint, count bigint")
+def _count_windows(texts: DataFrame, model: NgramModel) -> DataFrame:
+    """A packet of distinct windows and their counts for each slice of texts and shard.
 
-
-def _count_ngrams(
-    texts: DataFrame, folder: str, discounts: Sequence[float], n_tokens: int
-) -> DataFrame:
-    """``length``, words and ``count`` of the n-grams that outweigh their discount.
-
-    Each slice of texts is counted on its own first. Its n-grams then go to buckets of bounded size
-    by their hash, so no word or phrase can crowd a task.
+    Each slice is counted on its own first, so no repeated phrase can crowd a task.
     """
-    order, n_buckets = len(discounts) + 1, n_tokens // _TOKENS_PER_BUCKET + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        codebook = _open_codebook(folder)
+        codebook = _open_codebook(model.folder)
         for part in (batch["text"][run] for batch in batches for run in text_slices(batch["text"])):
             stream = TokenStream(part, codebook)
-            starts, hashes = np.arange(len(stream.codes)), mix(stream.codes + 1)
-            for length in range(2, order + 1):
-                within = stream.codes[starts + length - 2] != END
-                starts = starts[within]
-                hashes = mix(hashes[within] ^ stream.codes[starts + length - 1].view(np.uint64))
-                examples, counts = _tally(hashes, np.ones(len(hashes), np.int32))
-                buckets = ((hashes[examples] >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
-                bounds = np.append(run_starts(buckets), len(buckets))
-                yield {
-                    "bucket": length * n_buckets + buckets[bounds[:-1]],
-                    "ngrams": stream.packets(starts[examples], length, bounds),
-                    "counts": as_binary(counts.astype("<i4"), bounds),
-                }
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for bucket, parts in sorted_groups(batches, "bucket"):
-            length = bucket // n_buckets
-            ngrams, counts = _sum_packets(joined_batches(parts, _PACKET_BYTES_AT_ONCE), length)
-            kept = counts > discounts[length - 2]
-            padded = np.pad(ngrams[kept], ((0, 0), (0, order - length)))
-            lengths = np.full(len(padded), length, np.int32)
-            yield {"length": lengths, "count": counts[kept], **dict(zip(_names(order), padded.T))}
+            hashes = _hashes([np.roll(stream.codes, -place) for place in range(model.order)])
+            starts, counts = _tally(hashes, np.ones(len(hashes), np.int32))
+            shards = _shards(stream.codes, model)[starts]
+            order = sort_order(shards)
+            bounds = np.append(run_starts(shards[order]), len(order))
+            yield {
+                "shard": shards[order[bounds[:-1]]],
+                "windows": stream.packets(starts[order], model.order, bounds),
+                "counts": pack_numbers(counts[order], bounds),
+            }
 
-    packets = map_partitions(texts, deal, "bucket bigint, ngrams binary, counts binary")
-    schema = ", ".join(["length int, count bigint", *(f"{name} bigint" for name in _names(order))])
-    ordered = packets.repartition("bucket").sortWithinPartitions("bucket")
-    return map_partitions(ordered, add_up, schema)
+    return map_partitions(texts, deal, "shard bigint, windows binary, counts binary")
 
 
-def _sum_packets(packets: Iterable[pa.RecordBatch], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a bucket and their counts.
+def _sum_packets(packets: Iterable[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows of a shard and their counts.
 
-    A frequent n-gram comes once from every slice of the corpus, so only running sums are held.
+    A frequent window comes once from every slice of the corpus, so only running sums are held.
     """
-    ngrams, counts = np.empty((0, length), np.int64), np.empty(0, np.int64)
-    for batch in packets:
-        ngrams = np.concatenate([ngrams, unpack_windows(batch["ngrams"], length)])
-        hashes = mix(ngrams[:, 0] + 1)
-        for codes in ngrams.T[1:]:
-            hashes = mix(hashes ^ codes.view(np.uint64))
-        examples, counts = _tally(hashes, np.append(counts, from_binary(batch["counts"], "<i4")[0]))
-        ngrams = ngrams[examples]
-    return ngrams, counts
+    windows, counts = np.empty((0, width), np.int64), np.empty(0, np.int64)
+    for batch in filter(len, (batch.drop_null() for batch in packets)):
+        windows = np.concatenate([windows, unpack_windows(batch["windows"], width)])
+        counts = np.append(counts, unpack_numbers(batch["counts"]))
+        examples, counts = _tally(_hashes(windows.T), counts)
+        windows = windows.take(examples, axis=0)
+    return windows, counts
 
 
 def _tally(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,133 +268,149 @@ def _tally(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 
-def _estimate(
-    words: DataFrame, ngrams: DataFrame, discounts: Sequence[float], model: NgramModel
-) -> Iterator[DataFrame]:
-    """``length``, words, ``weight`` and for single words ``count``, one length after the other."""
-    count = F.col("count")
-    unigram = F.when(F.col("word0") == BEGIN, 1.0).otherwise(_word_probability(count, model))
-    level = words.withColumns({"probability": unigram, "gain": unigram})
-    for length in range(1, model.order + 1):
-        context, longer_names = _names(length), _names(length + 1)
-        if length == model.order:
-            yield _entries(level.withColumn("weight", _quantised(F.col("gain"), model)), length)
-            return
-        longer = ngrams.where(F.col("length") == length + 1).select(*longer_names, "count")
-        own_mass = count - discounts[length - 1]
-        continued = longer.groupBy(*context).agg(F.sum(own_mass).alias("continued"))
-        backoff = 1 - F.coalesce("continued", F.lit(0)) / count
-        level = level.join(continued, context, "left").select(
-            *context,
-            "count",
-            F.col("probability").cast("float"),
-            backoff.cast("float").alias("backoff"),
-            _quantised(F.col("gain") * backoff, model).alias("weight"),
-        )
-        level = settle(level)
-        yield _entries(level, length)
-
-        parts = level.where(own_mass > 0)
-        prefixes = parts.select(*context, count.alias("context_count"), "backoff")
-        suffixes = parts.select(*context, "probability").toDF(*longer_names[1:], "shorter")
-        backed_off = F.col("backoff").cast("double") * F.col("shorter")
-        probability = own_mass / F.col("context_count") + backed_off
-        level = longer.join(suffixes, longer_names[1:]).join(prefixes, context)
-        level = level.withColumns({"probability": probability, "gain": probability / backed_off})
-
-
-def _quantised(ratio: Column, model: NgramModel) -> Column:
-    return F.floor(F.log10(ratio) / model.log_step).cast("int")
-
-
-def _entries(level: DataFrame, length: int) -> DataFrame:
-    kept = [*_names(length), "weight", *(["count"] if length == 1 else [])]
-    return level.select(F.lit(length).alias("length"), *kept)
-
-
-def _write_tries(entries: DataFrame, model: NgramModel) -> None:
-    spark, n_files = entries.sparkSession, model.n_shards + 1
-    first = F.col("word0")
-    second = F.when(first < FIRST_RARE_CODE, F.col("word1")).otherwise(0)
-    shard = F.coalesce(_shard(first, second, model), F.lit(model.n_shards))
-    # A row without an n-gram makes sure that even an empty shard gets its file.
-    rows = union_all([entries.withColumn("shard", shard), spark.range(n_files).toDF("shard")])
-    rows = rows.repartitionById(min(n_files, shuffle_partitions(spark)), F.col("shard").cast("int"))
+def _write_tries(packets: DataFrame, model: NgramModel, n_common: int) -> DataFrame:
+    """Store each shard's trie. The rows are each task's share of the common words' figures."""
+    spark = packets.sparkSession
+    # A row without windows makes sure that even an empty shard gets its file.
+    rows = union_all([packets, spark.range(model.n_shards, numPartitions=1).toDF("shard")])
+    n_tasks = min(model.n_shards, shuffle_partitions(spark))
+    rows = rows.repartitionById(n_tasks, F.col("shard").cast("int")).sortWithinPartitions("shard")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        share = np.zeros((n_common, N_FIGURES), np.int64)
         for shard, parts in sorted_groups(batches, "shard"):
-            _trie_of(pa.concat_batches(list(parts)), model.order).save(model.trie_location(shard))
-            yield {"shard": [shard]}
+            counted = _sum_packets(joined_batches(parts, _PACKET_BYTES_AT_ONCE), model.order)
+            trie = NgramTrie.of(*counted, thresholds=[0, *model.discounts])
+            trie.save(model.trie_location(shard))
+            ranks, figures = trie.common_words()
+            share[ranks] += figures
+        blocks = np.arange(0, n_common, _WORDS_PER_BLOCK)
+        bounds = np.append(blocks, n_common) * N_FIGURES
+        yield {"block": blocks, "figures": pack_numbers(share.ravel(), bounds)}
+
+    return map_partitions(rows, write, "block bigint, figures binary")
 
-    written = map_partitions(rows.sortWithinPartitions("shard").fillna(0), write, "shard bigint")
-    settle(written)
 
+def _sum_common_words(shares: DataFrame) -> np.ndarray:
+    """The figures of the common words by rank, end to end, and zeros for any rare word."""
 
-def _trie_of(entries: pa.RecordBatch, order: int) -> NgramTrie:
-    lengths = entries["length"].to_numpy()
-    levels = {length: entries.filter(lengths == length) for length in range(1, order + 1)}
-    return NgramTrie.of(
-        [np.column_stack(level.select(_names(length)).columns) for length, level in levels.items()],
-        [level["weight"].to_numpy() for level in levels.values()],
-        levels[1]["count"].to_numpy(),
-    )
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, parts in sorted_groups(batches, "block"):
+            rows = (part["figures"][at : at + 1] for part in parts for at in range(len(part)))
+            yield {"block": [block], "figures": [sum(map(unpack_numbers, rows))]}
+
+    ordered = shares.repartition("block").sortWithinPartitions("block")
+    sums = settle(map_partitions(ordered, add_up, "block bigint, figures array<bigint>"))
+    figures = sums.toArrow().sort_by("block")["figures"].combine_chunks().flatten()
+    return np.append(figures.to_numpy(), np.zeros(N_FIGURES, np.int64))
 
 
 def _route_windows(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """A packet of windows for each slice of texts and shard. A slice's first has its ids too."""
+    """A packet of windows for each slice of texts and shard. A slice's first has its ids too.
+
+    ``steps`` lead from each window's place in the slice to the next one's, around the slice's end.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         codebook = _open_codebook(model.folder)
         slices = (batch[run] for batch in batches for run in text_slices(batch["text"]))
         for number, rows in enumerate(slices, TaskContext.get().partitionId() << 32):
             stream = TokenStream(rows["text"], codebook)
-            seconds = np.where(stream.codes < FIRST_RARE_CODE, np.roll(stream.codes, -1), 0)
-            shards = _shard(stream.codes, seconds, model)
+            shards = _shards(stream.codes, model)
             starts = sort_order(shards)
-            shards, texts_of = shards[starts], owners(stream.lengths)[starts]
-            runs, bounds = run_starts(shards, texts_of), np.append(run_starts(shards), len(starts))
-            senders = np.empty(len(runs), _SENDERS)
-            senders["text"] = texts_of[runs]
-            senders["n_windows"] = np.diff(runs, append=len(starts))
+            bounds = np.append(run_starts(shards[starts]), len(starts))
             id_offsets = np.append(0, np.full(len(bounds) - 1, len(rows)))
             yield {
                 "slice": np.full(len(bounds) - 1, number),
-                "shard": shards[bounds[:-1]],
+                "shard": shards[starts[bounds[:-1]]],
                 "doc_ids": pa.ListArray.from_arrays(id_offsets, rows["doc_id"]),
-                "senders": as_binary(senders, np.searchsorted(runs, bounds)),
+                "steps": pack_numbers(np.diff(starts, prepend=0) % len(starts), bounds),
                 "windows": stream.packets(starts, model.order, bounds),
             }
 
-    return map_partitions(texts, route, f"{_PACKET_LABELS}, senders binary, windows binary")
+    return map_partitions(texts, route, f"{_PACKET_LABELS}, windows binary")
+
+
+def _answer_width(model: NgramModel) -> int:
+    """The first word's rank, the figures of each context, and the count of the whole window."""
+    return 1 + N_FIGURES * (model.order - 1) + 1
+
+
+def _by_length(answers: np.ndarray) -> list[np.ndarray]:
+    """Views of the figures of single words, of bigrams and so on."""
+    return [answers[:, at : at + N_FIGURES] for at in range(1, answers.shape[1], N_FIGURES)]
 
 
 def _look_up(packets: DataFrame, model: NgramModel) -> DataFrame:
-    """What each packet adds to its texts. A window counts for the word that it starts with."""
-    unknown_weight = floor(log10(_word_probability(0, model)) / model.log_step)
+    """The answer to each window. A common word's figures are left out, as all tasks have them."""
+    width = _answer_width(model)
 
-    def answer(rows: pa.RecordBatch, trie: NgramTrie, common: NgramTrie) -> Columns:
+    def answer(rows: pa.RecordBatch, trie: NgramTrie) -> Columns:
         windows = unpack_windows(rows["windows"], model.order)
-        counts, weights = np.add(trie.look_up(windows), common.look_up(windows[:, :1]))
-        is_token = windows[:, 0] != BEGIN
-        terms = {
-            "n_tokens": is_token,
-            "n_known": is_token & (counts > 0),
-            "weight": weights + unknown_weight * (is_token & (counts == 0)),
-            "base_score": is_token * np.log10(_word_probability(counts, model)),
-        }
-        senders, offsets = from_binary(rows["senders"], _SENDERS)
-        sums, firsts = np.empty(len(senders), _SUMS), offsets_of(senders["n_windows"])[:-1]
-        sums["text"] = senders["text"]
-        for name, values in terms.items():
-            sums[name] = np.add.reduceat(values, firsts)
-        labels = {name: rows[name] for name in ("slice", "shard", "doc_ids")}
-        return labels | {"sums": as_binary(sums, offsets)}
+        answers, ranks = np.zeros((len(windows), width), np.int64), ranks_of(windows[:, 0])
+        answers[:, 0], levels = ranks, _by_length(answers)
+        for level, (found, figures) in zip(levels, trie.look_up(windows)):
+            level[found] = figures[:, : level.shape[1]]
+        levels[0] *= (ranks == RARE_RANK)[:, None]
+        labels = {name: rows[name] for name in ("slice", "shard", "doc_ids", "steps")}
+        bounds = packed_offsets(rows["steps"]) * width
+        return labels | {"answers": pack_numbers(answers.ravel(), bounds)}
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        common = NgramTrie.open(model.trie_location(model.n_shards))
         for shard, parts in sorted_groups(batches, "shard"):
             trie = NgramTrie.open(model.trie_location(shard))
             for part in parts:
-                yield from (answer(part[run], trie, common) for run in text_slices(part["windows"]))
+                yield from (answer(part[run], trie) for run in text_slices(part["windows"]))
 
-    return map_partitions(packets, answer_all, f"{_PACKET_LABELS}, sums binary")
+    return map_partitions(packets, answer_all, f"{_PACKET_LABELS}, answers binary")
+
+
+def _add_up(packets: DataFrame, model: NgramModel) -> DataFrame:
+    """Put the answers to each slice back into the order of its words, and sum them by text."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        common = read_arrays(model.common_words_location)[0].reshape(-1, N_FIGURES)
+        for _, parts in sorted_groups(batches, "slice"):
+            rows = pa.concat_batches(list(parts))
+            answers = unpack_numbers(rows["answers"]).reshape(-1, _answer_width(model))
+            places = np.cumsum(unpack_numbers(rows["steps"])) % len(answers)
+            answers = answers.take(sort_order(places), axis=0)
+            ranks, levels = answers[:, 0], _by_length(answers)
+            levels[0] += common.take(ranks, axis=0, mode="clip")
+            counts, is_token = levels[0][:, 0], ranks != BEGIN
+            unigrams = np.where(is_token, _word_probability(counts, model), 1.0)
+            bounds = np.append(np.flatnonzero(~is_token), len(answers))
+            yield {
+                "doc_id": rows["doc_ids"].flatten(),
+                "n_tokens": np.diff(bounds) - 1,
+                "n_known": row_sums(is_token & (counts > 0), bounds),
+                "base_score": np.add.reduceat(np.log10(unigrams), bounds[:-1]),
+                "score": row_sums(_weights(unigrams, levels, model), bounds) * model.log_step,
+            }
+
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    return map_partitions(packets, add_up, schema)
+
+
+def _weights(unigrams: np.ndarray, levels: Sequence[np.ndarray], model: NgramModel) -> np.ndarray:
+    """For each place in a run of texts, the summed weights of the n-grams that start there."""
+    weights, shorter = np.zeros(len(unigrams), np.int64), np.zeros(len(unigrams), np.float32)
+    starts, probability, gain = np.arange(len(unigrams)), unigrams, unigrams
+    for contexts, longer, discount in zip(levels, levels[1:], model.discounts):
+        seen, children, left = contexts[starts].T
+        backoff = 1 - (seen - left - discount * children) / np.maximum(seen, 1)
+        weights[starts] += _quantised(gain * backoff, model)
+        shorter[starts], counts = probability, longer[starts, 0]
+
+        stored = np.flatnonzero(counts)
+        starts = starts[stored]
+        # A stored n-gram's suffix is stored too, and starts at the next place.
+        backed_off = backoff[stored].astype(np.float32) * shorter[starts + 1].astype(np.float64)
+        probability = (counts[stored] - discount) / seen[stored] + backed_off
+        gain = probability / backed_off
+    weights[starts] += _quantised(gain, model)
+    return weights
+
+
+def _quantised(ratios: np.ndarray, model: NgramModel) -> np.ndarray:
+    return np.floor(np.log10(ratios) / model.log_step).astype(np.int64)

@@ -4,44 +4,63 @@ The layout is from Pibiri and Venturini, "Efficient Data Structures for Massive
 (2017). A level lists the children of the level above, parent by parent. Rising pointers tell where
 each parent's children start. A child's word id is stored relative to its context, added to the last
 value before that context's range, so the ids of a level rise too and a successor search finds one.
+Few n-grams differ in their figures, so a node holds only a place among the distinct ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
 
-from sheetmart.llm.arrays import offsets_of, positions_in, run_starts, sort_order
+from sheetmart.llm.arrays import (
+    as_binary,
+    from_binary,
+    offsets_of,
+    positions_in,
+    row_sums,
+    run_starts,
+    sort_order,
+)
 from sheetmart.llm.elias_fano import EliasFano, PackedInts
-from sheetmart.llm.word_codes import FIRST_RARE_CODE
+from sheetmart.llm.word_codes import END, FIRST_RARE_CODE, RARE_RANK, ranks_of
 from sheetmart.sources.task_files import map_file, new_file
 
+# An n-gram's figures: its count, its number of children, and what their counts leave of its own.
+N_FIGURES = 3
+
 _ABSENT = -1
 
 
 class _Level:
-    """The n-grams of one length from two on."""
+    """The n-grams of one length."""
 
-    def __init__(self, pointers: EliasFano, ids: EliasFano, weights: PackedInts):
-        self._pointers, self._ids, self._weights = pointers, ids, weights
-        self.parts = [*pointers.parts, *ids.parts, *weights.parts]
+    def __init__(self, parts: Iterator[np.ndarray]):
+        self._pointers, self._ids = EliasFano(parts), EliasFano(parts)
+        self._places, distinct = PackedInts(parts), next(parts)
+        self._distinct = distinct.reshape(-1, N_FIGURES)
+        self.parts = [*self._pointers.parts, *self._ids.parts, *self._places.parts, distinct]
 
     @classmethod
     def of(
-        cls, n_parents: int, parents: np.ndarray, ids: np.ndarray, weights: np.ndarray
+        cls, n_parents: int, parents: np.ndarray, ids: np.ndarray, figures: np.ndarray
     ) -> _Level:
-        order = _by_parent_and_id(parents, ids)
-        parents, ids = parents[order], ids[order]
+        """The nodes have to be in the order of their parents and ids."""
         firsts = run_starts(parents)
         steps = np.diff(ids, prepend=0)
         steps[firsts] = ids[firsts] + 1
         pointers = EliasFano.of(offsets_of(np.bincount(parents, minlength=n_parents)))
-        return cls(pointers, EliasFano.of(offsets_of(steps)), PackedInts.of(weights[order]))
+        bounds = np.arange(len(ids) + 1) * N_FIGURES
+        encoded = as_binary(figures.ravel(), bounds).dictionary_encode()
+        places = PackedInts.of(encoded.indices.to_numpy())
+        distinct, _ = from_binary(encoded.dictionary, np.int64)
+        rising_ids = EliasFano.of(offsets_of(steps))
+        return cls(iter([*pointers.parts, *rising_ids.parts, *places.parts, distinct]))
 
-    def children(self, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The queries that have a node under their parent, those nodes and their weights.
+    def children(self, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries that have a node under their parent, and those nodes.
 
         Each distinct pair of parent and word id is searched once.
         """
@@ -54,88 +73,104 @@ class _Level:
         ends = np.repeat(self._pointers[contexts + 1], pairs_per_context)
         positions, equal = self._ids.successor(bases + ids[pairs])
         found, queries_per_pair = equal & (positions <= ends), np.diff(pairs, append=len(order))
-        nodes, repeats = positions[found] - 1, queries_per_pair[found]
         answered = order[np.repeat(found, queries_per_pair)]
-        return answered, np.repeat(nodes, repeats), np.repeat(self._weights[nodes], repeats)
+        return answered, np.repeat(positions[found] - 1, queries_per_pair[found])
+
+    def first_children(self) -> np.ndarray:
+        """The word ids under the first parent."""
+        (end,) = self._pointers[np.array([1])]
+        return self._ids[np.arange(1, end + 1)] - 1
+
+    def figures(self, nodes: np.ndarray) -> np.ndarray:
+        return self._distinct.take(self._places[nodes], axis=0)
 
 
 def _by_parent_and_id(parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return sort_order(parents * (ids.max(initial=0) + 1) + ids)
 
 
+def _count_prefixes(
+    windows: np.ndarray, counts: np.ndarray, thresholds: Sequence[float]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level: the parents, word ids and counts of the nodes."""
+    rows, parents = np.arange(len(windows)), np.zeros(len(windows), np.int64)
+    for column, threshold in zip(windows.T, thresholds):
+        ids = column[rows]
+        order = _by_parent_and_id(parents, ids)
+        rows, parents, ids = rows[order], parents[order], ids[order]
+        bounds = np.append(run_starts(parents, ids), len(rows))
+        totals, sizes = row_sums(counts[rows], bounds), np.diff(bounds)
+        kept = totals > threshold
+        firsts = bounds[:-1][kept]
+        yield parents[firsts], ids[firsts], totals[kept]
+        onwards = np.repeat(kept, sizes) & (ids != END)
+        rows, parents = rows[onwards], np.repeat(np.cumsum(kept) - 1, sizes)[onwards]
+
+
 class NgramTrie:
-    """Maps n-grams of word codes to integer weights, and single words to counts too.
+    """Maps n-grams of word codes to their figures.
 
-    The first level is three plain arrays. A word's id is its place in them, and the counts and
-    weights end in a zero, which is what the id of an absent word reads.
+    A common word's id is its rank. The shard's rare words follow, in the order of their codes.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, weights: np.ndarray):
-        self._words, self._counts, self._weights = words, counts, weights
+    def __init__(self, rare_words: np.ndarray):
+        self._rare_words = rare_words
         self._levels: list[_Level] = []
-        short = words[: np.searchsorted(words, FIRST_RARE_CODE)]
-        self._ids_of_short = np.full(short.max(initial=0) + 2, _ABSENT, np.int32)
-        self._ids_of_short[short] = np.arange(len(short))
 
     @classmethod
-    def of(
-        cls, grams: Sequence[np.ndarray], weights: Sequence[np.ndarray], counts: np.ndarray
-    ) -> NgramTrie:
-        """``grams[k]`` has a row per n-gram of ``k + 1`` words; ``counts`` go with ``grams[0]``.
+    def of(cls, windows: np.ndarray, counts: np.ndarray, thresholds: Sequence[float]) -> NgramTrie:
+        """The n-grams that the counted ``windows`` start with, as far as a text's end mark.
 
-        From three words on, an n-gram's prefix has to be among the n-grams too.
+        Those of ``k + 1`` words are stored if they are counted more than ``thresholds[k]`` times.
         """
-        words = np.sort(pa.array(np.concatenate([each.ravel() for each in grams])).unique())
-        first_level = np.zeros((2, len(words) + 1), np.int64)
-        first_level[:, positions_in(words, grams[0][:, 0])] = counts, weights[0]
-        trie, n_parents = cls(words, *first_level), len(words)
-        for level_grams, level_weights in zip(grams[1:], weights[1:]):
-            ids = trie._word_ids(level_grams)
-            *_, (rows, parents, _) = trie._walk(ids)
-            trie._levels.append(_Level.of(n_parents, parents, ids[rows, -1], level_weights[rows]))
-            n_parents = len(level_grams)
+        trie, n_parents = cls(np.unique(windows[windows >= FIRST_RARE_CODE])), 1
+        levels = list(_count_prefixes(trie._word_ids(windows), counts, thresholds))
+        for (parents, ids, totals), below in zip_longest(levels, levels[1:]):
+            figures = np.column_stack([totals, np.zeros_like(totals), totals])
+            if below:
+                contexts, _, child_totals = below
+                figures[:, 1] = np.bincount(contexts, minlength=len(ids))
+                figures[:, 2] -= row_sums(child_totals, offsets_of(figures[:, 1]))
+            trie._levels.append(_Level.of(n_parents, parents, ids, figures))
+            n_parents = len(ids)
         return trie
 
     @classmethod
     def open(cls, location: str) -> NgramTrie:
         parts = iter(read_arrays(location))
         (depth,) = next(parts)
-        trie = cls(next(parts), next(parts), next(parts))
-        for _ in range(depth):
-            trie._levels.append(_Level(EliasFano(parts), EliasFano(parts), PackedInts(parts)))
+        trie = cls(next(parts))
+        trie._levels.extend(_Level(parts) for _ in range(depth))
         return trie
 
     def save(self, location: str) -> None:
-        first_level = [self._words, self._counts, self._weights]
         parts = [part for level in self._levels for part in level.parts]
-        write_arrays(location, [np.array([len(self._levels)]), *first_level, *parts])
-
-    def look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per row of words: the first word's count, and the weights of all its stored prefixes."""
-        ids, totals = self._word_ids(windows), np.zeros(len(windows), np.int64)
-        for rows, _, weights in self._walk(ids):
-            totals[rows] += weights
-        return self._counts[ids[:, 0]], totals
+        write_arrays(location, [np.array([len(self._levels)]), self._rare_words, *parts])
+
+    def common_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ranks of the common words that start an n-gram here, and their figures here."""
+        ids = self._levels[0].first_children()
+        nodes = np.flatnonzero(ids < RARE_RANK)
+        return ids[nodes], self._levels[0].figures(nodes)
+
+    def look_up(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Length by length: the rows of words that start with a stored n-gram, and its figures."""
+        rows, nodes = np.arange(len(windows)), np.zeros(len(windows), np.int64)
+        for level, column in zip(self._levels, self._word_ids(windows).T):
+            next_ids = column[rows]
+            known = np.flatnonzero(next_ids != _ABSENT)
+            answered, nodes = level.children(nodes[known], next_ids[known])
+            rows = rows[known[answered]]
+            yield rows, level.figures(nodes)
 
     def _word_ids(self, windows: np.ndarray) -> np.ndarray:
         codes = windows.ravel()
-        ids = self._ids_of_short.take(codes, mode="clip").astype(np.int64)
-        rare = np.flatnonzero(codes >= FIRST_RARE_CODE)
-        ids[rare] = positions_in(self._words, codes[rare])
+        ids = ranks_of(codes)
+        rare = np.flatnonzero(ids == RARE_RANK)
+        positions = positions_in(self._rare_words, codes[rare])
+        ids[rare] = np.where(positions < 0, _ABSENT, RARE_RANK + positions)
         return ids.reshape(windows.shape)
 
-    def _walk(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Level by level: the rows of word ids that get there, their nodes and their weights."""
-        rows = np.flatnonzero(ids[:, 0] != _ABSENT)
-        nodes = ids[:, 0][rows]
-        yield rows, nodes, self._weights[nodes]
-        for level, column in zip(self._levels, ids.T[1:]):
-            next_ids = column[rows]
-            known = np.flatnonzero(next_ids != _ABSENT)
-            answered, nodes, weights = level.children(nodes[known], next_ids[known])
-            rows = rows[known[answered]]
-            yield rows, nodes, weights
-
 
 def write_arrays(location: str, arrays: Sequence[np.ndarray]) -> None:
     """Store 64-bit arrays as an uncompressed Arrow file."""

@@ -19,6 +19,7 @@ from sheetmart.llm.words import split_words
 BEGIN, END = 0, 1
 MAX_COMMON_WORDS = 2**20
 FIRST_RARE_CODE = 2**24
+RARE_RANK = MAX_COMMON_WORDS + 2
 
 _CONTINUED, _PAYLOAD = 0x0080808080808080, 0x7F7F7F7F7F7F7F7F
 _KEEP_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(8)] + [-1])
@@ -43,6 +44,13 @@ class Codebook:
         return np.where(positions >= 0, self.codes[positions], hashes & _PAYLOAD | _CONTINUED)
 
 
+def ranks_of(codes: np.ndarray) -> np.ndarray:
+    """The rank that each code spells, the two marks first. All rare words have ``RARE_RANK``."""
+    short = np.minimum(codes, FIRST_RARE_CODE).astype(np.int32)
+    ranks = short & 0x7F | (short >> 8 & 0x7F) << 7 | short >> 16 << 14
+    return np.minimum(ranks, RARE_RANK, dtype=np.int64)
+
+
 class TokenStream:
     """A slice of lower-cased texts as one run of ``codes``, each text between its two marks."""
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sheetmart.llm import language_model
-from sheetmart.llm.arrays import sort_order
+from sheetmart.llm.arrays import pack_numbers, packed_offsets, sort_order, unpack_numbers
 from sheetmart.llm.elias_fano import EliasFano, PackedInts
 from sheetmart.llm.language_model import NgramModel, score_documents, train_model
 from tests.comparing import assert_same_rows, rows_of
@@ -40,6 +40,17 @@ def test_the_fast_sort_is_stable_also_for_keys_that_differ_only_in_low_bits(keys
     assert np.array_equal(sort_order(keys), np.argsort(keys, kind="stable"))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(NUMBERS | st.just(2**63 - 1)), min_size=1))
+def test_packed_numbers_come_back_row_by_row(rows):
+    values = np.array([value for row in rows for value in row], np.int64)
+    offsets = np.cumsum([0, *map(len, rows)])
+    packed = pack_numbers(values, offsets)
+    assert np.array_equal(unpack_numbers(packed), values)
+    assert np.array_equal(packed_offsets(packed), offsets)
+    assert unpack_numbers(packed[-1:]).tolist() == rows[-1]
+
+
 def test_elias_fano_takes_a_few_bits_more_than_the_mean_gap():
     values = np.random.default_rng(0).integers(0, 200, 100_000).cumsum()
     assert 8 * sum(part.nbytes for part in EliasFano.of(values).parts) < 12 * len(values)
@@ -133,6 +144,36 @@ def test_ngrams_seen_once_count_by_default(spark, tmp_path):
     assert all(10 ** (-row.score / row.n_tokens) < 5 for row in rows)
 
 
+def test_training_stores_a_few_bytes_per_ngram_and_no_table_of_them(spark, tmp_path, monkeypatch):
+    settle, stored_rows = language_model.settle, []
+
+    def recording(rows):
+        stored = settle(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(language_model, "settle", recording)
+    draw = random.Random(19)
+    texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(500)) for _ in range(100)]
+
+    train_model(table(spark, "documents", enumerate(texts)), str(tmp_path), shard_ngrams=10_000)
+
+    n_ngrams = len(TextbookModel(texts, (0.75, 0.75)).counts)
+    assert sum(stored_rows) < n_ngrams / 10
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 6 * n_ngrams
+
+
+def test_scoring_in_passes_gives_every_row_its_score_once(spark, tmp_path, monkeypatch):
+    draw = random.Random(20)
+    texts = [*ODD_TEXTS, *(prose(draw, 30, "ab") for _ in range(40))]
+    docs = table(spark, "documents", [*enumerate(texts), *[(None, None), (3, "ab ba")] * 2])
+    model = train_model(docs, str(tmp_path))
+    monkeypatch.setattr(language_model, "_MIN_PASS_BYTES", 1)
+    in_passes = score_documents(docs, model)
+    monkeypatch.setattr(language_model, "_MAX_PASSES", 1)
+    assert_same_rows(in_passes, score_documents(docs, model))
+
+
 def test_empty_tables_and_a_used_folder(spark, tmp_path):
     empty = table(spark, "documents", [])
     model = train_model(empty, str(tmp_path))
