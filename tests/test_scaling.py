@@ -21,9 +21,10 @@ from sheetmart.mart import slices
 from sheetmart.mart.tables import Mart
 from sheetmart.operators import components, files, keys, members, restatements, variation
 from sheetmart.operators.order_statistics import exact_quantiles, places
-from sheetmart.plans import all_queries, loads, revisions_sql
+from sheetmart.plans import all_queries, loads, publishing_sql, revisions_sql
 from sheetmart.schema import FACTS, GROUPS
 from sheetmart.sources.filesystem import FileSystem
+from sheetmart.sources.store import TableStore
 from sheetmart.sources.tables import read_star, read_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.datasets import RATE, number, observation, star_tables, write_tables
@@ -285,3 +286,20 @@ def test_scoped_baselines_are_broadcast_only_while_they_are_few(
     monkeypatch.setattr(variation, "MAX_BROADCAST_BASELINES", limit)
     plan = final_plan(all_queries()["variation_all_metrics"](cramped, sample_dir))
     assert bool(re.search(r"BroadcastHashJoin \[id_metrica#\w+, ano_mes#", plan)) == is_broadcast
+
+
+def test_flat_facts_reach_their_folders_without_a_sort(cramped, awkward_dir, monkeypatch):
+    setting, stage, seen = "spark.sql.maxConcurrentOutputFileWriters", TableStore.stage, []
+
+    def recording(self, table, rows, *options):
+        seen.append((final_plan(rows), int(cramped.conf.get(setting))))
+        return stage(self, table, rows, *options)
+
+    monkeypatch.setattr(TableStore, "stage", recording)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 2**20)
+    flat = all_queries()["export_flat_facts"](cramped, awkward_dir)
+    ((plan, open_files),) = seen
+    assert "Sort" not in plan
+    assert open_files > flat.select("servico_sigla", "ano").distinct().count()
+    assert cramped.conf.get(setting, None) is None
+    assert_same_rows(flat, run_sql(publishing_sql.EXPORT_FLAT_FACTS, awkward_dir))
