@@ -25,7 +25,7 @@ from sheetmart.plans import all_queries, loads, publishing_sql, revisions_sql
 from sheetmart.schema import FACTS, GROUPS
 from sheetmart.sources.filesystem import FileSystem
 from sheetmart.sources.store import TableStore
-from sheetmart.sources.tables import read_star, read_table
+from sheetmart.sources.tables import read_star, read_table, table_path
 from tests.comparing import assert_same_rows, run_sql
 from tests.datasets import RATE, number, observation, star_tables, write_tables
 
@@ -303,3 +303,32 @@ def test_flat_facts_reach_their_folders_without_a_sort(cramped, awkward_dir, mon
     assert open_files > flat.select("servico_sigla", "ano").distinct().count()
     assert cramped.conf.get(setting, None) is None
     assert_same_rows(flat, run_sql(publishing_sql.EXPORT_FLAT_FACTS, awkward_dir))
+
+
+@pytest.fixture
+def panel_tasks(spark, awkward_dir, monkeypatch) -> int:
+    """Let the awkward facts count as enough for this many tasks, which is more than the cores."""
+    tasks = spark.sparkContext.defaultParallelism + 9
+    size = Path(table_path(awkward_dir, FACTS.name)).stat().st_size
+    monkeypatch.setattr(execution, "_HELD_BYTES", size / (tasks - 0.5))
+    return tasks
+
+
+def shuffle_widths_by_group(plan: str) -> set[int]:
+    """The numbers of tasks that rows are dealt to by their group."""
+    return set(map(int, re.findall(r"hashpartitioning\([^)]*id_grupo[^)]*, (\d+)\)", plan)))
+
+
+def test_wide_sheets_are_pivoted_in_as_many_tasks_as_the_facts_need(
+    spark, awkward_dir, panel_tasks, monkeypatch
+):
+    stage, plans = TableStore.stage, []
+
+    def recording(self, table, rows, *options):
+        plans.append(final_plan(rows))
+        return stage(self, table, rows, *options)
+
+    monkeypatch.setattr(TableStore, "stage", recording)
+    wide = all_queries()["export_wide_sheets"](spark, awkward_dir)
+    assert shuffle_widths_by_group(*plans) == {panel_tasks}
+    assert_same_rows(wide, run_sql(publishing_sql.EXPORT_WIDE_SHEETS, awkward_dir))
