@@ -19,12 +19,12 @@ and how often it succeeds there gives each link its ``confidence``.
 
 from __future__ import annotations
 
-from math import log
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmart.execution import broadcast_if_small, materialize, spread, union_all
+from sheetmart.execution import broadcast_if_small, materialize, union_all
 from sheetmart.functions.months import month_number, month_text
 from sheetmart.functions.numbers import array_median
 from sheetmart.models.breaks import SERIES, level_shifts, market_adjusted
@@ -39,6 +39,7 @@ HANDOVER_DELAYS = (0, 1, 2, 3)
 _LEVEL_MONTHS = 6
 _DECOY_LEAD_MONTHS = 9
 _SIGNATURE_TRIALS = 16
+_SIGNATURES_PER_TASK = 1_000_000
 _MIN_NOISE = 0.01
 # How likely a series of a true pair is to be missing on one side, or at an unrelated level.
 _MISMATCH = 0.1
@@ -198,9 +199,14 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
     Each trial lays a randomly shifted grid over the levels and takes a profile's series in random
     order, those that tell groups apart tending to come first. Every prefix of that order is a
-    signature. Its profiles are ranked by their level in the last of those series, in at most 512
-    steps, so a crowded signature costs no more than an ordinary one.
+    signature. Its profiles are ranked by their level in the last of those series, so a crowded
+    signature costs no more per profile than an ordinary one.
+
+    Profiles are brought together before the trials multiply them. Only the bare signatures are
+    shuffled, once, and to enough tasks to be sorted in memory.
     """
+    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(profiles.count() * _SIGNATURE_TRIALS / _SIGNATURES_PER_TASK))
     shift, priority = (
         F.pmod(F.xxhash64("trial", "id_metrica", "id_servico", F.lit(n)), F.lit(1024)) / 1024
         for n in range(2)
@@ -209,26 +215,30 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     cell = F.xxhash64("id_metrica", "id_servico", F.floor(F.col("level") / width + shift))
     prefix = Window.partitionBy(*_PROFILE, "trial").orderBy(F.desc(priority * F.col("spread")))
     signed = (
-        spread(profiles, growth=_SIGNATURE_TRIALS)
+        profiles.repartition(tasks, *_PROFILE)
         .withColumn("trial", F.explode(F.lit(list(range(_SIGNATURE_TRIALS)))))
         .withColumn("signature", F.xxhash64(*_SEARCH, "trial", F.bit_xor(cell).over(prefix)))
         .withColumn("step", F.floor(F.col("level") / F.col("noise") / _NEARNESS_STEP))
     )
     departs = F.col("kind") == "stopped"
-    # Of gains at the same step, each signature draws another.
-    gain = F.min_by("id_grupo", F.when(~departs, F.xxhash64("signature", "id_grupo")))
-    both_ways = (Window.partitionBy("signature").orderBy(by("step")) for by in (F.asc, F.desc))
-    nearest = F.array(*(F.last("gain", ignorenulls=True).over(way) for way in both_ways))
-    neighbours = (
-        signed.groupBy("signature", "step")
-        .agg(gain.alias("gain"), F.bool_or(departs).alias("has_departure"))
-        .withColumn("nearest", nearest)
-        .where("has_departure")
-        .select("signature", "step", F.explode(F.array_compact("nearest")).alias("successor_id"))
+    bare = signed.select(
+        "signature", "step", "id_grupo", *(F.when(departs, F.col(n)).alias(n) for n in _SEARCH)
+    )
+    # Of gains at the same step, each signature draws another. Departures follow the one drawn.
+    ranked = bare.repartition(tasks, "signature").withColumns(
+        {"departs": F.isnotnull("is_decoy"), "draw": F.xxhash64("signature", "id_grupo")}
+    )
+    both_ways = (
+        Window.partitionBy("signature")
+        .orderBy(by("step"), "departs", F.desc("draw"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for by in (F.asc, F.desc)
     )
+    gain = F.last(F.when(~F.col("departs"), F.col("id_grupo")), ignorenulls=True)
     return (
-        signed.where(departs)
-        .join(neighbours, ["signature", "step"])
+        ranked.withColumn("nearest", F.array(*(gain.over(way) for way in both_ways)))
+        .where("departs")
+        .withColumn("successor_id", F.explode("nearest"))
         .select(*_SEARCH, F.col("id_grupo").alias("predecessor_id"), "successor_id")
         .where("predecessor_id <> successor_id")
         .distinct()

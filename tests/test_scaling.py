@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sheetmart import execution
 from sheetmart.mart import slices
 from sheetmart.mart.tables import Mart
+from sheetmart.models import succession
 from sheetmart.operators import components, files, keys, members, restatements, variation
 from sheetmart.operators.order_statistics import exact_quantiles, places
 from sheetmart.plans import all_queries, loads, publishing_sql, revisions_sql
@@ -332,3 +333,19 @@ def test_wide_sheets_are_pivoted_in_as_many_tasks_as_the_facts_need(
     wide = all_queries()["export_wide_sheets"](spark, awkward_dir)
     assert shuffle_widths_by_group(*plans) == {panel_tasks}
     assert_same_rows(wide, run_sql(publishing_sql.EXPORT_WIDE_SHEETS, awkward_dir))
+
+
+def test_signatures_are_shuffled_once_and_lead_to_the_nearest_gains(cramped):
+    levels = {1: 5.0, 2: 4.8, 3: 4.9, 4: 5.1, 5: 5.2}
+    profiles = cramped.createDataFrame(
+        [
+            (group, "stopped" if group == 1 else "renamed", level, 1, 1, 9, False, 1.0, 2.0)
+            for group, level in levels.items()
+        ],
+        "id_grupo long, kind string, level double, id_metrica long, id_servico long, "
+        "handover int, is_decoy boolean, noise double, spread double",
+    )
+    candidates = succession._candidates(profiles)
+    shuffles = re.findall(r"Exchange hashpartitioning.*(trial|signature)", final_plan(candidates))
+    assert shuffles == ["signature"]
+    assert_same_rows(candidates, [(False, 9, 1, 3), (False, 9, 1, 4)])
