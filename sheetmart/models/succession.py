@@ -66,8 +66,10 @@ def succession_links(star: Star) -> DataFrame:
     stopped = series.where(has_stopped)
 
     spellings = materialize(_latest_spellings(series, star[GROUPS]))
-    companies = materialize(_under_latest_spelling(adjusted, spellings))
-    gains = _gains(materialize(_series_ends(companies)), level_shifts(companies))
+    merged = materialize(_under_latest_spelling(adjusted, spellings))
+    companies = adjusted.join(spellings, "id_grupo", "anti").unionByName(merged)
+    company_ends = series.join(spellings, "id_grupo", "anti").unionByName(_series_ends(merged))
+    gains = _gains(materialize(company_ends), level_shifts(companies))
     scales = broadcast_if_small(materialize(_metric_scales(series)))
     profiles = materialize(union_all([_departures(stopped), gains]).join(scales, "id_metrica"))
     candidates = _candidates(profiles).join(
@@ -137,14 +139,13 @@ def _latest_spellings(series: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _under_latest_spelling(adjusted: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The series of whole companies, so that a successor counts once however it is spelled."""
+    """The joint series of companies with several spellings, so that a successor counts once."""
     moved = adjusted.join(spellings, "id_grupo").withColumn("id_grupo", F.col("latest_id"))
-    merged = (
+    return (
         moved.groupBy(*SERIES, "month_no")
         .agg(F.max("size").alias("size"), F.avg("level").alias("level"))
         .withColumn("size", F.max("size").over(Window.partitionBy(*SERIES)))
     )
-    return adjusted.join(spellings, "id_grupo", "anti").unionByName(merged)
 
 
 def _metric_scales(series: DataFrame) -> DataFrame:

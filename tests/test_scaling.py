@@ -349,3 +349,13 @@ def test_signatures_are_shuffled_once_and_lead_to_the_nearest_gains(cramped):
     shuffles = re.findall(r"Exchange hashpartitioning.*(trial|signature)", final_plan(candidates))
     assert shuffles == ["signature"]
     assert_same_rows(candidates, [(False, 9, 1, 3), (False, 9, 1, 4)])
+
+
+def test_only_series_with_several_spellings_are_rewritten(spark):
+    adjusted = spark.createDataFrame(
+        [(1, 1, group, 9, 1.0, 10.0 * group) for group in (1, 2, 3)],
+        "id_metrica long, id_servico long, id_grupo long, month_no int, size double, level double",
+    )
+    spellings = spark.createDataFrame([(1, 2), (2, 2)], "id_grupo long, latest_id long")
+    merged = succession._under_latest_spelling(adjusted, spellings)
+    assert_same_rows(merged, [(1, 1, 2, 9, 1.0, 15.0)])
