@@ -19,6 +19,7 @@ from sheetmart.models.matrices import dense, matrix_rows
 from sheetmart.operators.panel import mean_values
 from sheetmart.schema import GRAIN
 
+_VECTOR = ["id_servico", "id_grupo", "id_tempo"]
 _PAIR = ["id_servico", "id_metrica_a", "id_metrica_b"]
 _MOMENTS = ["mean_a", "mean_b", "min_a", "min_b", "max_a", "max_b", "aa", "bb", "ab"]
 # Equal means of different numbers of facts can differ by this much as doubles.
@@ -30,8 +31,8 @@ def correlations(facts: DataFrame) -> DataFrame:
 
     It is null where either side is constant, and so for a single pair.
     """
-    means = mean_values(facts.where(F.isnotnull("valor")), GRAIN)
-    vectors = matrix_rows(means, ["id_servico", "id_grupo", "id_tempo"], "id_metrica", "group_mean")
+    means = mean_values(facts.where(F.isnotnull("valor")), GRAIN, together=_VECTOR)
+    vectors = matrix_rows(means, _VECTOR, "id_metrica", "group_mean")
     schema = [f"{name} bigint" for name in (*_PAIR, "n")] + [f"{name} double" for name in _MOMENTS]
     parts = materialize(map_batches(vectors, _pair_moments, ", ".join(schema)))
 

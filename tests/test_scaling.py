@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from sheetmart import execution
 from sheetmart.mart import slices
 from sheetmart.mart.tables import Mart
-from sheetmart.models import succession
+from sheetmart.models import correlation, succession
 from sheetmart.operators import components, files, keys, members, restatements, variation
 from sheetmart.operators.order_statistics import exact_quantiles, places
-from sheetmart.plans import all_queries, loads, publishing_sql, revisions_sql
+from sheetmart.plans import all_queries, insights_sql, loads, publishing_sql, revisions_sql
 from sheetmart.schema import FACTS, GROUPS
 from sheetmart.sources.filesystem import FileSystem
 from sheetmart.sources.store import TableStore
@@ -359,3 +359,18 @@ def test_only_series_with_several_spellings_are_rewritten(spark):
     spellings = spark.createDataFrame([(1, 2), (2, 2)], "id_grupo long, latest_id long")
     merged = succession._under_latest_spelling(adjusted, spellings)
     assert_same_rows(merged, [(1, 1, 2, 9, 1.0, 15.0)])
+
+
+def test_metric_vectors_are_built_in_as_many_tasks_as_the_facts_need(
+    spark, awkward_dir, panel_tasks, monkeypatch
+):
+    plans = []
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return execution.materialize(rows)
+
+    monkeypatch.setattr(correlation, "materialize", recording)
+    correlations = all_queries()["metric_correlations"](spark, awkward_dir)
+    assert shuffle_widths_by_group(*plans) == {panel_tasks}
+    assert_same_rows(correlations, run_sql(insights_sql.METRIC_CORRELATIONS, awkward_dir))
