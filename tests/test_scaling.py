@@ -22,7 +22,14 @@ from sheetmart.mart.tables import Mart
 from sheetmart.models import correlation, succession
 from sheetmart.operators import components, files, keys, members, restatements, variation
 from sheetmart.operators.order_statistics import exact_quantiles, places
-from sheetmart.plans import all_queries, insights_sql, loads, publishing_sql, revisions_sql
+from sheetmart.plans import (
+    all_queries,
+    indicators_sql,
+    insights_sql,
+    loads,
+    publishing_sql,
+    revisions_sql,
+)
 from sheetmart.schema import FACTS, GROUPS
 from sheetmart.sources.filesystem import FileSystem
 from sheetmart.sources.store import TableStore
@@ -374,3 +381,11 @@ def test_metric_vectors_are_built_in_as_many_tasks_as_the_facts_need(
     correlations = all_queries()["metric_correlations"](spark, awkward_dir)
     assert shuffle_widths_by_group(*plans) == {panel_tasks}
     assert_same_rows(correlations, run_sql(insights_sql.METRIC_CORRELATIONS, awkward_dir))
+
+
+def test_rolling_means_take_as_many_tasks_as_the_facts_need(spark, awkward_dir, panel_tasks):
+    result = all_queries()["rolling_group_means"](spark, awkward_dir)
+    plan = final_plan(result)
+    assert shuffle_widths_by_group(plan) == {panel_tasks}
+    assert len(re.findall(r"FileScan parquet \[[^\]]*valor", plan)) == 1
+    assert_same_rows(result, run_sql(indicators_sql.ROLLING_GROUP_MEANS, awkward_dir))
