@@ -29,6 +29,7 @@ from sheetmart.plans import (
     loads,
     publishing_sql,
     revisions_sql,
+    variation_sql,
 )
 from sheetmart.schema import FACTS, GROUPS
 from sheetmart.sources.filesystem import FileSystem
@@ -389,3 +390,11 @@ def test_rolling_means_take_as_many_tasks_as_the_facts_need(spark, awkward_dir,
     assert shuffle_widths_by_group(plan) == {panel_tasks}
     assert len(re.findall(r"FileScan parquet \[[^\]]*valor", plan)) == 1
     assert_same_rows(result, run_sql(indicators_sql.ROLLING_GROUP_MEANS, awkward_dir))
+
+
+def test_gaps_of_all_metrics_take_as_many_tasks_as_the_facts_need(spark, awkward_dir, panel_tasks):
+    result = all_queries()["variation_all_metrics"](spark, awkward_dir)
+    plan = final_plan(result)
+    assert shuffle_widths_by_group(plan) == {panel_tasks}
+    assert len(re.findall(r"FileScan parquet \[[^\]]*valor", plan)) == 1
+    assert_same_rows(result, run_sql(variation_sql.VARIATION_ALL_METRICS, awkward_dir))
