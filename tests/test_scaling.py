@@ -398,3 +398,11 @@ def test_gaps_of_all_metrics_take_as_many_tasks_as_the_facts_need(spark, awkward
     assert shuffle_widths_by_group(plan) == {panel_tasks}
     assert len(re.findall(r"FileScan parquet \[[^\]]*valor", plan)) == 1
     assert_same_rows(result, run_sql(variation_sql.VARIATION_ALL_METRICS, awkward_dir))
+
+
+def test_reporting_gaps_take_as_many_tasks_as_the_facts_need(spark, awkward_dir, panel_tasks):
+    result = all_queries()["reporting_gaps"](spark, awkward_dir)
+    plan = final_plan(result)
+    assert shuffle_widths_by_group(plan) == {panel_tasks}
+    assert len(re.findall(r"FileScan parquet \[[^\]]*valor", plan)) == 1
+    assert_same_rows(result, run_sql(indicators_sql.REPORTING_GAPS, awkward_dir))
