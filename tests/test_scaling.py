@@ -39,6 +39,8 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.datasets import RATE, number, observation, star_tables, write_tables
 
 FACT_SCAN = r"FileScan parquet.*fato_indicador\.parquet"
+# For a wider shuffle than this, Spark sorts each task's rows in memory instead of streaming them.
+STREAMED_WIDTH = 200
 
 
 def final_plan(result: DataFrame) -> str:
@@ -406,3 +408,32 @@ def test_reporting_gaps_take_as_many_tasks_as_the_facts_need(spark, awkward_dir,
     assert shuffle_widths_by_group(plan) == {panel_tasks}
     assert len(re.findall(r"FileScan parquet \[[^\]]*valor", plan)) == 1
     assert_same_rows(result, run_sql(indicators_sql.REPORTING_GAPS, awkward_dir))
+
+
+@pytest.fixture
+def many_panel_tasks(awkward_dir, monkeypatch) -> int:
+    """Let the awkward facts count as enough for more tasks than a scan can stream its rows to."""
+    tasks = STREAMED_WIDTH + 1
+    size = Path(table_path(awkward_dir, FACTS.name)).stat().st_size
+    monkeypatch.setattr(execution, "_HELD_BYTES", size / (tasks - 0.5))
+    return tasks
+
+
+def scan_widths(plan: str) -> set[int]:
+    """The numbers of tasks that the scan deals its facts to."""
+    return set(map(int, re.findall(r"hashpartitioning\([^)]*_split#\d+, (\d+)\)", plan)))
+
+
+@pytest.mark.parametrize(
+    ("tasks", "receivers"), [(17, 17), (200, 200), (201, 200), (1600, 200), (1601, 1601)]
+)
+def test_a_scan_keeps_to_few_receivers_only_while_each_gets_little(spark, tasks, receivers):
+    assert execution.receiving_tasks(spark, tasks) == receivers
+
+
+def test_rolling_means_do_not_hold_a_split_of_the_facts(spark, awkward_dir, many_panel_tasks):
+    result = all_queries()["rolling_group_means"](spark, awkward_dir)
+    plan = final_plan(result)
+    assert scan_widths(plan) == {STREAMED_WIDTH}
+    assert shuffle_widths_by_group(plan) == {STREAMED_WIDTH, many_panel_tasks}
+    assert_same_rows(result, run_sql(indicators_sql.ROLLING_GROUP_MEANS, awkward_dir))
