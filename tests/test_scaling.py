@@ -437,3 +437,12 @@ def test_rolling_means_do_not_hold_a_split_of_the_facts(spark, awkward_dir, many
     assert scan_widths(plan) == {STREAMED_WIDTH}
     assert shuffle_widths_by_group(plan) == {STREAMED_WIDTH, many_panel_tasks}
     assert_same_rows(result, run_sql(indicators_sql.ROLLING_GROUP_MEANS, awkward_dir))
+
+
+def test_gaps_of_all_metrics_do_not_hold_a_split_of_the_facts(spark, awkward_dir, many_panel_tasks):
+    result = all_queries()["variation_all_metrics"](spark, awkward_dir)
+    plan = final_plan(result)
+    assert scan_widths(plan) == {STREAMED_WIDTH}
+    assert shuffle_widths_by_group(plan) == {STREAMED_WIDTH, many_panel_tasks}
+    assert len(re.findall(r"FileScan parquet \[[^\]]*valor", plan)) == 1
+    assert_same_rows(result, run_sql(variation_sql.VARIATION_ALL_METRICS, awkward_dir))
