@@ -446,3 +446,11 @@ def test_gaps_of_all_metrics_do_not_hold_a_split_of_the_facts(spark, awkward_dir
     assert shuffle_widths_by_group(plan) == {STREAMED_WIDTH, many_panel_tasks}
     assert len(re.findall(r"FileScan parquet \[[^\]]*valor", plan)) == 1
     assert_same_rows(result, run_sql(variation_sql.VARIATION_ALL_METRICS, awkward_dir))
+
+
+def test_reporting_gaps_do_not_hold_a_split_of_the_facts(spark, awkward_dir, many_panel_tasks):
+    result = all_queries()["reporting_gaps"](spark, awkward_dir)
+    plan = final_plan(result)
+    assert scan_widths(plan) == {STREAMED_WIDTH}
+    assert shuffle_widths_by_group(plan) == {STREAMED_WIDTH, many_panel_tasks}
+    assert_same_rows(result, run_sql(indicators_sql.REPORTING_GAPS, awkward_dir))
